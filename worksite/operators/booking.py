@@ -43,7 +43,8 @@ def greedy_booking(requests: DataFrame, members: DataFrame, busy: DataFrame,
     booked = None
     excl = None
     if exclude is not None:
-        excl = _cut(exclude.join(indexed, "member").select(*key, "idx").distinct())
+        excl = _cut(exclude.join(req.select(*key, "grp"), key)
+                    .join(indexed, ["grp", "member"]).select(*key, "idx").distinct())
     left = req
     for rnd in range(MAX_ROUNDS):
         all_busy = base_busy
