@@ -4,13 +4,21 @@
 of a group (people holding a profession, machines of a kind) have no busy
 interval overlapping the window, and which free member has the lowest id.
 
-Plan: busy intervals and request windows are binned by calendar month and
-equi-joined on (group, month), so only pairs sharing a month are compared;
-each overlapping pair is emitted once, in the first month both touch.  The
-blocked (request, member) set is then subtracted from the group size.  The
-lowest free member is the smallest index in {1} U {blocked + 1} that is not
-blocked, found with an anti-join and a min, so no request is ever gathered
-into a single task.
+Counting.  Each member's busy intervals are merged into periods; the free
+gaps between them (plus the open gaps before the first and after the last
+period) are aggregated to (group, gap start, gap end) counts.  A member is
+free for a window exactly when one of its gaps contains it, so the number of
+free members is a quadrant count over those gap classes
+(:mod:`worksite.operators.dominance`).  Both sides are aggregated by calendar
+day first, so the work grows with the calendar, not with the number of
+people, bookings or requests.  Literal corner cases (intervals written end
+before start) are settled exactly by enumerating the few pairs involved.
+
+Naming the lowest free member probes members in index order in growing
+blocks, checking each probe against that member's own busy intervals.
+
+``overlapping_pairs`` (the general interval join) bins both sides by
+calendar month and equi-joins on (key, month), emitting each pair once.
 """
 
 from __future__ import annotations
@@ -61,8 +69,8 @@ def overlapping_pairs(left: DataFrame, right: DataFrame, on: list[str],
     return lb.join(rb, [*on, "_bin"]).filter(cond).drop("_bin", "_lm", "_rm")
 
 
-def free_members(requests: DataFrame, members: DataFrame, busy: DataFrame,
-                 request_keys: list[str], exclude_col: str | None = None) -> DataFrame:
+def free_members_by_pairs(requests: DataFrame, members: DataFrame, busy: DataFrame,
+                          request_keys: list[str], exclude_col: str | None = None) -> DataFrame:
     """Count free members per request and name the lowest free one.
 
     requests: request_keys + grp, lo, hi (hi null = open-ended window)
@@ -108,3 +116,167 @@ def free_members(requests: DataFrame, members: DataFrame, busy: DataFrame,
                                     F.col("member").alias("first_free")),
                      ["grp", "first_idx"], "left")
     return named.select(*request_keys, "n_free", "first_free")
+
+
+NEG_INF, POS_INF = -10_000_000, 10_000_000
+EPOCH = "1970-01-01"
+
+
+def _day(c):
+    return F.datediff(F.col(c) if isinstance(c, str) else c, F.lit(EPOCH).cast("date"))
+
+
+def _gap_classes(members: DataFrame, busy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(grp, x = gap start day, y = gap end day, n) for the free gaps of
+    group members, and per group the members with no busy period at all."""
+    from worksite.functions.intervals import merge_intervals
+    normal = busy.filter(F.col("start").isNotNull()
+                         & (F.col("end").isNull() | (F.col("end") >= F.col("start"))))
+    periods = merge_intervals(normal.select("member", F.col("start").alias("start_date"),
+                                            F.col("end").alias("end_date")), ["member"])
+    w = Window.partitionBy("member").orderBy("start_date")
+    p = (periods.withColumn("prev_end", F.lag("end_date").over(w))
+         .withColumn("is_last", F.lead("start_date").over(w).isNull()))
+    inner_and_first = p.select(
+        "member",
+        F.when(F.col("prev_end").isNull(), F.lit(NEG_INF))
+        .otherwise(_day("prev_end") + 1).alias("x"),
+        (_day("start_date") - 1).alias("y"))
+    trailing = p.filter(F.col("is_last") & F.col("end_date").isNotNull()).select(
+        "member", (_day("end_date") + 1).alias("x"), F.lit(POS_INF).alias("y"))
+    gaps = inner_and_first.unionByName(trailing).filter(F.col("x") <= F.col("y"))
+    m = members.select("grp", "member").filter(
+        F.col("grp").isNotNull() & F.col("member").isNotNull()).distinct()
+    classes = (gaps.join(m, "member").groupBy("grp", "x", "y")
+               .agg(F.count(F.lit(1)).cast("bigint").alias("n")))
+    with_periods = periods.select("member").distinct()
+    idle = (m.join(with_periods, "member", "left_anti").groupBy("grp")
+            .agg(F.count(F.lit(1)).alias("n_idle")))
+    return classes, idle
+
+
+def count_free(requests: DataFrame, members: DataFrame, busy: DataFrame,
+               request_keys: list[str], exclude_col: str | None = None) -> DataFrame:
+    """request_keys + n_free: members of the request's group with no busy
+    interval overlapping [lo, hi] (hi null = open-ended), not counting the
+    member named in ``exclude_col``."""
+    from worksite.operators.dominance import quadrant_counts
+    extra = [exclude_col] if exclude_col else []
+    req = requests.select(*request_keys, "grp", "lo", "hi", *extra)
+    odd = req.filter(F.col("hi").isNotNull() & (F.col("hi") < F.col("lo")))
+    fine = req.filter(F.col("hi").isNull() | (F.col("hi") >= F.col("lo")))
+
+    classes, idle = _gap_classes(members, busy)
+    queries = (fine.select("grp", _day("lo").alias("qx"),
+                           F.coalesce(_day("hi"), F.lit(POS_INF)).alias("qy"))
+               .filter(F.col("grp").isNotNull()).distinct())
+    counted = (classes.groupBy("grp").cogroup(queries.groupBy("grp"))
+               .applyInPandas(quadrant_counts, "grp string, qx int, qy int, count long"))
+    base = (fine.withColumn("qx", _day("lo"))
+            .withColumn("qy", F.coalesce(_day("hi"), F.lit(POS_INF)))
+            .join(counted, ["grp", "qx", "qy"], "left").join(idle, "grp", "left")
+            .withColumn("n_free", F.coalesce("count", F.lit(0)) + F.coalesce("n_idle", F.lit(0))))
+
+    # members free by their gaps but blocked by an interval written end
+    # before start (it still overlaps a window holding both its dates)
+    m = members.select("grp", "member").filter(
+        F.col("grp").isNotNull() & F.col("member").isNotNull()).distinct()
+    inverted = busy.filter(F.col("end") < F.col("start")).join(m, "member")
+    horizon = horizon_of((fine, "lo"), (busy, "start"))
+    blocked_odd = overlapping_pairs(fine.select(*request_keys, "grp", "lo", "hi"), inverted,
+                                    ["grp"], "lo", "hi", "start", "end", horizon).select(
+        *request_keys, "member", "lo", "hi").distinct()
+    normal = busy.filter(F.col("start").isNotNull()
+                         & (F.col("end").isNull() | (F.col("end") >= F.col("start"))))
+    also_normal = (blocked_odd.join(normal, "member")
+                   .filter((F.col("start") <= F.coalesce("hi", F.lit("9999-12-31").cast("date")))
+                           & (F.col("end").isNull() | (F.col("end") >= F.col("lo"))))
+                   .select(*request_keys, "member").distinct())
+    only_odd = (blocked_odd.select(*request_keys, "member")
+                .join(also_normal, [*request_keys, "member"], "left_anti")
+                .groupBy(*request_keys).agg(F.count(F.lit(1)).alias("n_odd")))
+    base = base.join(only_odd, request_keys, "left").withColumn(
+        "n_free", F.col("n_free") - F.coalesce("n_odd", F.lit(0)))
+    if exclude_col:
+        own = fine.join(m, (fine["grp"] == m["grp"]) & (fine[exclude_col] == m["member"]),
+                        "left_semi")
+        own_busy = (own.select(*request_keys, "lo", "hi", F.col(exclude_col).alias("member"))
+                    .join(busy, "member")
+                    .filter((F.col("hi").isNull() | (F.col("start") <= F.col("hi")))
+                            & (F.col("end").isNull() | (F.col("end") >= F.col("lo"))))
+                    .select(*request_keys).distinct())
+        own_free = (own.select(*request_keys).join(own_busy, request_keys, "left_anti")
+                    .withColumn("own_free", F.lit(1)))
+        base = base.join(own_free, request_keys, "left").withColumn(
+            "n_free", F.col("n_free") - F.coalesce("own_free", F.lit(0)))
+    fast = base.select(*request_keys, F.col("n_free").cast("bigint").alias("n_free"))
+    slow = free_members_by_pairs(odd, members, busy, request_keys, exclude_col).select(
+        *request_keys, "n_free")
+    return fast.unionByName(slow)
+
+
+def first_free(requests: DataFrame, members: DataFrame, busy: DataFrame,
+               request_keys: list[str], exclude_col: str | None = None,
+               first_block: int = 8, growth: int = 4) -> DataFrame:
+    """request_keys + first_free: the lowest member of the group with no
+    busy interval overlapping the window (null when none).
+
+    Members are probed in id order: the first ``first_block`` of each
+    group, then blocks ``growth`` times larger, each probe checked against
+    that member's own intervals; a request leaves the loop once a probe is
+    free or its group is exhausted."""
+    from worksite.operators.graph import _cut
+    extra = [exclude_col] if exclude_col else []
+    m = members.select("grp", "member").filter(
+        F.col("grp").isNotNull() & F.col("member").isNotNull()).distinct()
+    indexed = _cut(m.withColumn("idx", F.row_number().over(
+        Window.partitionBy("grp").orderBy("member")).cast("bigint")))
+    sizes = indexed.groupBy("grp").agg(F.max("idx").alias("n_members"))
+    left = _cut(requests.select(*request_keys, "grp", "lo", "hi", *extra).join(sizes, "grp"))
+    b = busy.select("member", "start", "end")
+    found = None
+    lo_idx, width = 0, first_block
+    while not left.isEmpty():
+        probes = (left.join(indexed.filter((F.col("idx") > lo_idx)
+                                           & (F.col("idx") <= lo_idx + width)), "grp"))
+        if exclude_col:
+            probes = probes.filter(F.col("member") != F.col(exclude_col))
+        hit = (probes.join(b, "member")
+               .filter((F.col("hi").isNull() | (F.col("start") <= F.col("hi")))
+                       & (F.col("end").isNull() | (F.col("end") >= F.col("lo"))))
+               .select(*request_keys, "member").distinct())
+        free = (probes.select(*request_keys, "member", "idx")
+                .join(hit, [*request_keys, "member"], "left_anti")
+                .groupBy(*request_keys).agg(F.min_by("member", "idx").alias("first_free")))
+        free = _cut(free)
+        found = free if found is None else found.unionByName(free)
+        lo_idx += width
+        width *= growth
+        left = _cut(left.join(free, request_keys, "left_anti")
+                    .filter(F.col("n_members") > lo_idx))
+    out = requests.select(*request_keys)
+    if found is None:
+        return out.withColumn("first_free",
+                              F.lit(None).cast(members.schema["member"].dataType))
+    return out.join(found, request_keys, "left")
+
+
+def free_members(requests: DataFrame, members: DataFrame, busy: DataFrame,
+                 request_keys: list[str], exclude_col: str | None = None,
+                 with_first: bool = True) -> DataFrame:
+    """Count free members per request and, when asked, name the lowest one.
+
+    requests: request_keys + grp, lo, hi (hi null = open-ended window)
+    members:  grp, member (a member may belong to several groups)
+    busy:     member, start, end (end null = ongoing)
+    Returns request_keys + n_free (bigint) [+ first_free].
+    """
+    from worksite.operators.graph import _cut
+    counts = _cut(count_free(requests, members, busy, request_keys, exclude_col))
+    if not with_first:
+        return counts
+    firsts = first_free(requests.join(counts.filter(F.col("n_free") > 0), request_keys,
+                                      "left_semi"),
+                        members, busy, request_keys, exclude_col)
+    return counts.join(firsts, request_keys, "left").select(*request_keys, "n_free",
+                                                            "first_free")

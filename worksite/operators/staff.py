@@ -69,7 +69,8 @@ def free_qualified_employees(requirements: DataFrame, subprojects: DataFrame,
                    F.col("start").alias("lo"), F.col("end").alias("hi")))
     members = qualifications(employees).select(F.col("profession").alias("grp"),
                                                F.col("employee_id").alias("member"))
-    free = free_members(req, members, _busy_members(busy), ["subproject_id", "profession"])
+    free = free_members(req, members, _busy_members(busy), ["subproject_id", "profession"],
+                        with_first=False)
     return free.select("subproject_id", "profession", "n_free")
 
 
