@@ -45,18 +45,25 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     e = _cut(e)
     frontier = _cut(e.select(F.col("via").alias("subproject_id"), "ancestor_id",
                              F.lit(1).cast("bigint").alias("min_hops")))
-    known = frontier
+    rounds = [frontier]
     hops = 1
     while hops < MAX_ROUNDS:
         hops += 1
+        known = rounds[0]
+        for r in rounds[1:]:
+            known = known.unionByName(r)
         step = (frontier.select("subproject_id", F.col("ancestor_id").alias("via"))
                 .join(e, "via").select("subproject_id", "ancestor_id").distinct())
-        new = _cut(step.join(known, ["subproject_id", "ancestor_id"], "left_anti")
+        new = _cut(step.join(known.select("subproject_id", "ancestor_id"),
+                             ["subproject_id", "ancestor_id"], "left_anti")
                    .withColumn("min_hops", F.lit(hops).cast("bigint")))
         if new.isEmpty():
             break
-        known = _cut(known.unionByName(new))
+        rounds.append(new)
         frontier = new
+    known = rounds[0]
+    for r in rounds[1:]:
+        known = known.unionByName(r)
     return known
 
 
@@ -180,3 +187,54 @@ def connected_components(edges: DataFrame) -> DataFrame:
         changed = dropped
     return labels.select(F.col("node").alias("subproject_id"),
                          F.col("label").alias("component_id"))
+
+
+def peel_schedule(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Forward schedule by topological peeling (Kahn's algorithm).
+
+    nodes: subproject_id, start, end; edges: prerequisite_id, dependant_id
+    between nodes, no self entries.  A subproject is settled once all its
+    prerequisites are: its new start is the later of its old start and their
+    latest new end, and its duration is kept.  Each round settles one layer,
+    so rounds follow the longest chain.  Subprojects on a cycle, or waiting
+    on one, are never settled and get no row.
+    """
+    e = _cut(edges.select("prerequisite_id", "dependant_id").distinct())
+    base = nodes.select("subproject_id", F.col("start").alias("old_start"),
+                        F.datediff("end", "start").alias("dur"))
+    indeg = e.groupBy(F.col("dependant_id").alias("subproject_id")).agg(
+        F.count(F.lit(1)).alias("remaining"))
+    state = base.join(indeg, "subproject_id", "left").withColumn(
+        "remaining", F.coalesce("remaining", F.lit(0))).withColumn(
+        "pmax", F.lit(None).cast("date"))
+    state = _cut(state)
+    frontier = _cut(state.filter(F.col("remaining") == 0).select(
+        "subproject_id", "old_start", "dur", F.col("old_start").alias("new_start")))
+    pending = _cut(state.filter(F.col("remaining") > 0))
+    settled = []
+    for _ in range(MAX_ROUNDS):
+        if frontier.isEmpty():
+            break
+        frontier = frontier.withColumn("new_end", F.date_add("new_start", F.col("dur")))
+        settled.append(frontier)
+        pushed = (frontier.select(F.col("subproject_id").alias("prerequisite_id"), "new_end")
+                  .join(e, "prerequisite_id")
+                  .groupBy(F.col("dependant_id").alias("subproject_id"))
+                  .agg(F.count(F.lit(1)).alias("done"), F.max("new_end").alias("latest")))
+        upd = (pending.join(pushed, "subproject_id", "left")
+               .withColumn("remaining", F.col("remaining") - F.coalesce("done", F.lit(0)))
+               .withColumn("pmax", F.greatest("pmax", "latest")).drop("done", "latest"))
+        upd = _cut(upd)
+        frontier = upd.filter(F.col("remaining") == 0).select(
+            "subproject_id", "old_start", "dur",
+            F.greatest("old_start", F.coalesce("pmax", "old_start")).alias("new_start"))
+        pending = upd.filter(F.col("remaining") > 0)
+    if not settled:
+        return nodes.select("subproject_id").limit(0).select(
+            "subproject_id", F.lit(None).cast("date").alias("new_start"),
+            F.lit(None).cast("date").alias("new_end"), F.lit(0).cast("bigint").alias("shift_days"))
+    out = settled[0]
+    for f in settled[1:]:
+        out = out.unionByName(f)
+    return out.select("subproject_id", "new_start", "new_end",
+                      F.datediff("new_start", "old_start").cast("bigint").alias("shift_days"))

@@ -131,7 +131,7 @@ def extend_projects(projects: DataFrame, subprojects: DataFrame) -> DataFrame:
 
 def forward_schedule(subprojects: DataFrame) -> DataFrame:
     """Delay propagation over all chains, leaving out subprojects on a
-    cycle or downstream of one."""
+    cycle or downstream of one (those are never settled by the peeling)."""
     dates = sub_dates(subprojects).filter(F.col("start").isNotNull() & F.col("end").isNotNull())
     ids = dates.select("subproject_id")
     e = (dependency_edges(subprojects, keep_self=False)
@@ -139,15 +139,7 @@ def forward_schedule(subprojects: DataFrame) -> DataFrame:
                "left_semi")
          .join(ids.withColumnRenamed("subproject_id", "dependant_id"), "dependant_id",
                "left_semi"))
-    e = G._cut(e)
-    cyclic = G.strongly_connected(e).select("subproject_id")
-    blocked = G.downstream_of(cyclic, e)
-    nodes = dates.join(blocked, "subproject_id", "left_anti")
-    dag = (e.join(blocked.withColumnRenamed("subproject_id", "prerequisite_id"),
-                  "prerequisite_id", "left_anti")
-           .join(blocked.withColumnRenamed("subproject_id", "dependant_id"), "dependant_id",
-                 "left_anti"))
-    return G.forward_schedule(nodes, dag)
+    return G.peel_schedule(dates, e)
 
 
 def project_finish_forecast(projects: DataFrame, subprojects: DataFrame,
