@@ -6,7 +6,8 @@ import random
 from pyspark.sql import functions as F
 
 from worksite.functions.intervals import merge_intervals
-from worksite.operators.availability import free_members, horizon_of, overlapping_pairs
+from worksite.operators.availability import (count_free, first_free, free_members_by_pairs,
+                                             horizon_of, overlapping_pairs)
 
 D0 = dt.date(2024, 1, 1)
 
@@ -81,9 +82,14 @@ def test_free_members_matches_brute_force(spark):
     rdf = spark.createDataFrame(reqs, "rid int, grp string, lo date, hi date, me string")
     mdf = spark.createDataFrame(members, "grp string, member string")
     bdf = spark.createDataFrame(busy, "member string, start date, end date")
-    got = {r.rid: (r.n_free, r.first_free)
-           for r in free_members(rdf, mdf, bdf, ["rid"], exclude_col="me").collect()}
+    by_pairs = {r.rid: (r.n_free, r.first_free) for r in
+                free_members_by_pairs(rdf, mdf, bdf, ["rid"], exclude_col="me").collect()}
+    counts = {r.rid: r.n_free for r in count_free(rdf, mdf, bdf, ["rid"], "me").collect()}
+    firsts = {r.rid: r.first_free for r in first_free(rdf, mdf, bdf, ["rid"], "me",
+                                                      first_block=2, growth=2).collect()}
     for rid, grp, lo, hi, me in reqs:
         free = sorted(m for g, m in members if g == grp and m != me and not any(
             b[0] == m and _overlaps((b[1], b[2]), (lo, hi)) for b in busy))
-        assert got[rid] == (len(free), free[0] if free else None), rid
+        want = (len(free), free[0] if free else None)
+        assert by_pairs[rid] == want, rid
+        assert (counts[rid], firsts[rid]) == want, rid

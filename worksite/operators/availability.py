@@ -161,12 +161,17 @@ def count_free(requests: DataFrame, members: DataFrame, busy: DataFrame,
     interval overlapping [lo, hi] (hi null = open-ended), not counting the
     member named in ``exclude_col``."""
     from worksite.operators.dominance import quadrant_counts
+    from worksite.operators.graph import _cut
     extra = [exclude_col] if exclude_col else []
-    req = requests.select(*request_keys, "grp", "lo", "hi", *extra)
+    # each input feeds several branches below; materialise it once
+    busy = _cut(busy.select("member", "start", "end"))
+    members = _cut(members.select("grp", "member"))
+    req = _cut(requests.select(*request_keys, "grp", "lo", "hi", *extra))
     odd = req.filter(F.col("hi").isNotNull() & (F.col("hi") < F.col("lo")))
     fine = req.filter(F.col("hi").isNull() | (F.col("hi") >= F.col("lo")))
 
     classes, idle = _gap_classes(members, busy)
+    classes, idle = _cut(classes), _cut(idle)
     queries = (fine.select("grp", _day("lo").alias("qx"),
                            F.coalesce(_day("hi"), F.lit(POS_INF)).alias("qy"))
                .filter(F.col("grp").isNotNull()).distinct())
@@ -182,21 +187,23 @@ def count_free(requests: DataFrame, members: DataFrame, busy: DataFrame,
     m = members.select("grp", "member").filter(
         F.col("grp").isNotNull() & F.col("member").isNotNull()).distinct()
     inverted = busy.filter(F.col("end") < F.col("start")).join(m, "member")
-    horizon = horizon_of((fine, "lo"), (busy, "start"))
-    blocked_odd = overlapping_pairs(fine.select(*request_keys, "grp", "lo", "hi"), inverted,
-                                    ["grp"], "lo", "hi", "start", "end", horizon).select(
-        *request_keys, "member", "lo", "hi").distinct()
-    normal = busy.filter(F.col("start").isNotNull()
-                         & (F.col("end").isNull() | (F.col("end") >= F.col("start"))))
-    also_normal = (blocked_odd.join(normal, "member")
-                   .filter((F.col("start") <= F.coalesce("hi", F.lit("9999-12-31").cast("date")))
-                           & (F.col("end").isNull() | (F.col("end") >= F.col("lo"))))
-                   .select(*request_keys, "member").distinct())
-    only_odd = (blocked_odd.select(*request_keys, "member")
-                .join(also_normal, [*request_keys, "member"], "left_anti")
-                .groupBy(*request_keys).agg(F.count(F.lit(1)).alias("n_odd")))
-    base = base.join(only_odd, request_keys, "left").withColumn(
-        "n_free", F.col("n_free") - F.coalesce("n_odd", F.lit(0)))
+    if not inverted.isEmpty():
+        horizon = horizon_of((fine, "lo"), (busy, "start"))
+        blocked_odd = overlapping_pairs(fine.select(*request_keys, "grp", "lo", "hi"), inverted,
+                                        ["grp"], "lo", "hi", "start", "end", horizon).select(
+            *request_keys, "member", "lo", "hi").distinct()
+        normal = busy.filter(F.col("start").isNotNull()
+                             & (F.col("end").isNull() | (F.col("end") >= F.col("start"))))
+        far = F.lit("9999-12-31").cast("date")
+        also_normal = (blocked_odd.join(normal, "member")
+                       .filter((F.col("start") <= F.coalesce("hi", far))
+                               & (F.col("end").isNull() | (F.col("end") >= F.col("lo"))))
+                       .select(*request_keys, "member").distinct())
+        only_odd = (blocked_odd.select(*request_keys, "member")
+                    .join(also_normal, [*request_keys, "member"], "left_anti")
+                    .groupBy(*request_keys).agg(F.count(F.lit(1)).alias("n_odd")))
+        base = base.join(only_odd, request_keys, "left").withColumn(
+            "n_free", F.col("n_free") - F.coalesce("n_odd", F.lit(0)))
     if exclude_col:
         own = fine.join(m, (fine["grp"] == m["grp"]) & (fine[exclude_col] == m["member"]),
                         "left_semi")
@@ -210,7 +217,15 @@ def count_free(requests: DataFrame, members: DataFrame, busy: DataFrame,
         base = base.join(own_free, request_keys, "left").withColumn(
             "n_free", F.col("n_free") - F.coalesce("own_free", F.lit(0)))
     fast = base.select(*request_keys, F.col("n_free").cast("bigint").alias("n_free"))
-    slow = free_members_by_pairs(odd, members, busy, request_keys, exclude_col).select(
+    span = odd.agg(F.min("hi").alias("a"), F.max("lo").alias("b")).first()
+    if span.a is None:
+        return fast
+    # a window written end before start is overlapped only by intervals
+    # holding both of its dates, so only intervals around the odd windows'
+    # span can matter
+    near = busy.filter((F.col("start") <= F.lit(span.b))
+                       & (F.col("end").isNull() | (F.col("end") >= F.lit(span.a))))
+    slow = free_members_by_pairs(odd, members, near, request_keys, exclude_col).select(
         *request_keys, "n_free")
     return fast.unionByName(slow)
 
@@ -261,17 +276,56 @@ def first_free(requests: DataFrame, members: DataFrame, busy: DataFrame,
     return out.join(found, request_keys, "left")
 
 
+# Above this many (request, busy interval) comparisons in shared months the
+# calendar-bounded count replaces the pair join.
+PAIR_LIMIT = 30_000_000
+
+
+def _pair_volume(requests: DataFrame, members: DataFrame, busy: DataFrame) -> int:
+    """Comparisons the month-binned pair join would make: per (group,
+    month), requests touching it times busy intervals of group members
+    touching it.  Both sides are counted per (group, month) first."""
+    far = F.lit("9999-12-31").cast("date")
+    r = (requests.filter(F.col("grp").isNotNull())
+         .select("grp", F.least("lo", F.coalesce("hi", "lo")).alias("a"),
+                 F.greatest("lo", F.coalesce("hi", far)).alias("b")))
+    m = members.select("grp", "member").distinct()
+    b = (busy.filter(F.col("start").isNotNull()).join(m, "member")
+         .select("grp", F.least("start", F.coalesce("end", "start")).alias("a"),
+                 F.greatest("start", F.coalesce("end", far)).alias("b")))
+    top = requests.agg(F.max("lo")).first()[0]
+    if top is None:
+        return 0
+    cap = F.lit(top).cast("date")
+
+    def per_month(df):
+        return (df.withColumn("b", F.least("b", cap)).filter(F.col("a") <= F.col("b"))
+                .select("grp", explode_months("a", "b").alias("m"))
+                .groupBy("grp", "m").agg(F.count(F.lit(1)).alias("n")))
+    v = per_month(r).join(per_month(b).withColumnRenamed("n", "k"), ["grp", "m"]).agg(
+        F.sum(F.col("n") * F.col("k"))).first()[0]
+    return int(v or 0)
+
+
 def free_members(requests: DataFrame, members: DataFrame, busy: DataFrame,
                  request_keys: list[str], exclude_col: str | None = None,
                  with_first: bool = True) -> DataFrame:
     """Count free members per request and, when asked, name the lowest one.
 
+    Light workloads (few comparisons in shared months, see
+    :func:`_pair_volume`) use the month-binned pair join; heavy ones the
+    calendar-bounded count, whose cost does not grow with the number of
+    busy people per request.
+
     requests: request_keys + grp, lo, hi (hi null = open-ended window)
     members:  grp, member (a member may belong to several groups)
     busy:     member, start, end (end null = ongoing)
     Returns request_keys + n_free (bigint) [+ first_free].
     """
     from worksite.operators.graph import _cut
+    if _pair_volume(requests, members, busy) <= PAIR_LIMIT:
+        out = free_members_by_pairs(requests, members, busy, request_keys, exclude_col)
+        return out if with_first else out.select(*request_keys, "n_free")
     counts = _cut(count_free(requests, members, busy, request_keys, exclude_col))
     if not with_first:
         return counts
