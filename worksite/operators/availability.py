@@ -239,21 +239,25 @@ def first_free(requests: DataFrame, members: DataFrame, busy: DataFrame,
     Members are probed in id order: the first ``first_block`` of each
     group, then blocks ``growth`` times larger, each probe checked against
     that member's own intervals; a request leaves the loop once a probe is
-    free or its group is exhausted."""
+    free or its group is exhausted.  Each round ranks only the members up to
+    the block's upper bound (a row_number limit, which Spark evaluates as a
+    per-partition top-k before the shuffle), so a very large group is never
+    sorted whole in one task.
+    """
     from worksite.operators.graph import _cut
     extra = [exclude_col] if exclude_col else []
-    m = members.select("grp", "member").filter(
-        F.col("grp").isNotNull() & F.col("member").isNotNull()).distinct()
-    indexed = _cut(m.withColumn("idx", F.row_number().over(
-        Window.partitionBy("grp").orderBy("member")).cast("bigint")))
-    sizes = indexed.groupBy("grp").agg(F.max("idx").alias("n_members"))
+    m = _cut(members.select("grp", "member").filter(
+        F.col("grp").isNotNull() & F.col("member").isNotNull()).distinct())
+    sizes = m.groupBy("grp").agg(F.count(F.lit(1)).alias("n_members"))
     left = _cut(requests.select(*request_keys, "grp", "lo", "hi", *extra).join(sizes, "grp"))
     b = busy.select("member", "start", "end")
+    rank = Window.partitionBy("grp").orderBy("member")
     found = None
     lo_idx, width = 0, first_block
     while not left.isEmpty():
-        probes = (left.join(indexed.filter((F.col("idx") > lo_idx)
-                                           & (F.col("idx") <= lo_idx + width)), "grp"))
+        block = (m.withColumn("idx", F.row_number().over(rank))
+                 .filter(F.col("idx") <= lo_idx + width).filter(F.col("idx") > lo_idx))
+        probes = left.join(block, "grp")
         if exclude_col:
             probes = probes.filter(F.col("member") != F.col(exclude_col))
         hit = (probes.join(b, "member")
