@@ -17,3 +17,16 @@ def test_strict_parsing(spark):
               "2024-01-01 ", "12024-01-01", "2024-1-011", "2024/01/01", ""]:
         assert got[t] == (None, True, False), t
     assert got[None] == (None, False, None) or got[None][:2] == (None, False)
+
+
+def test_utc_date_ignores_session_zone(spark):
+    from pyspark.sql import functions as F
+    from worksite.functions.dates import utc_date
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Helsinki")
+    try:
+        df = spark.createDataFrame([("2024-06-30T22:30:00Z",)], "s string").select(
+            F.to_timestamp("s", "yyyy-MM-dd'T'HH:mm:ssX").alias("t"))
+        assert str(df.select(utc_date("t").alias("d")).first().d) == "2024-06-30"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

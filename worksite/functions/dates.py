@@ -63,3 +63,8 @@ def days_between(end: Column | str, start: Column | str) -> Column:
 
 def month_start(c: Column | str) -> Column:
     return F.trunc(_col(c), "month")
+
+
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), _col(c).cast("timestamp_ntz")))

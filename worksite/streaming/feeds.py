@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worksite.functions.dates import is_invalid_date, open_end, parse_date
+from worksite.functions.dates import is_invalid_date, open_end, parse_date, utc_date
 from worksite.session import new_run_dir
 from worksite.sources.schemas import RAW_SCHEMAS
 
@@ -147,7 +147,7 @@ def absence_report_lag(spark: SparkSession, data_dir: str, state_dir: str | None
     after the leave began, and the largest such lag in days."""
     root = _state_dir(spark, "absence_report_lag", state_dir)
     src = feed_stream(spark, data_dir, "absences", files_per_batch).dropDuplicates(ABSENCE_COLS)
-    rec_day = F.to_date("recorded_at")
+    rec_day = utc_date("recorded_at")
     start = parse_date("start_date")
     backdated = start.isNotNull() & (start < rec_day)
     agg = (src.groupBy(F.trunc(rec_day, "month").alias("month"))
@@ -170,7 +170,7 @@ def outage_reports_daily(spark: SparkSession, data_dir: str, state_dir: str | No
     root = _state_dir(spark, "outage_reports_daily", state_dir)
     src = feed_stream(spark, data_dir, "machine_outages",
                       files_per_batch).dropDuplicates(OUTAGE_COLS)
-    agg = (src.groupBy(F.to_date("recorded_at").alias("day"))
+    agg = (src.groupBy(utc_date("recorded_at").alias("day"))
            .agg(F.count_if(F.col("end_date").isNull()).alias("n_open"),
                 F.count_if(F.col("end_date").isNotNull()).alias("n_closed"),
                 F.size(F.collect_set("item_id")).cast("bigint").alias("n_items")))
