@@ -327,6 +327,10 @@ def free_members(requests: DataFrame, members: DataFrame, busy: DataFrame,
     Returns request_keys + n_free (bigint) [+ first_free].
     """
     from worksite.operators.graph import _cut
+    # requests and busy intervals are usually joins themselves and feed
+    # several jobs below (estimate, horizon, join); materialise them once
+    requests = _cut(requests)
+    busy = _cut(busy.select("member", "start", "end"))
     if _pair_volume(requests, members, busy) <= PAIR_LIMIT:
         out = free_members_by_pairs(requests, members, busy, request_keys, exclude_col)
         return out if with_first else out.select(*request_keys, "n_free")
