@@ -268,3 +268,48 @@ def requirements_outside_subproject(requirements: DataFrame, subprojects: DataFr
                     .alias("days_before"),
                     F.greatest(days_between("end", "s_end"), F.lit(0)).cast("bigint")
                     .alias("days_after")))
+
+
+def machine_idle_windows(items: DataFrame, reservations: DataFrame, requirements: DataFrame,
+                         outages: DataFrame, span_lo: str, span_hi: str,
+                         min_days: int) -> DataFrame:
+    """Stretches of at least ``min_days`` in which an item is neither
+    reserved (requirement with valid dates) nor out of use."""
+    from worksite.operators.staff import free_gaps
+    busy = machine_busy(reservations, requirements, outages).filter(
+        F.col("end").isNull() | (F.col("end") >= F.col("start")))
+    merged = merge_intervals(busy.select(F.col("member").alias("item_id"),
+                                         F.col("start").alias("start_date"),
+                                         F.col("end").alias("end_date")), ["item_id"])
+    return free_gaps(items, merged, "item_id", span_lo, span_hi, min_days)
+
+
+def daily_model_demand(requirements: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Per model and day: units asked for by requirements running that day,
+    and distinct items reserved that day against requirements of the model.
+
+    Requirements need valid dates, an end on or after the start and a
+    positive amount.  A sweep (+amount on the first day, -amount after the
+    last, summed per (model, day) before the ordered running sum) keeps the
+    cost on the calendar; reserved items are merged per (model, item) first
+    so an item counts once a day.
+    """
+    from worksite.operators.staff import _interval_events, _segments
+    req = dated_requirements(requirements).filter(
+        (F.col("end") >= F.col("start")) & (F.col("required_amount") > 0))
+    asked = _segments(_interval_events(req, ["model"], F.col("required_amount")),
+                      ["model"], "demand")
+    res = (reservations.select("item_id", "requirement_id").dropDuplicates()
+           .join(req.select("requirement_id", "model", "start", "end"), "requirement_id"))
+    merged = merge_intervals(res.select("model", "item_id", "start", "end"),
+                             ["model", "item_id"], "start", "end")
+    held = _segments(_interval_events(merged, ["model"], F.lit(1)), ["model"], "reserved")
+    d_days = asked.filter(F.col("demand") > 0).select(
+        "model", F.explode(F.sequence("seg_start", "seg_end")).alias("day"), "demand")
+    r_days = held.select("model", F.explode(F.sequence("seg_start", "seg_end")).alias("day"),
+                         "reserved")
+    return d_days.join(r_days, ["model", "day"], "left").select(
+        "model", "day", F.col("demand").cast("bigint").alias("demand"),
+        F.coalesce("reserved", F.lit(0)).cast("bigint").alias("reserved"),
+        F.greatest(F.col("demand") - F.coalesce("reserved", F.lit(0)), F.lit(0)).cast("bigint")
+        .alias("unfilled"))

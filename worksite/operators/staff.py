@@ -173,35 +173,43 @@ def merged_busy_calendar(busy: DataFrame) -> DataFrame:
     return merge_intervals(days, ["employee_id"], "start_date", "end_date")
 
 
-def employee_free_gaps(employees: DataFrame, merged: DataFrame, span_lo: str, span_hi: str,
-                       min_days: int) -> DataFrame:
-    """Free runs of at least ``min_days`` inside [span_lo, span_hi].
-
-    For each period the gap after it runs to the next period's start (the
-    smallest later start, found with a lead over the employee's merged,
-    calendar-bounded periods); the gap before the first period starts at
-    span_lo.
+def free_gaps(entities: DataFrame, merged: DataFrame, key: str, span_lo: str, span_hi: str,
+              min_days: int) -> DataFrame:
+    """Free runs of at least ``min_days`` inside [span_lo, span_hi] for every
+    ``key`` of ``entities``, given their merged busy periods (key,
+    start_date, end_date; null end = ongoing).
+
+    For each period the gap after it runs to the next period's start (a
+    lead over the key's merged, calendar-bounded periods); the gap before
+    the first period starts at span_lo; a key with no period is free for
+    the whole span.
     """
     from pyspark.sql import Window
     lo, hi = F.lit(span_lo).cast("date"), F.lit(span_hi).cast("date")
-    ids = employees.select("employee_id").filter(F.col("employee_id").isNotNull()).distinct()
+    ids = entities.select(key).filter(F.col(key).isNotNull()).distinct()
     p = merged.filter((F.col("start_date") <= hi)
                       & (F.col("end_date").isNull() | (F.col("end_date") >= lo))).join(
-        ids, "employee_id", "left_semi")
-    w = Window.partitionBy("employee_id").orderBy("start_date")
+        ids, key, "left_semi")
+    w = Window.partitionBy(key).orderBy("start_date")
     after = (p.withColumn("next_start", F.lead("start_date").over(w))
              .withColumn("is_first", F.row_number().over(w) == 1))
     gaps_after = after.filter(F.col("end_date").isNotNull()).select(
-        "employee_id", F.greatest(F.date_add("end_date", 1), lo).alias("gap_start"),
+        key, F.greatest(F.date_add("end_date", 1), lo).alias("gap_start"),
         F.least(F.coalesce(F.date_sub("next_start", 1), hi), hi).alias("gap_end"))
     gaps_before = after.filter("is_first").select(
-        "employee_id", lo.alias("gap_start"), F.date_sub("start_date", 1).alias("gap_end"))
-    idle = ids.join(p.select("employee_id").distinct(), "employee_id", "left_anti").select(
-        "employee_id", lo.alias("gap_start"), hi.alias("gap_end"))
+        key, lo.alias("gap_start"), F.date_sub("start_date", 1).alias("gap_end"))
+    idle = ids.join(p.select(key).distinct(), key, "left_anti").select(
+        key, lo.alias("gap_start"), hi.alias("gap_end"))
     gaps = gaps_after.unionByName(gaps_before).unionByName(idle)
     return (gaps.withColumn("days", (F.datediff("gap_end", "gap_start") + 1).cast("bigint"))
             .filter(F.col("days") >= min_days)
-            .select("employee_id", "gap_start", "gap_end", "days"))
+            .select(key, "gap_start", "gap_end", "days"))
+
+
+def employee_free_gaps(employees: DataFrame, merged: DataFrame, span_lo: str, span_hi: str,
+                       min_days: int) -> DataFrame:
+    """Free runs of at least ``min_days`` per employee inside the span."""
+    return free_gaps(employees, merged, "employee_id", span_lo, span_hi, min_days)
 
 
 def _year_days(intervals: DataFrame, keys: list[str], name: str, lo: str, hi: str) -> DataFrame:

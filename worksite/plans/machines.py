@@ -110,3 +110,23 @@ def requirements_outside_subproject(spark: SparkSession, data_dir: str) -> DataF
     """Machine requirements dated outside their subproject."""
     t = RawTables(spark, data_dir)
     return M.requirements_outside_subproject(t.machine_requirements, t.subprojects)
+
+
+# Planning span and shortest idle stretch reported for machines.
+IDLE_SPAN_LO, IDLE_SPAN_HI, MIN_IDLE_DAYS = "2019-01-01", "2026-12-31", 7
+
+
+def machine_idle_windows(spark: SparkSession, data_dir: str, span_lo: str = IDLE_SPAN_LO,
+                         span_hi: str = IDLE_SPAN_HI, min_days: int = MIN_IDLE_DAYS) -> DataFrame:
+    """Per machine item, the stretches of at least a week with no booking
+    and no outage, for lending or servicing machines."""
+    t = RawTables(spark, data_dir)
+    return M.machine_idle_windows(t.machine_items, t.machine_reservations,
+                                  t.machine_requirements, current_outages(t.machine_outages),
+                                  span_lo, span_hi, min_days)
+
+
+def daily_model_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and day: units asked for, items reserved and the unfilled rest."""
+    t = RawTables(spark, data_dir)
+    return M.daily_model_demand(t.machine_requirements, t.machine_reservations)
