@@ -78,3 +78,117 @@ def test_forward_schedule_law(spark, small_dir):
     assert all(r.shift_days >= 0 for r in rows.values())
     cyc = {r.subproject_id for r in G.strongly_connected(e).collect()}
     assert not (cyc & set(rows))
+
+
+def _tarjan(nodes, nxt):
+    index, low, on, stack, comps, counter = {}, {}, set(), [], [], [0]
+
+    def visit(v):
+        work = [(v, iter(nxt.get(v, ())))]
+        index[v] = low[v] = counter[0]
+        counter[0] += 1
+        stack.append(v)
+        on.add(v)
+        while work:
+            u, it = work[-1]
+            for w in it:
+                if w not in index:
+                    index[w] = low[w] = counter[0]
+                    counter[0] += 1
+                    stack.append(w)
+                    on.add(w)
+                    work.append((w, iter(nxt.get(w, ()))))
+                    break
+                if w in on:
+                    low[u] = min(low[u], index[w])
+            else:
+                work.pop()
+                if work:
+                    low[work[-1][0]] = min(low[work[-1][0]], low[u])
+                if low[u] == index[u]:
+                    comp = []
+                    while True:
+                        w = stack.pop()
+                        on.discard(w)
+                        comp.append(w)
+                        if w == u:
+                            break
+                    comps.append(comp)
+
+    for v in nodes:
+        if v not in index:
+            visit(v)
+    return comps
+
+
+def test_cycles_components_on_tables(spark, small_dir):
+    sub = read_table(spark, small_dir, "subprojects")
+    pairs = [(r.dependant_id, r.prerequisite_id) for r in S.dependency_edges(sub).collect()]
+    nxt = defaultdict(set)
+    for d, p in pairs:
+        nxt[d].add(p)
+    nodes = sorted({x for e in pairs for x in e})
+    want = {}
+    for comp in _tarjan(nodes, nxt):
+        if len(comp) > 1 or comp[0] in nxt[comp[0]]:
+            for v in comp:
+                want[v] = (min(comp), len(comp))
+    got = {r.subproject_id: (r.cycle_group, r.group_size)
+           for r in G.strongly_connected(S.dependency_edges(sub)).collect()}
+    assert got == want
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for d, p in pairs:
+        if d != p:
+            a, b = find(d), find(p)
+            parent[max(a, b)] = min(a, b)
+    comp_of = {v: find(v) for v in parent}
+    got = {r.subproject_id: r.component_id
+           for r in G.connected_components(S.dependency_edges(sub, keep_self=False)).collect()}
+    assert set(got) == set(comp_of)
+    members = defaultdict(list)
+    for v, c in comp_of.items():
+        members[c].append(v)
+    assert all(got[v] == min(members[c]) for v, c in comp_of.items())
+
+
+def test_forward_schedule_matches_topological_pass(spark, small_dir):
+    import datetime as dt
+    sub = read_table(spark, small_dir, "subprojects")
+    dates = {r.subproject_id: (r.start, r.end) for r in S.sub_dates(sub).collect()
+             if r.start is not None and r.end is not None}
+    pairs = {(r.dependant_id, r.prerequisite_id)
+             for r in S.dependency_edges(sub, keep_self=False).collect()
+             if r.dependant_id in dates and r.prerequisite_id in dates}
+    prereqs = defaultdict(set)
+    for d, p in pairs:
+        prereqs[d].add(p)
+    nxt = {d: ps for d, ps in prereqs.items()}
+    bad = set()
+    for comp in _tarjan(sorted(dates), nxt):
+        if len(comp) > 1:
+            bad.update(comp)
+    changed = True
+    while changed:
+        changed = False
+        for d, p in pairs:
+            if p in bad and d not in bad:
+                bad.add(d)
+                changed = True
+    memo = {}
+
+    def settle(v):
+        if v not in memo:
+            s, e = dates[v]
+            start = max([s] + [settle(p)[1] for p in prereqs.get(v, ())])
+            memo[v] = (start, start + (e - s))
+        return memo[v]
+    want = {v: settle(v) for v in dates if v not in bad}
+    got = {r.subproject_id: (r.new_start, r.new_end) for r in S.forward_schedule(sub).collect()}
+    assert got == want
