@@ -79,19 +79,19 @@ LAYOUT = {
 def _clean_list(df: DataFrame, id_col: str, list_col: str, allowed: DataFrame,
                 drop_own: bool) -> DataFrame:
     """Drop list entries not in ``allowed`` (column ``entry``), the row's own
-    id and repeats, keeping the first-seen order."""
-    rows = df.withColumn("_rid", F.monotonically_increasing_id())
-    ex = rows.select("_rid", id_col, F.posexplode(list_col).alias("_pos", "entry"))
+    id and repeats, keeping the first-seen order.  ``id_col`` is unique in
+    ``df`` (accepted rows never share a key)."""
+    ex = df.select(id_col, F.posexplode(list_col).alias("_pos", "entry"))
     ex = ex.join(allowed, "entry", "left_semi")
     if drop_own:
         ex = ex.filter(F.col("entry") != F.col(id_col))
-    kept = ex.groupBy("_rid").agg(F.array_distinct(F.transform(
+    kept = ex.groupBy(id_col).agg(F.array_distinct(F.transform(
         F.array_sort(F.collect_list(F.struct("_pos", "entry"))), lambda s: s["entry"])
     ).alias("_clean"))
-    out = rows.join(kept, "_rid", "left").withColumn(
+    out = df.join(kept, id_col, "left").withColumn(
         list_col, F.when(F.col(list_col).isNull(), F.lit(None)).otherwise(
             F.coalesce("_clean", F.array().cast(df.schema[list_col].dataType))))
-    return out.drop("_rid", "_clean")
+    return out.drop("_clean")
 
 
 def load_snapshot(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
