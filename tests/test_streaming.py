@@ -43,7 +43,8 @@ def test_absence_feed_resumes(spark, small_dir):
     assert first.count() > 0
     # a resent copy of everything arrives later
     _write_file(read_table(spark, small_dir, "absences"), f"{folder}/absences-99.parquet")
-    again = feeds.absence_feed_upsert(spark, folder, state_dir=state, files_per_batch=2)
+    again = feeds.absence_feed_upsert(spark, folder, state_dir=state, files_per_batch=2,
+                                      compact=True)
     want = current_absences(read_table(spark, small_dir, "absences"), with_report_count=True)
     cols = ["employee_id", "start_date", "end_date", "substitute_id", "recorded_at",
             "report_count"]
@@ -67,3 +68,16 @@ def test_report_counts_any_batching(spark, small_dir):
     one = feeds.absence_report_lag(spark, folder, files_per_batch=1)
     whole = feeds.absence_report_lag(spark, small_dir)
     assert normalized(one.collect()) == normalized(whole.collect())
+
+
+def test_compacted_log_reads_the_same(spark, small_dir):
+    folder, names = _split_feed(spark, small_dir, "machine_outages", 3)
+    state = tempfile.mkdtemp(prefix="worksite-state-")
+    feeds.outage_feed_upsert(spark, folder, state_dir=state, files_per_batch=1, compact=True)
+    # later reports arrive after the compaction
+    _write_file(read_table(spark, small_dir, "machine_outages").limit(50),
+                f"{folder}/machine_outages-50.parquet")
+    got = feeds.outage_feed_upsert(spark, folder, state_dir=state, files_per_batch=1)
+    want = current_outages(read_table(spark, small_dir, "machine_outages"), with_report_count=True)
+    cols = ["item_id", "start_date", "end_date", "recorded_at", "report_count"]
+    assert normalized(got.select(cols).collect()) == normalized(want.select(cols).collect())

@@ -174,10 +174,8 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
         out.append(orphans.agg(F.count(F.lit(1)).alias("violations"))
                    .withColumn("reference", F.lit(f"{child}.{col}")))
     for child, col, parent, pcol in LIST_REFERENCES:
-        rows = tables[child].dropDuplicates().withColumn("_row", F.xxhash64(
-            *[F.to_json(F.struct(*tables[child].columns))]))
-        pairs = (rows.select("_row", *tables[child].columns,
-                             F.explode(col).alias("_entry"))
+        # distinct (row, entry) pairs: the row's columns plus the entry
+        pairs = (tables[child].select(*tables[child].columns, F.explode(col).alias("_entry"))
                  .filter(F.col("_entry").isNotNull()).dropDuplicates())
         orphans = pairs.join(_ids(tables[parent], pcol, "_entry"), "_entry", "left_anti")
         out.append(orphans.agg(F.count(F.lit(1)).alias("violations"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,8 @@ def feed_stream(spark: SparkSession, source_dir: str, table: str,
 
 
 class UpdateLog:
-    """foreachBatch sink appending each batch's rows with (batch_id, attempt)."""
+    """foreachBatch sink appending each batch's rows with (batch_id,
+    attempt), one folder per batch_id so readers can skip compacted ones."""
 
     def __init__(self, path: str):
         self.path = path
@@ -47,20 +49,48 @@ class UpdateLog:
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .withColumn("attempt", F.lit(uuid.uuid4().hex))
-         .write.mode("append").parquet(self.path))
+         .write.mode("append").partitionBy("batch_id").parquet(self.path))
 
 
-def read_update_log(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """Current rows of an update log: one attempt per batch, then per key
-    the row of the latest batch."""
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def read_update_log(spark: SparkSession, path: str, key: list[str],
+                    base_path: str | None = None) -> DataFrame:
+    """Current rows of an update log: the latest compacted base (if any),
+    then one attempt per later batch, then per key the row of the latest
+    batch."""
     log = spark.read.parquet(path)
     attempts = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    rows = log.join(attempts, ["batch_id", "attempt"])
-    payload = [c for c in rows.columns if c not in key + ["batch_id", "attempt"]]
+    rows = log.join(attempts, ["batch_id", "attempt"]).drop("attempt")
+    base = _read_or_none(spark, base_path) if base_path else None
+    if base is not None:
+        upto = base.agg(F.max("base_id")).first()[0]
+        rows = rows.filter(F.col("batch_id") > F.lit(upto)).unionByName(
+            base.filter(F.col("base_id") == F.lit(upto)).drop("base_id"))
+    payload = [c for c in rows.columns if c not in key + ["batch_id"]]
     best = rows.groupBy(*key).agg(F.max_by(F.struct(*payload), "batch_id").alias("r"))
     return best.select(*key, *[F.col(f"r.{c}").alias(c) for c in payload])
 
 
+def compact_update_log(spark: SparkSession, path: str, key: list[str], base_path: str) -> int:
+    """Write the current rows as a new base (partition ``base_id`` = the
+    latest batch folded in), so later reads skip every older batch folder.
+    Returns that batch id."""
+    current = read_update_log(spark, path, key, base_path)
+    log = spark.read.parquet(path)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    # rows keep the batch they came from; the base stands for all batches <= upto
+    with_batch = current.withColumn("batch_id", F.lit(upto).cast("bigint"))
+    with_batch.withColumn("base_id", F.lit(upto).cast("bigint")).write.mode("append") \
+        .partitionBy("base_id").parquet(base_path)
+    return int(upto)
+
+
 def _bad_dates() -> Column:
     return (F.col("start_date").isNull() | is_invalid_date("start_date")
             | is_invalid_date("end_date"))
@@ -76,13 +106,14 @@ def _state_dir(spark: SparkSession, job: str, state_dir: str | None) -> str:
 
 
 def absence_feed_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None, compact: bool = False) -> DataFrame:
     """Current absence per (employee_id, start date) from the report feed.
 
     The latest recorded_at wins; ties keep the later end (null = ongoing
     counts as latest), then the greater substitute (null least).  Reports
     with invalid dates are quarantined.  Run again with the same
-    ``state_dir`` to resume from the last committed batch.
+    ``state_dir`` to resume from the last committed batch; ``compact``
+    folds the update log into a new base afterwards.
     """
     root = _state_dir(spark, "absence_feed_upsert", state_dir)
     src = feed_stream(spark, data_dir, "absences", files_per_batch)
@@ -108,12 +139,15 @@ def absence_feed_upsert(spark: SparkSession, data_dir: str, state_dir: str | Non
               .option("checkpointLocation", f"{root}/_checkpoints/current")
               .trigger(availableNow=True).start())
     _run([quarantine, upsert])
-    return read_update_log(spark, f"{root}/current_log", ["employee_id", "start_date"]).select(
+    key = ["employee_id", "start_date"]
+    if compact:
+        compact_update_log(spark, f"{root}/current_log", key, f"{root}/current_base")
+    return read_update_log(spark, f"{root}/current_log", key, f"{root}/current_base").select(
         "employee_id", "start_date", "end_date", "substitute_id", "recorded_at", "report_count")
 
 
 def outage_feed_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                       files_per_batch: int | None = None) -> DataFrame:
+                       files_per_batch: int | None = None, compact: bool = False) -> DataFrame:
     """Current outage per (item_id, start date) from the report feed; the
     latest recorded_at wins, ties keep the later end (null latest)."""
     root = _state_dir(spark, "outage_feed_upsert", state_dir)
@@ -137,7 +171,10 @@ def outage_feed_upsert(spark: SparkSession, data_dir: str, state_dir: str | None
               .option("checkpointLocation", f"{root}/_checkpoints/current")
               .trigger(availableNow=True).start())
     _run([quarantine, upsert])
-    return read_update_log(spark, f"{root}/current_log", ["item_id", "start_date"]).select(
+    key = ["item_id", "start_date"]
+    if compact:
+        compact_update_log(spark, f"{root}/current_log", key, f"{root}/current_base")
+    return read_update_log(spark, f"{root}/current_log", key, f"{root}/current_base").select(
         "item_id", "start_date", "end_date", "recorded_at", "report_count")
 
 
