@@ -1,6 +1,6 @@
-"""The small example company: two projects, four subprojects, five people,
-ten machines.  Made-up names; ids, dates and bookings follow the original
-walkthrough.  Written as raw tables (text dates) to a new folder."""
+"""A small made-up example company: two projects, four subprojects, five
+people, ten machines, with a few bookings, absences and one outage.  Written
+as raw tables (text dates) to a new folder."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ SEED = {
                     (12, "frame", "2020-06-15", "2020-08-02", 1, [11]),
                     (21, "wiring", "2021-01-05", "2021-03-22", 2, None),
                     (22, "finishing", "2021-03-23", "2021-05-01", 2, [21])],
-    "employees": [("E1", "Aalto Aino", ["plumber", "coder"]),
+    "employees": [("E1", "Alanko Aino", ["plumber", "coder"]),
                   ("E2", "Berg Bo", ["coder", "electrician"]),
                   ("E3", "Castren Cai", ["landscaper"]),
                   ("E4", "Dahl Dan", ["carpenter"]),

@@ -1,4 +1,4 @@
-"""The original walkthrough's questions on the small example company."""
+"""Worked example: the planning questions of a day, asked of the small example company."""
 
 import pytest
 
