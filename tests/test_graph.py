@@ -192,3 +192,24 @@ def test_forward_schedule_matches_topological_pass(spark, small_dir):
     want = {v: settle(v) for v in dates if v not in bad}
     got = {r.subproject_id: (r.new_start, r.new_end) for r in S.forward_schedule(sub).collect()}
     assert got == want
+
+
+def test_finish_forecast_aggregates_the_schedule(spark, small_dir):
+    from worksite.plans import schedule as P
+    sub = read_table(spark, small_dir, "subprojects")
+    proj = {r.project_id: r.end_date for r in read_table(spark, small_dir, "projects").collect()}
+    owner = {r.subproject_id: r.project_id for r in sub.collect()}
+    per = defaultdict(list)
+    for r in S.forward_schedule(sub).collect():
+        if owner.get(r.subproject_id) in proj:
+            per[owner[r.subproject_id]].append(r)
+    got = {r.project_id: r for r in P.project_finish_forecast(spark, small_dir).collect()}
+    assert set(got) == set(per)
+    for pid, rows in per.items():
+        g = got[pid]
+        assert g.forecast_end == max(r.new_end for r in rows)
+        assert g.n_shifted == sum(r.shift_days > 0 for r in rows)
+        if g.planned_end is not None:
+            assert g.delay_days == (g.forecast_end - g.planned_end).days
+        else:
+            assert g.delay_days is None

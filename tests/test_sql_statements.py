@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 
 from tests.compare import diff
-from worksite.plans import (changes, integrity, machines, reference_sql, reference_sql_names,
-                            reports, schedule, staff)
+from worksite.plans import (cases, changes, integrity, machines, reference_sql,
+                            reference_sql_names, reports, schedule, staff)
 from worksite.streaming import feeds
 
-MODULES = [machines, staff, schedule, reports, integrity, changes, feeds]
+MODULES = [machines, staff, schedule, reports, integrity, changes, cases, feeds]
 
 
 def _job(name):
