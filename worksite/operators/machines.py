@@ -210,11 +210,12 @@ def monthly_model_utilization(items: DataFrame, reservations: DataFrame,
 def top_demand_models(utilization: DataFrame, k: int = 20) -> DataFrame:
     totals = utilization.groupBy("model").agg(F.sum("reserved_days").cast("bigint")
                                               .alias("reserved_days"))
-    # per-model totals: one row per catalogued model, so a single ordered
-    # window is small.
+    # a top-k sort keeps k rows per partition before merging; only those k
+    # rows are then numbered
+    top = totals.orderBy(F.col("reserved_days").desc(), F.col("model")).limit(k)
     w = Window.orderBy(F.col("reserved_days").desc(), F.col("model"))
-    return (totals.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select("rank", "model", "reserved_days"))
+    return top.withColumn("rank", F.row_number().over(w)).select("rank", "model",
+                                                                 "reserved_days")
 
 
 def machine_shortfall(requirements: DataFrame, reservations: DataFrame,
