@@ -54,7 +54,9 @@ def free_machines(items: DataFrame, reservations: DataFrame, requirements: DataF
     by_out = outages.filter((F.col("start_date") <= hi_d)
                             & (F.col("end_date").isNull() | (F.col("end_date") >= lo_d))
                             ).select("item_id")
-    blocked = by_res.unionByName(by_out)
+    # distinct first: map-side aggregation collapses a much-booked item to
+    # one row before the anti-join shuffles on item_id
+    blocked = by_res.unionByName(by_out).distinct()
     return items.select("item_id", "model").join(blocked, "item_id", "left_anti")
 
 
