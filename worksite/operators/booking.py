@@ -1,12 +1,13 @@
 """Distributed greedy booking of free members (machines, people) to requests.
 
-Each round, every request still short proposes ``need`` members of its group
-that are free over its window, starting its search at pseudo-random offsets
-in the group so requests spread over the group instead of all asking for the
-lowest ids.  Each member then accepts proposals in window order, skipping any
-that overlaps an earlier proposal to it, so its new bookings never overlap.
-Rounds repeat until no short request has a free member left: the result is
-maximal, and no request gets more than it needs.
+Each round, every request still short proposes up to ``need`` members of its
+group that are free over its window, found by probing a block of members at
+a pseudo-random offset so requests spread over the group instead of all
+asking for the lowest ids.  Each member then accepts proposals in window
+order, skipping any that overlaps an earlier proposal to it, so its new
+bookings never overlap.  Rounds repeat until every request has what it needs
+or has no free member left: the result is maximal, and no request gets more
+than it needs.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from worksite.operators.availability import horizon_of, overlapping_pairs
 from worksite.operators.graph import MAX_ROUNDS, _cut
 
 
@@ -28,78 +28,88 @@ def _index_members(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def greedy_booking(requests: DataFrame, members: DataFrame, busy: DataFrame,
-                   key: list[str], exclude: DataFrame | None = None) -> DataFrame:
+                   key: list[str], exclude: DataFrame | None = None,
+                   first_width: int = 4, growth: int = 4) -> DataFrame:
     """requests: key + grp, lo, hi, need; members: grp, member;
     busy: member, start, end (null end = ongoing); exclude: optional key +
     member pairs never to propose (already booked).  Returns key + member for
-    the new bookings."""
+    the new bookings.
+
+    Requests that nobody in their group can serve are dropped first with the
+    calendar-bounded free count.  Then each round every open request probes
+    a block of members starting at a pseudo-random offset in its group and
+    checks only those members' own intervals (existing and new), so a round
+    costs what its probes cost, never all busy people times all requests.
+    A request whose probes all fail probes a block ``growth`` times larger
+    next round; it leaves the loop when it has what it needs or when a
+    probe of its whole group finds nobody free, which keeps the result
+    maximal.
+    """
+    from worksite.operators.availability import count_free
     indexed, sizes = _index_members(members)
     req = _cut(requests.select(*key, "grp", "lo", "hi", "need").filter(F.col("need") > 0)
                .join(sizes, "grp"))
-    base_busy = busy.select("member", "start", "end").join(
-        indexed.select("member", "grp", "idx"), "member")
-    base_busy = _cut(base_busy)
-    horizon = horizon_of((req, "lo"), (base_busy, "start"))
-    booked = None
+    base_busy = _cut(busy.select("member", "start", "end").filter(F.col("start").isNotNull()))
+    servable = count_free(req.select(*key, "grp", "lo", "hi"), indexed.select("grp", "member"),
+                          base_busy, key).filter(F.col("n_free") > 0)
+    left = _cut(req.join(servable.select(*key), key, "left_semi")
+                .withColumn("width", F.least(F.greatest(F.col("need") * 2,
+                                                        F.lit(first_width)), "n_members")))
     excl = None
     if exclude is not None:
         excl = _cut(exclude.join(req.select(*key, "grp"), key)
-                    .join(indexed, ["grp", "member"]).select(*key, "idx").distinct())
-    left = req
+                    .join(indexed, ["grp", "member"]).select(*key, "member").distinct())
+    booked = None
+    lo_r = F.least("lo", F.coalesce("hi", "lo"))
+    hi_r = F.greatest("lo", F.coalesce("hi", "lo"))
     for rnd in range(MAX_ROUNDS):
-        all_busy = base_busy
-        if booked is not None:
-            all_busy = all_busy.unionByName(
-                booked.select("member", F.col("lo").alias("start"), F.col("hi").alias("end"))
-                .join(indexed.select("member", "grp", "idx"), "member"))
-        pairs = overlapping_pairs(left.select(*key, "grp", "lo", "hi"), all_busy, ["grp"],
-                                  "lo", "hi", "start", "end", horizon)
-        blocked = pairs.select(*key, "idx")
-        if excl is not None:
-            blocked = blocked.unionByName(excl.join(left.select(*key), key))
-        blocked = _cut(blocked.distinct())
-        tries = left.select(*key, "n_members", F.explode(F.sequence(
-            F.lit(0), F.col("need") - 1)).alias("j"))
-        tries = tries.withColumn("offset", 1 + F.pmod(
-            F.xxhash64(*key, "j", F.lit(rnd)), F.col("n_members")))
-        # free index >= offset: offset itself or one past a blocked index
-        after = (tries.select(*key, "j", "n_members", "offset", F.col("offset").alias("idx"))
-                 .unionByName(tries.join(blocked, key).filter(F.col("idx") + 1 >= F.col("offset"))
-                              .select(*key, "j", "n_members", "offset",
-                                      (F.col("idx") + 1).alias("idx")))
-                 .filter(F.col("idx") <= F.col("n_members")))
-        after = after.join(blocked, [*key, "idx"], "left_anti")
-        first_after = after.groupBy(*key, "j").agg(F.min("idx").alias("idx"))
-        # wrap around: the lowest free index of the group
-        wrap = (left.select(*key, "n_members", F.lit(1).cast("bigint").alias("idx"))
-                .unionByName(left.select(*key, "n_members").join(blocked, key)
-                             .select(*key, "n_members", (F.col("idx") + 1).alias("idx")))
-                .filter(F.col("idx") <= F.col("n_members"))
-                .join(blocked, [*key, "idx"], "left_anti")
-                .groupBy(*key).agg(F.min("idx").alias("wrap_idx")))
-        chosen = (tries.select(*key, "j").join(first_after, [*key, "j"], "left")
-                  .join(wrap, key)
-                  .select(*key, F.coalesce("idx", "wrap_idx").alias("idx")).distinct())
-        proposals = (chosen.join(left.select(*key, "grp", "lo", "hi"), key)
-                     .join(indexed, ["grp", "idx"]))
-        proposals = _cut(proposals)
-        if proposals.isEmpty():
+        if left.isEmpty():
             break
-        lo_r = F.least("lo", F.coalesce("hi", "lo"))
-        hi_r = F.greatest("lo", F.coalesce("hi", "lo"))
+        offset = F.pmod(F.xxhash64(*key, F.lit(rnd)), F.col("n_members"))
+        probes = (left.select(*key, "grp", "lo", "hi", "need", "n_members", "width",
+                              F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("j"))
+                  .withColumn("idx", (1 + F.pmod(offset + F.col("j"), F.col("n_members")))
+                              .cast("bigint"))
+                  .join(indexed, ["grp", "idx"]))
+        if excl is not None:
+            probes = probes.join(excl, [*key, "member"], "left_anti")
+        # existing busy intervals block as written; new bookings block by
+        # their date range, as in the acceptance step
+        hit = (probes.select(*key, "member", "lo", "hi").join(base_busy, "member")
+               .filter((F.col("hi").isNull() | (F.col("start") <= F.col("hi")))
+                       & (F.col("end").isNull() | (F.col("end") >= F.col("lo"))))
+               .select(*key, "member"))
+        if booked is not None:
+            mine = booked.select("member", F.least("lo", F.coalesce("hi", "lo")).alias("b_lo"),
+                                 F.greatest("lo", F.coalesce("hi", "lo")).alias("b_hi"))
+            hit = hit.unionByName(
+                probes.select(*key, "member", lo_r.alias("p_lo"), hi_r.alias("p_hi"))
+                .join(mine, "member")
+                .filter((F.col("b_lo") <= F.col("p_hi")) & (F.col("b_hi") >= F.col("p_lo")))
+                .select(*key, "member"))
+        hit = hit.distinct()
+        free = probes.join(hit, [*key, "member"], "left_anti")
+        pick = Window.partitionBy(*key).orderBy("j")
+        proposals = _cut(free.withColumn("_k", F.row_number().over(pick))
+                         .filter(F.col("_k") <= F.col("need"))
+                         .select(*key, "member", "lo", "hi"))
         w = Window.partitionBy("member").orderBy(lo_r, *key).rowsBetween(
             Window.unboundedPreceding, -1)
-        accepted = (proposals.withColumn("_prev", F.max(hi_r).over(w))
-                    .filter(F.col("_prev").isNull() | (lo_r > F.col("_prev")))
-                    .select(*key, "member", "lo", "hi"))
-        accepted = _cut(accepted)
+        accepted = _cut(proposals.withColumn("_prev", F.max(hi_r).over(w))
+                        .filter(F.col("_prev").isNull() | (lo_r > F.col("_prev")))
+                        .select(*key, "member", "lo", "hi"))
         booked = accepted if booked is None else _cut(booked.unionByName(accepted))
         got = accepted.groupBy(*key).agg(F.count(F.lit(1)).alias("got"))
-        left = _cut(left.join(got, key, "left")
-                    .withColumn("need", F.col("need") - F.coalesce("got", F.lit(0)))
-                    .drop("got").filter(F.col("need") > 0))
-        if left.isEmpty():
-            break
+        found = proposals.select(*key).distinct().withColumn("_found", F.lit(True))
+        nxt = (left.join(got, key, "left").join(found, key, "left")
+               .withColumn("need", F.col("need") - F.coalesce("got", F.lit(0)))
+               # a full probe of the group that found nobody free: done
+               .filter(F.col("_found").isNotNull() | (F.col("width") < F.col("n_members")))
+               .withColumn("width", F.when(F.col("_found").isNull(), F.least(
+                   F.col("width") * growth, F.col("n_members"))).otherwise(F.col("width")))
+               .drop("got", "_found").filter(F.col("need") > 0))
+        left = _cut(nxt)
     if booked is None:
-        return requests.select(*key).limit(0).withColumn("member", F.lit(None))
+        return requests.select(*key).limit(0).withColumn(
+            "member", F.lit(None).cast(members.schema["member"].dataType))
     return booked.select(*key, "member")
