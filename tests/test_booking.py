@@ -15,7 +15,12 @@ def _ov(a, b):
     return (e2 is None or s1 <= e2) and (e1 is None or e1 >= s2)
 
 
-def test_machine_booking_laws(spark, small_dir):
+import pytest
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_machine_booking_laws(spark, data_root, folder):
+    small_dir = f"{data_root}/{folder}"
     t = RawTables(spark, small_dir)
     new = [(r.item_id, r.requirement_id) for r in cases.machine_booking(spark, small_dir)
            .collect()]
@@ -65,7 +70,9 @@ def test_machine_booking_laws(spark, small_dir):
             assert blocked, (q, i)
 
 
-def test_staffing_round_laws(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_staffing_round_laws(spark, data_root, folder):
+    small_dir = f"{data_root}/{folder}"
     t = RawTables(spark, small_dir)
     new = [(r.subproject_id, r.profession, r.employee_id)
            for r in cases.staffing_round(spark, small_dir).collect()]
