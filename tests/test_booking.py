@@ -1,8 +1,8 @@
-"""Laws of the booking case runs on the smallest tables."""
+"""Laws of the booking case runs, maximality included."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from worksite.functions.intervals import overlaps
 from worksite.operators import machines as M
 from worksite.operators import staff as S
 from worksite.operators.feeds import current_absences, current_outages
@@ -15,9 +15,6 @@ def _ov(a, b):
     return (e2 is None or s1 <= e2) and (e1 is None or e1 >= s2)
 
 
-import pytest
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_machine_booking_laws(spark, data_root, folder):
     small_dir = f"{data_root}/{folder}"
