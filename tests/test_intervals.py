@@ -6,8 +6,9 @@ import random
 from pyspark.sql import functions as F
 
 from worksite.functions.intervals import merge_intervals
-from worksite.operators.availability import (count_free, first_free, free_members_by_pairs,
-                                             horizon_of, overlapping_pairs)
+from worksite.operators.availability import (count_free, first_free, first_free_by_gaps,
+                                             free_members_by_pairs, horizon_of,
+                                             overlapping_pairs)
 
 D0 = dt.date(2024, 1, 1)
 
@@ -87,9 +88,12 @@ def test_free_members_matches_brute_force(spark):
     counts = {r.rid: r.n_free for r in count_free(rdf, mdf, bdf, ["rid"], "me").collect()}
     firsts = {r.rid: r.first_free for r in first_free(rdf, mdf, bdf, ["rid"], "me",
                                                       first_block=2, growth=2).collect()}
+    by_gaps = {r.rid: r.first_free
+               for r in first_free_by_gaps(rdf, mdf, bdf, ["rid"], "me").collect()}
     for rid, grp, lo, hi, me in reqs:
         free = sorted(m for g, m in members if g == grp and m != me and not any(
             b[0] == m and _overlaps((b[1], b[2]), (lo, hi)) for b in busy))
         want = (len(free), free[0] if free else None)
         assert by_pairs[rid] == want, rid
         assert (counts[rid], firsts[rid]) == want, rid
+        assert by_gaps.get(rid) == want[1], rid

@@ -126,9 +126,10 @@ def _day(c):
     return F.datediff(F.col(c) if isinstance(c, str) else c, F.lit(EPOCH).cast("date"))
 
 
-def _gap_classes(members: DataFrame, busy: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(grp, x = gap start day, y = gap end day, n) for the free gaps of
-    group members, and per group the members with no busy period at all."""
+def _member_gaps(busy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(member, x = gap start day, y = gap end day) for every member's free
+    gaps between merged busy periods (open gaps before the first and after
+    the last period included), and the members that have a period."""
     from worksite.functions.intervals import merge_intervals
     normal = busy.filter(F.col("start").isNotNull()
                          & (F.col("end").isNull() | (F.col("end") >= F.col("start"))))
@@ -145,16 +146,70 @@ def _gap_classes(members: DataFrame, busy: DataFrame) -> tuple[DataFrame, DataFr
     trailing = p.filter(F.col("is_last") & F.col("end_date").isNotNull()).select(
         "member", (_day("end_date") + 1).alias("x"), F.lit(POS_INF).alias("y"))
     gaps = inner_and_first.unionByName(trailing).filter(F.col("x") <= F.col("y"))
+    return gaps, periods.select("member").distinct()
+
+
+def _gap_classes(members: DataFrame, busy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(grp, x = gap start day, y = gap end day, n) for the free gaps of
+    group members, and per group the members with no busy period at all."""
+    gaps, with_periods = _member_gaps(busy)
     m = members.select("grp", "member").filter(
         F.col("grp").isNotNull() & F.col("member").isNotNull()).distinct()
     classes = (gaps.join(m, "member").groupBy("grp", "x", "y")
                .agg(F.count(F.lit(1)).cast("bigint").alias("n")))
-    with_periods = periods.select("member").distinct()
     idle = (m.join(with_periods, "member", "left_anti").groupBy("grp")
             .agg(F.count(F.lit(1)).alias("n_idle")))
     return classes, idle
 
 
+def first_free_by_gaps(requests: DataFrame, members: DataFrame, busy: DataFrame,
+                       request_keys: list[str], exclude_col: str | None = None) -> DataFrame:
+    """request_keys + first_free from the gap classes: the lowest-ranked
+    member with a gap holding the window (or with no busy period at all) is
+    a quadrant minimum over (group, gap start, gap end) classes, each
+    carrying its lowest member rank.  Candidates are checked against their
+    own intervals; the few that fail (the excluded member, or an interval
+    written end before start) and windows written end before start are
+    settled by probing."""
+    from worksite.operators.dominance import quadrant_min
+    from worksite.operators.graph import _cut
+    extra = [exclude_col] if exclude_col else []
+    m = members.select("grp", "member").filter(
+        F.col("grp").isNotNull() & F.col("member").isNotNull()).distinct()
+    indexed = _cut(m.withColumn("idx", F.row_number().over(
+        Window.partitionBy("grp").orderBy("member")).cast("bigint")))
+    busy = _cut(busy.select("member", "start", "end"))
+    req = _cut(requests.select(*request_keys, "grp", "lo", "hi", *extra))
+    fine = req.filter(F.col("hi").isNull() | (F.col("hi") >= F.col("lo")))
+    gaps, with_periods = _member_gaps(busy)
+    classes = (gaps.join(indexed, "member").groupBy("grp", "x", "y")
+               .agg(F.min("idx").alias("v")))
+    idle = (indexed.join(with_periods, "member", "left_anti").groupBy("grp")
+            .agg(F.min("idx").alias("idle_v")))
+    queries = (fine.select("grp", _day("lo").alias("qx"),
+                           F.coalesce(_day("hi"), F.lit(POS_INF)).alias("qy"))
+               .filter(F.col("grp").isNotNull()).distinct())
+    mins = (classes.groupBy("grp").cogroup(queries.groupBy("grp"))
+            .applyInPandas(quadrant_min, "grp string, qx int, qy int, vmin long"))
+    cand = (fine.withColumn("qx", _day("lo"))
+            .withColumn("qy", F.coalesce(_day("hi"), F.lit(POS_INF)))
+            .join(mins, ["grp", "qx", "qy"], "left").join(idle, "grp", "left")
+            .withColumn("idx", F.least("vmin", "idle_v"))
+            .join(indexed, ["grp", "idx"]))
+    blocked = (cand.select(*request_keys, "member", "lo", "hi").join(busy, "member")
+               .filter((F.col("hi").isNull() | (F.col("start") <= F.col("hi")))
+                       & (F.col("end").isNull() | (F.col("end") >= F.col("lo"))))
+               .select(*request_keys).distinct())
+    good = cand.join(blocked, request_keys, "left_anti")
+    if exclude_col:
+        good = good.filter(F.col("member") != F.col(exclude_col))
+    good = _cut(good.select(*request_keys, F.col("member").alias("first_free")))
+    rest = req.join(good, request_keys, "left_anti")
+    if rest.isEmpty():
+        return good
+    return good.unionByName(first_free(rest, members, busy, request_keys, exclude_col))
+
+
 def count_free(requests: DataFrame, members: DataFrame, busy: DataFrame,
                request_keys: list[str], exclude_col: str | None = None) -> DataFrame:
     """request_keys + n_free: members of the request's group with no busy
@@ -337,8 +392,8 @@ def free_members(requests: DataFrame, members: DataFrame, busy: DataFrame,
     counts = _cut(count_free(requests, members, busy, request_keys, exclude_col))
     if not with_first:
         return counts
-    firsts = first_free(requests.join(counts.filter(F.col("n_free") > 0), request_keys,
-                                      "left_semi"),
-                        members, busy, request_keys, exclude_col)
+    firsts = first_free_by_gaps(requests.join(counts.filter(F.col("n_free") > 0),
+                                              request_keys, "left_semi"),
+                                members, busy, request_keys, exclude_col)
     return counts.join(firsts, request_keys, "left").select(*request_keys, "n_free",
                                                             "first_free")

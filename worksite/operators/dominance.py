@@ -48,3 +48,36 @@ def quadrant_counts(points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame
         result[sel] = suffix[qi[sel] - start, qj[sel]]
     out["count"] = result
     return out
+
+
+def quadrant_min(points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+    """points: grp, x, y, v; queries: grp, qx, qy -> grp, qx, qy, vmin: the
+    smallest v of points with x <= qx and y >= qy (null when none)."""
+    big = np.iinfo(np.int64).max
+    out = queries[["grp", "qx", "qy"]].copy()
+    result = np.full(len(queries), big, dtype=np.int64)
+    if len(points) and len(queries):
+        xs = np.unique(points["x"].to_numpy())
+        ys = np.unique(points["y"].to_numpy())
+        px = np.searchsorted(xs, points["x"].to_numpy())
+        py = np.searchsorted(ys, points["y"].to_numpy())
+        pv = points["v"].to_numpy().astype(np.int64)
+        order = np.argsort(px, kind="stable")
+        px, py, pv = px[order], py[order], pv[order]
+        qi = np.searchsorted(xs, queries["qx"].to_numpy(), side="right") - 1
+        qj = np.searchsorted(ys, queries["qy"].to_numpy(), side="left")
+        ny = len(ys)
+        rows_per_block = max(1, BLOCK_CELLS // max(ny, 1))
+        running = np.full(ny, big, dtype=np.int64)
+        for start in range(0, len(xs), rows_per_block):
+            stop = min(start + rows_per_block, len(xs))
+            lo, hi = np.searchsorted(px, start), np.searchsorted(px, stop)
+            block = np.full((stop - start, ny), big, dtype=np.int64)
+            np.minimum.at(block, (px[lo:hi] - start, py[lo:hi]), pv[lo:hi])
+            cum = np.minimum(np.minimum.accumulate(block, axis=0), running)
+            running = cum[-1].copy()
+            suffix = np.minimum.accumulate(cum[:, ::-1], axis=1)[:, ::-1]
+            sel = (qi >= start) & (qi < stop) & (qj < ny)
+            result[sel] = suffix[qi[sel] - start, qj[sel]]
+    out["vmin"] = pd.array(np.where(result == big, None, result), dtype="Int64")
+    return out
