@@ -149,10 +149,12 @@ def _member_gaps(busy: DataFrame) -> tuple[DataFrame, DataFrame]:
     return gaps, periods.select("member").distinct()
 
 
-def _gap_classes(members: DataFrame, busy: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _gap_classes(members: DataFrame, busy: DataFrame,
+                 member_gaps: tuple[DataFrame, DataFrame] | None = None
+                 ) -> tuple[DataFrame, DataFrame]:
     """(grp, x = gap start day, y = gap end day, n) for the free gaps of
     group members, and per group the members with no busy period at all."""
-    gaps, with_periods = _member_gaps(busy)
+    gaps, with_periods = member_gaps or _member_gaps(busy)
     m = members.select("grp", "member").filter(
         F.col("grp").isNotNull() & F.col("member").isNotNull()).distinct()
     classes = (gaps.join(m, "member").groupBy("grp", "x", "y")
@@ -163,7 +165,8 @@ def _gap_classes(members: DataFrame, busy: DataFrame) -> tuple[DataFrame, DataFr
 
 
 def first_free_by_gaps(requests: DataFrame, members: DataFrame, busy: DataFrame,
-                       request_keys: list[str], exclude_col: str | None = None) -> DataFrame:
+                       request_keys: list[str], exclude_col: str | None = None,
+                       member_gaps: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """request_keys + first_free from the gap classes: the lowest-ranked
     member with a gap holding the window (or with no busy period at all) is
     a quadrant minimum over (group, gap start, gap end) classes, each
@@ -181,7 +184,7 @@ def first_free_by_gaps(requests: DataFrame, members: DataFrame, busy: DataFrame,
     busy = _cut(busy.select("member", "start", "end"))
     req = _cut(requests.select(*request_keys, "grp", "lo", "hi", *extra))
     fine = req.filter(F.col("hi").isNull() | (F.col("hi") >= F.col("lo")))
-    gaps, with_periods = _member_gaps(busy)
+    gaps, with_periods = member_gaps or _member_gaps(busy)
     classes = (gaps.join(indexed, "member").groupBy("grp", "x", "y")
                .agg(F.min("idx").alias("v")))
     idle = (indexed.join(with_periods, "member", "left_anti").groupBy("grp")
@@ -211,7 +214,8 @@ def first_free_by_gaps(requests: DataFrame, members: DataFrame, busy: DataFrame,
 
 
 def count_free(requests: DataFrame, members: DataFrame, busy: DataFrame,
-               request_keys: list[str], exclude_col: str | None = None) -> DataFrame:
+               request_keys: list[str], exclude_col: str | None = None,
+               member_gaps: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """request_keys + n_free: members of the request's group with no busy
     interval overlapping [lo, hi] (hi null = open-ended), not counting the
     member named in ``exclude_col``."""
@@ -225,7 +229,7 @@ def count_free(requests: DataFrame, members: DataFrame, busy: DataFrame,
     odd = req.filter(F.col("hi").isNotNull() & (F.col("hi") < F.col("lo")))
     fine = req.filter(F.col("hi").isNull() | (F.col("hi") >= F.col("lo")))
 
-    classes, idle = _gap_classes(members, busy)
+    classes, idle = _gap_classes(members, busy, member_gaps)
     classes, idle = _cut(classes), _cut(idle)
     queries = (fine.select("grp", _day("lo").alias("qx"),
                            F.coalesce(_day("hi"), F.lit(POS_INF)).alias("qy"))
@@ -389,11 +393,14 @@ def free_members(requests: DataFrame, members: DataFrame, busy: DataFrame,
     if _pair_volume(requests, members, busy) <= PAIR_LIMIT:
         out = free_members_by_pairs(requests, members, busy, request_keys, exclude_col)
         return out if with_first else out.select(*request_keys, "n_free")
-    counts = _cut(count_free(requests, members, busy, request_keys, exclude_col))
+    # each member's free gaps serve both the count and the lowest free member
+    gaps, with_periods = _member_gaps(busy)
+    member_gaps = (_cut(gaps), _cut(with_periods))
+    counts = _cut(count_free(requests, members, busy, request_keys, exclude_col, member_gaps))
     if not with_first:
         return counts
     firsts = first_free_by_gaps(requests.join(counts.filter(F.col("n_free") > 0),
                                               request_keys, "left_semi"),
-                                members, busy, request_keys, exclude_col)
+                                members, busy, request_keys, exclude_col, member_gaps)
     return counts.join(firsts, request_keys, "left").select(*request_keys, "n_free",
                                                             "first_free")
