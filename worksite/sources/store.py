@@ -48,3 +48,49 @@ class JobOutputs:
         caller's action does not recompute the plan."""
         self.write("result", df, layout)
         return self.read("result")
+
+
+class Scratch:
+    """Intermediate tables of one job, in a folder of its own under the
+    shared storage root.
+
+    Writing a table cuts the lineage: an executor lost later costs a re-read,
+    not a recomputation, and the planner sees real sizes.  Results may read
+    these tables lazily, so they stay until :meth:`release` is called, once
+    the results are stored.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.dir = new_run_dir(spark, job)
+        self.tables: list[str] = []
+        self.steps = 0
+
+    def _next(self) -> str:
+        self.steps += 1
+        return f"{self.dir}/step-{self.steps:05d}"
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` and return it read back."""
+        path = self._next()
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def keep_bucketed(self, df: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Store ``df`` in buckets of ``key``, so that grouping or joining on
+        ``key`` later needs no shuffle, and return it read back."""
+        path = self._next()
+        name = "scratch_" + path.rsplit("/", 2)[-2].replace("-", "_").lower() + f"_{self.steps}"
+        (df.write.mode("errorifexists").format("parquet").option("path", path)
+         .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
+        self.tables.append(name)
+        return self.spark.table(name)
+
+    def release(self) -> None:
+        """Remove everything this object has stored."""
+        for name in self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.tables = []
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.dir)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
