@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worksite.session import new_run_dir
+from worksite.sources.store import Scratch
 
 MAX_ROUNDS = 10_000
 _scratch: dict[int, str] = {}
@@ -162,31 +163,51 @@ def forward_schedule(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                         F.datediff("new_start", "old_start").cast("bigint").alias("shift_days"))
 
 
+def smallest_reachable(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """(node, component) for every node of ``edges(a, b)``, where component is
+    the smallest node that edges lead to in either direction.
+
+    Large-star and small-star steps alternate: every node's larger
+    neighbours, then its smaller ones, are tied to the smallest of its
+    neighbourhood.  Stars stay stars, and long paths halve, so the steps
+    follow the logarithm of the longest path.
+    """
+    scratch = scratch or Scratch(edges.sparkSession, "components")
+
+    def tied(links: DataFrame, larger: bool) -> DataFrame:
+        if larger:
+            links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = links.groupBy("a").agg(F.min("b").alias("m"))
+        least = least.select("a", F.least("a", "m").alias("m"))
+        if larger:
+            links = links.filter(F.col("b") > F.col("a"))
+            return links.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        return (links.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                .unionByName(least.select("a", F.col("m").alias("b"))))
+
+    def settled(links: DataFrame) -> DataFrame:
+        return scratch.keep(links.filter(F.col("a") != F.col("b")).distinct())
+
+    def mark(links: DataFrame) -> tuple:
+        return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+    all_nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node")))
+    links = settled(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    before = None
+    while (now := mark(links)) != before:
+        before = now
+        links = settled(tied(tied(links, True), False))
+    stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return (all_nodes.distinct().join(stars, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(subproject_id, component_id = smallest id in its undirected
-    component) for every node touching an edge.  Min-label propagation:
-    only nodes whose label dropped push it to their neighbours."""
-    e = edges.select("dependant_id", "prerequisite_id")
-    und = _cut(e.select(F.col("dependant_id").alias("node"),
-                        F.col("prerequisite_id").alias("nbr"))
-               .unionByName(e.select(F.col("prerequisite_id").alias("node"),
-                                     F.col("dependant_id").alias("nbr"))).distinct())
-    # start with each node's smallest id among itself and its neighbours
-    labels = _cut(und.groupBy("node").agg(F.least(F.min("nbr"), F.first("node")).alias("label"))
-                  .select("node", F.least("label", "node").alias("label")))
-    changed = labels
-    for _ in range(MAX_ROUNDS):
-        offers = (changed.join(und, "node").groupBy(F.col("nbr").alias("node"))
-                  .agg(F.min("label").alias("offer")))
-        dropped = _cut(labels.join(offers, "node").filter(F.col("offer") < F.col("label"))
-                       .select("node", F.col("offer").alias("label")))
-        if dropped.isEmpty():
-            break
-        labels = _cut(labels.join(dropped.withColumnRenamed("label", "new_label"), "node", "left")
-                      .select("node", F.coalesce("new_label", "label").alias("label")))
-        changed = dropped
-    return labels.select(F.col("node").alias("subproject_id"),
-                         F.col("label").alias("component_id"))
+    component) for every node touching an edge."""
+    found = smallest_reachable(edges.select(F.col("dependant_id").alias("a"),
+                                            F.col("prerequisite_id").alias("b")))
+    return found.select(F.col("node").alias("subproject_id"), F.col("component").alias("component_id"))
 
 
 def peel_schedule(nodes: DataFrame, edges: DataFrame) -> DataFrame:
