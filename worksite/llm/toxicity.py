@@ -22,9 +22,9 @@ from worksite.llm.words import owners, read_words
 
 #: Labelled texts used at most: two thirds are indexed, one third calibrates.
 MOST_EXAMPLES = 6000
-BEGINNINGS = (4, 5, 6)
-#: A term counts when its chi-squared statistic exceeds this; chance alone gives that once in ten million terms.
-LEAST_CHI_SQUARED = 28.0
+BEGINNINGS = (4, 5, 6, 7, 8)
+#: A term counts when its chi-squared statistic exceeds this; chance alone gives that about once in 100,000 terms.
+LEAST_CHI_SQUARED = 20.0
 NEIGHBOURS = 15
 BLOCK = 64
 
@@ -49,7 +49,7 @@ class NearestExamples:
         self.labels = labels[indexed]
         terms, text = _terms(known)
         self._choose(terms, text)
-        weights = self._vectors(terms, text, len(known))
+        weights, _ = self._vectors(terms, text, len(known))
         some = weights.any(axis=1)
         self.examples, self.labels, weights = np.flatnonzero(indexed)[some], self.labels[some], weights[some]
         # like examples share blocks, which makes the bounds tight
@@ -77,15 +77,17 @@ class NearestExamples:
         self.vocabulary = terms[first[good]]
         self.rarity = np.log((n + 1) / (held[good] + 1)) + 1
 
-    def _vectors(self, terms: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    def _vectors(self, terms: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """TF-IDF vectors of length 1, and how long they were before."""
         size = len(self.vocabulary)
         if not size:
-            return np.zeros((n, 0))
+            return np.zeros((n, 0)), np.zeros(n)
         at = np.minimum(np.searchsorted(self.vocabulary, terms), size - 1)
         found = self.vocabulary[at] == terms
         counts = np.bincount(text[found] * size + at[found], minlength=n * size).reshape(n, size)
         weights = np.log1p(counts) * self.rarity
-        return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12)
+        lengths = np.linalg.norm(weights, axis=1)
+        return weights / np.maximum(lengths, 1e-12)[:, None], lengths
 
     def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(cosine, position) of each query's nearest examples, nearest first;
@@ -114,13 +116,15 @@ class NearestExamples:
 
     def _measures(self, column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         terms, text = _terms(column)
-        queries, which = np.unique(self._vectors(terms, text, len(column)), axis=0, return_inverse=True)
+        vectors, lengths = self._vectors(terms, text, len(column))
+        queries, which = np.unique(vectors, axis=0, return_inverse=True)
         cosines, found = self.nearest(queries)
         votes = self.labels[found] if len(self.labels) else found
         toxic, total = (cosines * votes).sum(axis=1), cosines.sum(axis=1)
-        measures = np.c_[toxic / NEIGHBOURS, (total - toxic) / NEIGHBOURS]
+        votes = np.c_[toxic / NEIGHBOURS, (total - toxic) / NEIGHBOURS]
         which = which.ravel()
-        return measures[which], cosines[which], found[which]
+        size = np.log1p(np.bincount(text, minlength=len(column)))  # long texts hold telling terms by chance
+        return np.c_[votes[which], lengths, lengths / (1 + size)], cosines[which], found[which]
 
     def score(self, column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(probability, cosines, numbers of the nearest examples)"""

@@ -75,7 +75,8 @@ class SmallWorld:
             offered = np.full((len(nodes), width), -1, np.int32)
             part = (place >= lo) & (place < lo + width)
             offered[np.searchsorted(nodes, at[part]), place[part] - lo] = by[part]
-            both = np.c_[links[nodes], offered]
+            both = np.sort(np.c_[links[nodes], offered], axis=1)
+            both[:, 1:][both[:, 1:] == both[:, :-1]] = -1  # those that entered together may be linked already
             cosines = np.einsum("nd,nkd->nk", self.vectors[nodes], self.vectors[both])
             cosines[both < 0] = -2
             ranked = np.argsort(-cosines, axis=1)
