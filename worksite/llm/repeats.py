@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from worksite.llm.exchange import (QUESTION, answers, gathered, in_chunks, looked_up, narrowed,
                                    questions, received, route_bits, settle, table)
@@ -133,38 +134,41 @@ def _cut_texts(texts: pa.Table, anchors: pa.Table, window: int, anchor: int, bit
             last = int(words.starts[lo + b]) if lo + b < hi else int(words.texts[i + 1])
         kept.append(words.data[last:int(words.texts[i + 1])].tobytes())
         texts_out[i] = b"".join(kept).decode()
-    return pa.table({
-        "rank": texts["rank"], "n_words": pa.array(np.diff(words.offsets), pa.int64()),
+    others = {name: texts[name] for name in texts.column_names if name not in ("text", "chunk")}
+    return pa.table(others | {
+        "n_words": pa.array(np.diff(words.offsets), pa.int64()),
         "n_removed": pa.array(removed, pa.int64()), "kept_text": pa.array(texts_out, pa.string()),
         "repeats": pa.array(spans, pa.list_(pa.struct([("first_word", pa.int64()), ("n_words", pa.int64())])))})
 
 
 def without_repeats(texts: DataFrame, window: int = WINDOW, scratch: Scratch | None = None) -> DataFrame:
-    """``texts(rank long, text)`` without repeated passages.
+    """``texts(rank long, text, ...)`` without repeated passages.
 
     A window is ``window`` consecutive words of one text.  Each word goes that
     lies in a window which also begins in a text of a smaller ``rank``; all
-    windows are judged on the input.  Returns per row: ``rank``, ``n_words``,
-    ``n_removed``, ``kept_text`` (what is left, its white space unchanged) and
+    windows are judged on the input.  Returns per row: ``rank`` and all further
+    columns, ``n_words``, ``n_removed``, ``kept_text`` (what is left, its white space unchanged) and
     ``repeats`` (the maximal runs that went).
 
     A null text stays null and has no words, as have texts shorter than the
     window no windows.  Rows with equal ranks are no repeats of each other.
-    Ranks must not be null.  The result reads tables kept in ``scratch``.
+    Ranks must not be null, and further columns must not be named like those
+    added or ``chunk``; a struct can hold what might clash.  The result reads tables kept in ``scratch``.
     """
     scratch = scratch or Scratch(texts.sparkSession, "repeats")
     anchor, bits = (window + 1) // 2, route_bits(texts)
-    chunks = in_chunks(texts.select("rank", "text"), scratch)
+    chunks = in_chunks(texts, scratch)
     asked = chunks.groupBy("chunk").applyInArrow(lambda g: _ask_anchors(g, anchor, bits), QUESTION)
     shared = scratch.keep(settle(asked, _shared_anchors))
     extended = (chunks.groupBy("chunk").cogroup(shared.groupBy("chunk"))
                 .applyInArrow(lambda t, a: _ask_windows(t, a, window, anchor, bits), QUESTION))
     holders = scratch.keep(settle(extended, _first_holders))
     both = (shared.withColumn("kind", F.lit(0)).unionByName(holders.withColumn("kind", F.lit(1))))
+    told = StructType.fromDDL("n_words long, n_removed long, kept_text string, "
+                              "repeats array<struct<first_word: long, n_words: long>>")
+    kinds = StructType([f for f in texts.schema if f.name != "text"] + told.fields)
     return (chunks.groupBy("chunk").cogroup(both.groupBy("chunk"))
-            .applyInArrow(lambda t, a: _cut_texts(t, a, window, anchor, bits),
-                          "rank long, n_words long, n_removed long, kept_text string, "
-                          "repeats array<struct<first_word: long, n_words: long>>"))
+            .applyInArrow(lambda t, a: _cut_texts(t, a, window, anchor, bits), kinds))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,11 @@ cosine; the vote is calibrated to a probability and they are the evidence.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksite.llm.calibration import Calibration
@@ -132,33 +134,40 @@ class NearestExamples:
         return self.calibration.score(measures), cosines, self.examples[found] if len(self.examples) else found
 
 
-def toxicity_scores(texts: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES) -> DataFrame:
-    """``texts(id long, text)`` with ``score``, the probability that a text is
-    toxic, and ``evidence``, its nearest labelled examples with their cosine.
-
-    ``labels(id, label)`` tells which texts are toxic (1) and which are not (0);
-    at most ``most_examples`` are learnt from, and the scores use nothing but
-    the text.  A null text counts as empty.  Texts without any telling term,
-    empty ones included, have no evidence and share one score; repeated rows
-    get equal scores.  Without labels of both classes, every score is the share
-    of toxic ones.
-    """
+def toxicity_scorer(texts: DataFrame, labels: DataFrame,
+                    most_examples: int = MOST_EXAMPLES) -> Callable[[Column], Column]:
+    """A function from a text column to (score, evidence); see :func:`toxicity_scores`."""
     ids, known, classes = labelled_sample(texts, labels, most_examples)
     model = texts.sparkSession.sparkContext.broadcast((NearestExamples(known, classes), np.array(ids, np.int64)))
     evidence = pa.list_(pa.struct([("id", pa.int64()), ("cosine", pa.float64())]))
 
-    def run(batches):
+    @F.arrow_udf("score double, evidence array<struct<id: long, cosine: double>>")
+    def score(column: pa.Array) -> pa.Array:
         examples, names = model.value
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 1024):
-                part = batch.slice(lo, 1024)
-                scores, cosines, found = examples.score(part["text"])
-                near = [[{"id": int(names[i]), "cosine": float(c)} for i, c in zip(f, cs) if c > 0]
-                        if cs[0] > 0 else [] for f, cs in zip(found[:, :3], cosines[:, :3])]
-                yield pa.record_batch({"id": part["id"], "score": pa.array(scores, pa.float64()),
-                                       "evidence": pa.array(near, evidence)})
-    return texts.select("id", "text").mapInArrow(
-        run, "id long, score double, evidence array<struct<id: long, cosine: double>>")
+        parts = []
+        for lo in range(0, len(column), 1024):
+            scores, cosines, found = examples.score(column.slice(lo, 1024))
+            near = [[{"id": int(names[i]), "cosine": float(c)} for i, c in zip(f, cs) if c > 0] if cs[0] > 0 else []
+                    for f, cs in zip(found[:, :3], cosines[:, :3])]
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(scores, pa.float64()), pa.array(near, evidence)], ["score", "evidence"]))
+        return pa.concat_arrays(parts)
+    return score
+
+
+def toxicity_scores(texts: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES) -> DataFrame:
+    """``texts(id, text)`` with ``score``, the probability that a text is toxic,
+    and ``evidence``, its nearest labelled examples with their cosine.
+
+    ``labels(id long, label)`` tells which texts are toxic (1) and which are not
+    (0); at most ``most_examples`` are learnt from, and the scores use nothing
+    but the text.  A null text counts as empty.  Texts without any telling
+    term, empty ones included, have no evidence; repeated rows get equal
+    scores.  Without labels of both classes, every score is the share of toxic
+    ones.
+    """
+    score = toxicity_scorer(texts, labels, most_examples)
+    return texts.select("id", score(F.col("text")).alias("found")).select("id", "found.score", "found.evidence")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
