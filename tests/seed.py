@@ -1,6 +1,5 @@
-"""A small made-up example company: two projects, four subprojects, five
-people, ten machines, with a few bookings, absences and one outage.  Written
-as raw tables (text dates) to a new folder."""
+"""A made-up builder of bridges, libraries and garages, small enough to work
+out every answer by hand.  Written as raw tables (text dates) to a new folder."""
 
 from __future__ import annotations
 
@@ -9,41 +8,36 @@ import tempfile
 
 from worksite.sources.schemas import RAW_SCHEMAS
 
-T0 = dt.datetime(2020, 1, 1, 12, 0, 0)
+T0 = dt.datetime(2023, 1, 9, 7, 30, 0)
 
 SEED = {
-    "projects": [(1, "Harbour depot", "Pier", "2020-06-01", "2020-08-03"),
-                 (2, "Hill school", "Ridge", "2021-01-05", "2021-05-01")],
-    "subprojects": [(11, "groundwork", "2020-06-01", "2020-06-22", 1, None),
-                    (12, "frame", "2020-06-15", "2020-08-02", 1, [11]),
-                    (21, "wiring", "2021-01-05", "2021-03-22", 2, None),
-                    (22, "finishing", "2021-03-23", "2021-05-01", 2, [21])],
-    "employees": [("E1", "Alanko Aino", ["plumber", "coder"]),
-                  ("E2", "Berg Bo", ["coder", "electrician"]),
-                  ("E3", "Castren Cai", ["landscaper"]),
-                  ("E4", "Dahl Dan", ["carpenter"]),
-                  ("E5", "Ek Eeva", ["plumber", "coder"])],
-    "professions": [("plumber",), ("coder",), ("electrician",), ("carpenter",), ("landscaper",)],
-    "profession_requirements": [(11, "carpenter", 1), (11, "electrician", 1), (11, "plumber", 1),
-                                (12, "landscaper", 1), (12, "carpenter", 1),
-                                (21, "coder", 2), (21, "electrician", 1), (21, "plumber", 1),
-                                (21, "carpenter", 1), (22, "electrician", 1), (22, "plumber", 1),
-                                (22, "carpenter", 1)],
-    "employee_reservations": [(21, "coder", "E1"), (12, "electrician", "E2"),
-                              (11, "electrician", "E2"), (11, "plumber", "E5"),
-                              (21, "plumber", "E5")],
-    "absences": [("E1", "E2", "2020-02-25", None, T0),
-                 ("E4", None, "2020-03-12", "2020-11-13", T0)],
-    "machine_models": [("hammer", "hammer", "Maker A", 2, 1), ("drill", "drill", "Maker B", 3, 5),
-                       ("laptop", "laptop", "Maker C", 5, 9), ("shovel", "shovel", "Maker D", 6, 1),
-                       ("saw", "saw", "Maker E", 3, 5)],
-    "machine_items": [(1, "hammer"), (2, "hammer"), (3, "hammer"), (4, "drill"), (5, "drill"),
-                      (6, "laptop"), (7, "shovel"), (8, "shovel"), (9, "shovel"), (10, "saw")],
-    "machine_requirements": [(1, 11, "saw", 1, "2020-06-01", "2020-06-22"),
-                             (2, 11, "hammer", 1, "2020-06-01", "2020-06-22"),
-                             (3, 21, "laptop", 2, "2021-01-05", "2021-03-22")],
-    "machine_reservations": [(10, 1), (6, 3), (2, 2)],
-    "machine_outages": [(2, "2020-6-1", "2020-6-22", T0)],
+    "projects": [(40, "Mill bridge", "Weir", "2023-02-01", "2023-05-31"),
+                 (50, "Library annex", "Square", "2023-04-03", "2023-09-29"),
+                 (60, "Bus garage", "Depot road", "2023-10-02", "2023-12-15")],
+    "subprojects": [(401, "piling", "2023-02-01", "2023-03-10", 40, None),
+                    (402, "deck", "2023-03-06", "2023-04-28", 40, [401]),
+                    (403, "railings", "2023-04-24", "2023-05-12", 40, [402, 401]),
+                    (501, "foundations", "2023-04-03", "2023-05-19", 50, None),
+                    (502, "glass front", "2023-06-05", "2023-07-14", 50, [501]),
+                    (601, "paving", "2023-10-02", "2023-11-10", 60, [])],
+    "employees": [("P10", "Ruiz Rosa", ["crane operator", "welder"]), ("P11", "Sato Sen", ["welder"]),
+                  ("P12", "Tamm Toomas", ["glazier"]), ("P13", "Udo Uma", ["glazier", "mason"]),
+                  ("P14", "Vik Vera", ["mason"]), ("P15", "Wren Will", None)],
+    "professions": [("crane operator",), ("welder",), ("glazier",), ("mason",), ("surveyor",)],
+    "profession_requirements": [(401, "welder", 1), (402, "welder", 2), (402, "crane operator", 1),
+                                (502, "glazier", 2), (601, "mason", 1)],
+    "employee_reservations": [(401, "welder", "P10"), (402, "welder", "P11"), (501, "mason", "P14"),
+                              (502, "glazier", "P12")],
+    "absences": [("P12", "P13", "2023-06-19", "2023-06-30", T0), ("P14", None, "2023-05-01", None, T0),
+                 ("P11", None, "2023-08-07", "2023-08-11", T0)],
+    "machine_models": [("CR-2", "crane", "Lift & Co", 40, 12), ("WS-9", "welding set", "Arcus", 2, 7),
+                       ("PV-1", "paver", "Stratum", 9, 15)],
+    "machine_items": [(71, "CR-2"), (72, "CR-2"), (81, "WS-9"), (82, "WS-9"), (83, "WS-9"), (91, "PV-1")],
+    "machine_requirements": [(901, 402, "CR-2", 1, "2023-03-06", "2023-04-28"),
+                             (902, 401, "WS-9", 2, "2023-02-06", "2023-03-3"),
+                             (903, 601, "PV-1", 1, "2023-10-02", "2023-10-20")],
+    "machine_reservations": [(71, 901), (82, 902), (83, 902), (91, 903)],
+    "machine_outages": [(72, "2023-4-1", "2023-04-14", T0), (91, "2023-10-16", None, T0)],
 }
 
 

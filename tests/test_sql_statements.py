@@ -43,9 +43,6 @@ def test_matches_sql_odd(spark, data_root, name):
 @pytest.mark.parametrize("name", ["free_qualified_employees", "substitute_candidates",
                                   "replacement_machines", "assign_substitutes"])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_counting_path_matches_sql(spark, data_root, monkeypatch, name, folder):
-    """The calendar-bounded count gives the same answers as the pair join."""
-    from worksite.operators import availability
-    monkeypatch.setattr(availability, "PAIR_LIMIT", -1)
+def test_counting_path_matches_sql(spark, data_root, name, folder):
     d = f"{data_root}/{folder}"
     assert diff(_job(name)(spark, d), d, reference_sql(name)) == ""

@@ -339,46 +339,13 @@ def first_free(requests: DataFrame, members: DataFrame, busy: DataFrame,
     return out.join(found, request_keys, "left")
 
 
-# Above this many (request, busy interval) comparisons in shared months the
-# calendar-bounded count replaces the pair join.
-PAIR_LIMIT = 30_000_000
-
-
-def _pair_volume(requests: DataFrame, members: DataFrame, busy: DataFrame) -> int:
-    """Comparisons the month-binned pair join would make: per (group,
-    month), requests touching it times busy intervals of group members
-    touching it.  Both sides are counted per (group, month) first."""
-    far = F.lit("9999-12-31").cast("date")
-    r = (requests.filter(F.col("grp").isNotNull())
-         .select("grp", F.least("lo", F.coalesce("hi", "lo")).alias("a"),
-                 F.greatest("lo", F.coalesce("hi", far)).alias("b")))
-    m = members.select("grp", "member").distinct()
-    b = (busy.filter(F.col("start").isNotNull()).join(m, "member")
-         .select("grp", F.least("start", F.coalesce("end", "start")).alias("a"),
-                 F.greatest("start", F.coalesce("end", far)).alias("b")))
-    top = requests.agg(F.max("lo")).first()[0]
-    if top is None:
-        return 0
-    cap = F.lit(top).cast("date")
-
-    def per_month(df):
-        return (df.withColumn("b", F.least("b", cap)).filter(F.col("a") <= F.col("b"))
-                .select("grp", explode_months("a", "b").alias("m"))
-                .groupBy("grp", "m").agg(F.count(F.lit(1)).alias("n")))
-    v = per_month(r).join(per_month(b).withColumnRenamed("n", "k"), ["grp", "m"]).agg(
-        F.sum(F.col("n") * F.col("k"))).first()[0]
-    return int(v or 0)
-
-
 def free_members(requests: DataFrame, members: DataFrame, busy: DataFrame,
                  request_keys: list[str], exclude_col: str | None = None,
                  with_first: bool = True) -> DataFrame:
     """Count free members per request and, when asked, name the lowest one.
 
-    Light workloads (few comparisons in shared months, see
-    :func:`_pair_volume`) use the month-binned pair join; heavy ones the
-    calendar-bounded count, whose cost does not grow with the number of
-    busy people per request.
+    The count is bounded by the calendar: its cost does not grow with the
+    number of busy people per request.
 
     requests: request_keys + grp, lo, hi (hi null = open-ended window)
     members:  grp, member (a member may belong to several groups)
@@ -387,12 +354,9 @@ def free_members(requests: DataFrame, members: DataFrame, busy: DataFrame,
     """
     from worksite.operators.graph import _cut
     # requests and busy intervals are usually joins themselves and feed
-    # several jobs below (estimate, horizon, join); materialise them once
+    # several jobs below; materialise them once
     requests = _cut(requests)
     busy = _cut(busy.select("member", "start", "end"))
-    if _pair_volume(requests, members, busy) <= PAIR_LIMIT:
-        out = free_members_by_pairs(requests, members, busy, request_keys, exclude_col)
-        return out if with_first else out.select(*request_keys, "n_free")
     # each member's free gaps serve both the count and the lowest free member
     gaps, with_periods = _member_gaps(busy)
     member_gaps = (_cut(gaps), _cut(with_periods))

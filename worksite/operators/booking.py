@@ -12,10 +12,12 @@ than it needs.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from worksite.operators.graph import MAX_ROUNDS, _cut
+from worksite.operators.graph import _cut
 
 
 def _index_members(members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -62,7 +64,7 @@ def greedy_booking(requests: DataFrame, members: DataFrame, busy: DataFrame,
     booked = None
     lo_r = F.least("lo", F.coalesce("hi", "lo"))
     hi_r = F.greatest("lo", F.coalesce("hi", "lo"))
-    for rnd in range(MAX_ROUNDS):
+    for rnd in itertools.count():
         if left.isEmpty():
             break
         offset = F.pmod(F.xxhash64(*key, F.lit(rnd)), F.col("n_members"))

@@ -90,13 +90,17 @@ def patch(table: DataFrame, patches: DataFrame, match: list[str], row_ok: Column
 # ---- machines -------------------------------------------------------------
 
 def reserve_machines(req_batch: DataFrame, res_batch: DataFrame, items: DataFrame,
-                     models: DataFrame, subprojects: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Insert requirements, then reservations against them (parent first).
+                     models: DataFrame, subprojects: DataFrame,
+                     stored_req: DataFrame | None = None,
+                     stored_res: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Insert requirements, then reservations against them (parent first),
+    where the stored tables (None: empty) don't have their keys yet.
     Returns (requirement decisions, reservation decisions); reservation
     copies are decided once, further copies are rejected as 'key'."""
     s, e = parse_date("start_date"), parse_date("end_date")
     r = flag_missing(req_batch, ["model"], models, ["model"], "_no_model")
     r = flag_missing(r, ["subproject_id"], subprojects, ["subproject_id"], "_no_sub")
+    r = flag_held(r, stored_req, ["requirement_id"], "_held")
     req = r.withColumn("reason", first_reason(
         ("null", F.col("requirement_id").isNull() | F.col("model").isNull()
          | F.col("subproject_id").isNull() | F.col("required_amount").isNull()
@@ -104,18 +108,23 @@ def reserve_machines(req_batch: DataFrame, res_batch: DataFrame, items: DataFram
         ("date", s.isNull() | e.isNull()),
         ("rule", (e < s) | (F.col("required_amount") <= 0)),
         ("parent_model", F.col("_no_model")),
-        ("parent_subproject", F.col("_no_sub")))).drop("_no_model", "_no_sub")
+        ("parent_subproject", F.col("_no_sub")),
+        ("key", F.col("_held")))).drop("_no_model", "_no_sub", "_held")
     req = req.withColumn("status", F.when(F.col("reason").isNull(), "accepted")
                          .otherwise("rejected"))
     ok_req = req.filter(F.col("status") == "accepted").select("requirement_id")
+    if stored_req is not None:
+        ok_req = ok_req.unionByName(stored_req.select("requirement_id"))
     res = (res_batch.groupBy("item_id", "requirement_id")
            .agg(F.count(F.lit(1)).alias("copies")))
     res = flag_missing(res, ["item_id"], items, ["item_id"], "_no_item")
     res = flag_missing(res, ["requirement_id"], ok_req, ["requirement_id"], "_no_req")
+    res = flag_held(res, stored_res, ["item_id", "requirement_id"], "_held")
     res = res.withColumn("reason", first_reason(
         ("null", F.col("item_id").isNull() | F.col("requirement_id").isNull()),
         ("parent_item", F.col("_no_item")),
-        ("parent_requirement", F.col("_no_req")))).drop("_no_item", "_no_req")
+        ("parent_requirement", F.col("_no_req")),
+        ("key", F.col("_held")))).drop("_no_item", "_no_req", "_held")
     res = res.withColumn("status", F.when(F.col("reason").isNull(), "accepted")
                          .otherwise("rejected"))
     return req, res
@@ -194,16 +203,28 @@ def add_profession_requirements(requirements: DataFrame, subprojects: DataFrame,
                         .otherwise("rejected")).drop("_no_sub", "_held"))
 
 
-def reserve_employees(batch: DataFrame, subprojects: DataFrame, employees: DataFrame) -> DataFrame:
-    """Bookings: the subproject must exist and the person must hold the
-    profession (exact text); availability is not checked."""
+def flag_held(df: DataFrame, stored: DataFrame | None, key: list[str], flag: str) -> DataFrame:
+    """Add boolean ``flag``: ``stored`` already has the row's ``key``."""
+    if stored is None:
+        return df.withColumn(flag, F.lit(False))
+    held = stored.select(*key).distinct().withColumn(flag, F.lit(True))
+    return df.join(held, key, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+
+
+def reserve_employees(batch: DataFrame, subprojects: DataFrame, employees: DataFrame,
+                      stored: DataFrame | None = None) -> DataFrame:
+    """Bookings: the subproject must exist, the person must hold the
+    profession (exact text) and ``stored`` must not have the booking yet;
+    availability is not checked."""
     from worksite.operators.staff import qualifications
     b = batch.select("subproject_id", "profession", "employee_id").distinct()
     b = flag_missing(b, ["subproject_id"], subprojects, ["subproject_id"], "_no_sub")
     q = qualifications(employees).withColumn("_q", F.lit(True))
     b = b.join(q, ["employee_id", "profession"], "left")
+    b = flag_held(b, stored, ["subproject_id", "profession", "employee_id"], "_held")
     return (b.withColumn("reason", first_reason(("parent", F.col("_no_sub")),
-                                                ("qualification", F.col("_q").isNull())))
+                                                ("qualification", F.col("_q").isNull()),
+                                                ("key", F.col("_held"))))
             .withColumn("status", F.when(F.col("reason").isNull(), "accepted")
                         .otherwise("rejected")).drop("_no_sub", "_q")
             .select("subproject_id", "profession", "employee_id", "status", "reason"))

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from worksite.session import new_run_dir
 from worksite.sources.store import Scratch
 
-MAX_ROUNDS = 10_000
 _scratch: dict[int, str] = {}
 _counter = itertools.count()
 
@@ -48,7 +47,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
                              F.lit(1).cast("bigint").alias("min_hops")))
     rounds = [frontier]
     hops = 1
-    while hops < MAX_ROUNDS:
+    while True:
         hops += 1
         known = rounds[0]
         for r in rounds[1:]:
@@ -74,7 +73,7 @@ def trim_acyclic(edges: DataFrame) -> DataFrame:
     cores plus paths between them, usually a small part of the graph."""
     cur = _cut(edges.select("dependant_id", "prerequisite_id").distinct())
     n = cur.count()
-    for _ in range(MAX_ROUNDS):
+    while True:
         has_out = cur.select(F.col("dependant_id").alias("node")).distinct()
         has_in = cur.select(F.col("prerequisite_id").alias("node")).distinct()
         keep = has_out.join(has_in, "node")
@@ -86,7 +85,6 @@ def trim_acyclic(edges: DataFrame) -> DataFrame:
         if m == n:
             return nxt
         cur, n = nxt, m
-    return cur
 
 
 def strongly_connected(edges: DataFrame) -> DataFrame:
@@ -117,7 +115,7 @@ def downstream_of(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                           F.col("dependant_id").alias("next")).distinct())
     known = _cut(nodes.select(F.col("subproject_id").alias("node")).distinct())
     frontier = known
-    for _ in range(MAX_ROUNDS):
+    while True:
         step = frontier.join(e, "node").select(F.col("next").alias("node")).distinct()
         new = _cut(step.join(known, "node", "left_anti"))
         if new.isEmpty():
@@ -143,7 +141,7 @@ def forward_schedule(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                  .withColumn("dur", F.datediff("old_end", "old_start"))
                  .withColumn("new_end", F.date_add("new_start", F.col("dur"))))
     changed = state.select("subproject_id", "new_end")
-    for _ in range(MAX_ROUNDS):
+    while True:
         push = (changed.join(e, "subproject_id")
                 .groupBy("dependant_id").agg(F.max("new_end").alias("push"))
                 .withColumnRenamed("dependant_id", "subproject_id"))
@@ -233,7 +231,7 @@ def peel_schedule(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "subproject_id", "old_start", "dur", F.col("old_start").alias("new_start")))
     pending = _cut(state.filter(F.col("remaining") > 0))
     settled = []
-    for _ in range(MAX_ROUNDS):
+    while True:
         if frontier.isEmpty():
             break
         frontier = frontier.withColumn("new_end", F.date_add("new_start", F.col("dur")))

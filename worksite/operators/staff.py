@@ -309,6 +309,7 @@ def approx_busy_employees_per_month(busy: DataFrame, open_until: str, month_lo:
     lo, hi = F.lit(month_lo).cast("date"), F.lit(month_hi).cast("date")
     iv = busy.select("employee_id", F.col("start_date").alias("s"),
                      F.coalesce("end_date", until).alias("e"))
+    iv = iv.filter((F.greatest("s", "e") >= lo) & (F.least("s", "e") <= F.last_day(hi)))
     months = iv.withColumn("month", F.explode(F.sequence(
         F.greatest(F.trunc(F.least("s", "e"), "month"), lo),
         F.least(F.trunc(F.greatest("s", "e"), "month"), hi), F.expr("INTERVAL 1 MONTH"))))

@@ -12,6 +12,7 @@ from worksite.operators import schedule as SC
 from worksite.operators import staff as S
 from worksite.operators.booking import greedy_booking
 from worksite.operators.feeds import current_absences, current_outages
+from worksite.operators.integrity import validate_table
 from worksite.sources.store import JobOutputs
 from worksite.sources.tables import RawTables
 
@@ -83,11 +84,19 @@ def absence_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def _write_rejected(out: JobOutputs, tables: RawTables, *names: str) -> None:
+    """Validate raw tables and store their invalid rows with the reason."""
+    for name in names:
+        out.write(f"{name}_rejected", validate_table(name, tables.get(name)).filter(
+            F.col("reason").isNotNull()))
+
+
 def machine_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book free items of the requested model for every requirement still
     short; store the new reservations and the requirements left short."""
     t = RawTables(spark, data_dir)
     out = JobOutputs(spark, "machine_booking")
+    _write_rejected(out, t, "machine_requirements", "machine_reservations")
     req = M.dated_requirements(t.machine_requirements).filter(
         (F.col("end") >= F.col("start")) & (F.col("required_amount") > 0)).join(
         t.machine_models.select("model").distinct(), "model")
@@ -119,6 +128,7 @@ def staffing_round(spark: SparkSession, data_dir: str) -> DataFrame:
     the new bookings and the requirements left short."""
     t = RawTables(spark, data_dir)
     out = JobOutputs(spark, "staffing_round")
+    _write_rejected(out, t, "profession_requirements", "employee_reservations")
     gap = S.staffing_shortfall(t.profession_requirements, t.employee_reservations)
     sub = S.dated_subprojects(t.subprojects).drop("project_id")
     keys = ["subproject_id", "profession"]

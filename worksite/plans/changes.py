@@ -19,10 +19,17 @@ from worksite.sources.tables import RawTables
 DECIDED = ["status", "reason"]
 
 
-def append_rows(spark: SparkSession, data_dir: str, batch: DataFrame) -> DataFrame:
+def _with_stored(stored: DataFrame | None, accepted: DataFrame) -> DataFrame:
+    """The new snapshot: what the table held, then what was accepted."""
+    return accepted if stored is None else stored.select(*accepted.columns).unionByName(accepted)
+
+
+def append_rows(spark: SparkSession, data_dir: str, batch: DataFrame,
+                stored: DataFrame | None = None) -> DataFrame:
     """Insert profession requirement rows (with a unique ``seq``) into the
-    stored table: null, rule, parent and key checks, first that applies;
-    among valid rows of one key the lowest seq wins."""
+    ``stored`` table (None: an empty one): null, rule, parent and key checks,
+    first that applies; a stored key wins, and among valid rows of one key the
+    lowest seq."""
     t = RawTables(spark, data_dir)
     subs = t.subprojects.select("subproject_id").distinct()
     profs = t.professions.select("profession").distinct()
@@ -34,9 +41,7 @@ def append_rows(spark: SparkSession, data_dir: str, batch: DataFrame) -> DataFra
         ("rule", F.col("required_amount") <= 0),
         ("parent", F.col("_no_sub") | F.col("_no_prof")),
     ]
-    existing = batch.sparkSession.createDataFrame([], batch.select(
-        "subproject_id", "profession").schema) if batch.isEmpty() else None
-    decided = C.append(existing, b, ["subproject_id", "profession"], checks).drop(
+    decided = C.append(stored, b, ["subproject_id", "profession"], checks).drop(
         "_no_sub", "_no_prof")
     out = JobOutputs(spark, "append_rows")
     result = out.write_result(decided.select("seq", "subproject_id", "profession",
@@ -44,7 +49,7 @@ def append_rows(spark: SparkSession, data_dir: str, batch: DataFrame) -> DataFra
                               layout=["seq"])
     accepted = result.filter(F.col("status") == "accepted").select(
         "subproject_id", "profession", "required_amount")
-    out.write("profession_requirements", accepted, layout=["subproject_id"])
+    out.write("profession_requirements", _with_stored(stored, accepted), layout=["subproject_id"])
     out.write("rejected", result.filter(F.col("status") == "rejected"))
     return result
 
@@ -91,19 +96,24 @@ def extend_machine_requirements(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def reserve_machines(spark: SparkSession, data_dir: str, requirements: DataFrame,
-                     reservations: DataFrame) -> DataFrame:
-    """Insert requirements then reservations; one row per distinct reservation."""
+                     reservations: DataFrame, stored_requirements: DataFrame | None = None,
+                     stored_reservations: DataFrame | None = None) -> DataFrame:
+    """Insert requirements, then reservations, into the stored tables (None:
+    empty ones); one row per distinct reservation."""
     t = RawTables(spark, data_dir)
     req, res = C.reserve_machines(requirements, reservations, t.machine_items,
-                                  t.machine_models, t.subprojects)
+                                  t.machine_models, t.subprojects, stored_requirements,
+                                  stored_reservations)
     out = JobOutputs(spark, "reserve_machines")
     req = out.spark.read.parquet(out.write("requirement_decisions", req))
-    out.write("machine_requirements", req.filter(F.col("status") == "accepted")
-              .select(*requirements.columns), layout=["subproject_id"])
+    out.write("machine_requirements", _with_stored(
+        stored_requirements, req.filter(F.col("status") == "accepted").select(*requirements.columns)),
+        layout=["subproject_id"])
     result = out.write_result(res.select("item_id", "requirement_id", "status", "reason"),
                               layout=["requirement_id"])
-    out.write("machine_reservations", result.filter(F.col("status") == "accepted")
-              .select("item_id", "requirement_id"), layout=["requirement_id"])
+    out.write("machine_reservations", _with_stored(
+        stored_reservations, result.filter(F.col("status") == "accepted").select("item_id", "requirement_id")),
+        layout=["requirement_id"])
     copies = res.filter(F.col("copies") > 1).select(
         "item_id", "requirement_id", F.lit("rejected").alias("status"),
         F.lit("key").alias("reason"), (F.col("copies") - 1).alias("n_rows"))
@@ -162,15 +172,18 @@ def add_profession_requirements(spark: SparkSession, data_dir: str,
     return result.drop("required_amount")
 
 
-def reserve_employees(spark: SparkSession, data_dir: str, batch: DataFrame) -> DataFrame:
-    """Book staff: the subproject must exist and the person must hold the
-    profession; double bookings and unrequested roles are accepted."""
+def reserve_employees(spark: SparkSession, data_dir: str, batch: DataFrame,
+                      stored: DataFrame | None = None) -> DataFrame:
+    """Book staff in the ``stored`` table (None: an empty one): the subproject
+    must exist, the person must hold the profession and the booking must be
+    new; overlapping bookings and unrequested roles are accepted."""
     t = RawTables(spark, data_dir)
-    d = C.reserve_employees(batch, t.subprojects, t.employees)
+    d = C.reserve_employees(batch, t.subprojects, t.employees, stored)
     out = JobOutputs(spark, "reserve_employees")
     result = out.write_result(d, layout=["subproject_id"])
-    out.write("employee_reservations", result.filter(F.col("status") == "accepted").select(
-        "subproject_id", "profession", "employee_id"), layout=["subproject_id"])
+    accepted = result.filter(F.col("status") == "accepted").select(
+        "subproject_id", "profession", "employee_id")
+    out.write("employee_reservations", _with_stored(stored, accepted), layout=["subproject_id"])
     out.write("rejected", result.filter(F.col("status") == "rejected"))
     return result
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worksite.functions.dates import is_invalid_date
 from worksite.operators import integrity as I
 from worksite.sources.schemas import DATE_COLUMNS, TABLE_NAMES
 from worksite.sources.store import JobOutputs
@@ -20,11 +21,14 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every text date column; write typed tables and rejected values."""
+    """Profile every text date column; write the rows whose dates are valid
+    or null as typed tables, the others as they are, and each rejected value."""
     tables = _tables(spark, data_dir)
     out = JobOutputs(spark, "normalize_dates")
-    for name in DATE_COLUMNS:
-        out.write(f"typed/{name}", I.typed(name, tables[name]))
+    for name, columns in DATE_COLUMNS.items():
+        invalid = reduce(lambda a, b: a | b, [F.coalesce(is_invalid_date(c), F.lit(False)) for c in columns])
+        out.write(f"typed/{name}", I.typed(name, tables[name].filter(~invalid)))
+        out.write(f"rejected_rows/{name}", tables[name].filter(invalid))
     out.write("rejected_values", I.rejected_dates(tables))
     return out.write_result(I.profile_dates(tables))
 

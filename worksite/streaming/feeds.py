@@ -41,15 +41,24 @@ def feed_stream(spark: SparkSession, source_dir: str, table: str,
 
 class UpdateLog:
     """foreachBatch sink appending each batch's rows with (batch_id,
-    attempt), one folder per batch_id so readers can skip compacted ones."""
+    attempt), one folder per batch_id so readers can skip compacted ones.  An
+    attempt is listed beside the log once all its rows are stored, so readers
+    never take a broken one."""
 
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
         (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .withColumn("attempt", F.lit(uuid.uuid4().hex))
+         .withColumn("attempt", F.lit(attempt))
          .write.mode("append").partitionBy("batch_id").parquet(self.path))
+        (df.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
+         .write.mode("append").parquet(complete_attempts(self.path)))
+
+
+def complete_attempts(path: str) -> str:
+    return path.rstrip("/") + "-complete"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -65,7 +74,8 @@ def read_update_log(spark: SparkSession, path: str, key: list[str],
     then one attempt per later batch, then per key the row of the latest
     batch."""
     log = spark.read.parquet(path)
-    attempts = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    attempts = (spark.read.parquet(complete_attempts(path)).groupBy("batch_id")
+                .agg(F.max("attempt").alias("attempt")))
     rows = log.join(attempts, ["batch_id", "attempt"]).drop("attempt")
     base = _read_or_none(spark, base_path) if base_path else None
     if base is not None:
@@ -82,7 +92,7 @@ def compact_update_log(spark: SparkSession, path: str, key: list[str], base_path
     latest batch folded in), so later reads skip every older batch folder.
     Returns that batch id."""
     current = read_update_log(spark, path, key, base_path)
-    log = spark.read.parquet(path)
+    log = spark.read.parquet(complete_attempts(path))
     upto = log.agg(F.max("batch_id")).first()[0]
     # rows keep the batch they came from; the base stands for all batches <= upto
     with_batch = current.withColumn("batch_id", F.lit(upto).cast("bigint"))
