@@ -42,6 +42,20 @@ def _terms(column) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(terms), np.concatenate(texts)
 
 
+def _counted_terms(column, together: int = 256) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(terms, text, times) with each term once per text, gathered from a few
+    texts at a time."""
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32))]
+    for lo in range(0, len(column), together):
+        terms, text = _terms(column.slice(lo, together))
+        order = np.lexsort((terms, text))
+        terms, text = terms[order], text[order]
+        first = np.flatnonzero(np.r_[True, (terms[1:] != terms[:-1]) | (text[1:] != text[:-1])][:len(terms)])
+        times = np.diff(np.r_[first, len(terms)])
+        parts.append((terms[first], (text[first] + lo).astype(np.int32), times.astype(np.int32)))
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
 class NearestExamples:
     """The index, its vocabulary and the calibration; small enough to broadcast."""
 
@@ -49,9 +63,9 @@ class NearestExamples:
         indexed = np.arange(len(texts)) % 3 > 0
         known = pa.array([t for t, i in zip(texts, indexed) if i], pa.string())
         self.labels = labels[indexed]
-        terms, text = _terms(known)
+        terms, text, times = _counted_terms(known)
         self._choose(terms, text)
-        weights, _ = self._vectors(terms, text, len(known))
+        weights, _ = self._vectors(terms, text, len(known), times)
         some = weights.any(axis=1)
         self.examples, self.labels, weights = np.flatnonzero(indexed)[some], self.labels[some], weights[some]
         # like examples share blocks, which makes the bounds tight
@@ -61,15 +75,14 @@ class NearestExamples:
         self.blocks = [weights[lo:lo + BLOCK] for lo in range(0, len(weights), BLOCK)]
         self.block_max = np.array([b.max(axis=0) for b in self.blocks]) if self.blocks else None
         rest = pa.array([t for t, i in zip(texts, indexed) if not i], pa.string())
-        self.calibration = Calibration(self._measures(rest)[0], labels[~indexed])
+        measures = [self._measures(rest.slice(lo, 256))[0] for lo in range(0, len(rest), 256)]
+        self.calibration = Calibration(np.concatenate([np.zeros((0, 4)), *measures]), labels[~indexed])
 
     def _choose(self, terms: np.ndarray, text: np.ndarray) -> None:
         """Keep the terms whose presence depends on the label."""
         n, toxic = len(self.labels), int(self.labels.sum())
-        order = np.lexsort((text, terms))
+        order = np.argsort(terms)
         terms, text = terms[order], text[order]
-        new = np.r_[True, (terms[1:] != terms[:-1]) | (text[1:] != text[:-1])] if len(terms) else np.zeros(0, bool)
-        terms, text = terms[new], text[new]
         first = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]]) if len(terms) else np.zeros(0, np.int64)
         held = np.diff(np.r_[first, len(terms)]).astype(float)
         bad = np.add.reduceat(self.labels[text], first) if len(first) else held
@@ -79,14 +92,16 @@ class NearestExamples:
         self.vocabulary = terms[first[good]]
         self.rarity = np.log((n + 1) / (held[good] + 1)) + 1
 
-    def _vectors(self, terms: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    def _vectors(self, terms: np.ndarray, text: np.ndarray, n: int,
+                 times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """TF-IDF vectors of length 1, and how long they were before."""
         size = len(self.vocabulary)
         if not size:
             return np.zeros((n, 0)), np.zeros(n)
         at = np.minimum(np.searchsorted(self.vocabulary, terms), size - 1)
         found = self.vocabulary[at] == terms
-        counts = np.bincount(text[found] * size + at[found], minlength=n * size).reshape(n, size)
+        counts = np.bincount(text[found].astype(np.int64) * size + at[found],
+                             None if times is None else times[found], n * size).reshape(n, size)
         weights = np.log1p(counts) * self.rarity
         lengths = np.linalg.norm(weights, axis=1)
         return weights / np.maximum(lengths, 1e-12)[:, None], lengths
