@@ -29,6 +29,8 @@ BEGINNINGS = (4, 5, 6, 7, 8)
 LEAST_CHI_SQUARED = 20.0
 NEIGHBOURS = 15
 BLOCK = 64
+#: Texts read side by side while fitting, which bounds the memory it takes.
+TOGETHER = 256
 
 
 def _terms(column) -> tuple[np.ndarray, np.ndarray]:
@@ -42,18 +44,26 @@ def _terms(column) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(terms), np.concatenate(texts)
 
 
-def _counted_terms(column, together: int = 256) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(terms, text, times) with each term once per text, gathered from a few
-    texts at a time."""
-    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32))]
-    for lo in range(0, len(column), together):
-        terms, text = _terms(column.slice(lo, together))
-        order = np.lexsort((terms, text))
-        terms, text = terms[order], text[order]
-        first = np.flatnonzero(np.r_[True, (terms[1:] != terms[:-1]) | (text[1:] != text[:-1])][:len(terms)])
-        times = np.diff(np.r_[first, len(terms)])
-        parts.append((terms[first], (text[first] + lo).astype(np.int32), times.astype(np.int32)))
-    return tuple(np.concatenate(x) for x in zip(*parts))
+def _merged(terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(terms)
+    terms = terms[order]
+    first = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]][:len(terms)])
+    return terms[first], np.add.reduceat(counts[order], first, axis=0) if len(first) else counts
+
+
+def _spread(column, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct terms, how many texts and how many toxic texts hold each),
+    gathered from a few texts at a time."""
+    terms, counts = np.zeros(0, np.uint64), np.zeros((0, 2), np.int32)
+    for lo in range(0, len(column), TOGETHER):
+        new, text = _terms(column.slice(lo, TOGETHER))
+        order = np.lexsort((text, new))
+        new, text = new[order], text[order]
+        once = np.flatnonzero(np.r_[True, (new[1:] != new[:-1]) | (text[1:] != text[:-1])][:len(new)])
+        held = np.c_[np.ones(len(once), np.int32), labels[lo + text[once]].astype(np.int32)]
+        new, held = _merged(new[once], held)
+        terms, counts = _merged(np.r_[terms, new], np.r_[counts, held])
+    return terms, counts
 
 
 class NearestExamples:
@@ -63,11 +73,15 @@ class NearestExamples:
         indexed = np.arange(len(texts)) % 3 > 0
         known = pa.array([t for t, i in zip(texts, indexed) if i], pa.string())
         self.labels = labels[indexed]
-        terms, text, times = _counted_terms(known)
-        self._choose(terms, text)
-        weights, _ = self._vectors(terms, text, len(known), times)
-        some = weights.any(axis=1)
-        self.examples, self.labels, weights = np.flatnonzero(indexed)[some], self.labels[some], weights[some]
+        self._choose(*_spread(known, self.labels))
+        some, parts = [np.zeros(0, np.int64)], [np.zeros((0, len(self.vocabulary)))]
+        for lo in range(0, len(known), TOGETHER):
+            part = known.slice(lo, TOGETHER)
+            vectors, lengths = self._vectors(*_terms(part), len(part))
+            some.append(np.flatnonzero(lengths) + lo)
+            parts.append(vectors[lengths > 0])
+        some, weights = np.concatenate(some), np.concatenate(parts)
+        self.examples, self.labels = np.flatnonzero(indexed)[some], self.labels[some]
         # like examples share blocks, which makes the bounds tight
         order = np.lexsort((weights.argmax(axis=1), self.labels)) if weights.size else []
         order = np.asarray(order, np.int64)
@@ -75,33 +89,27 @@ class NearestExamples:
         self.blocks = [weights[lo:lo + BLOCK] for lo in range(0, len(weights), BLOCK)]
         self.block_max = np.array([b.max(axis=0) for b in self.blocks]) if self.blocks else None
         rest = pa.array([t for t, i in zip(texts, indexed) if not i], pa.string())
-        measures = [self._measures(rest.slice(lo, 256))[0] for lo in range(0, len(rest), 256)]
+        measures = [self._measures(rest.slice(lo, TOGETHER))[0] for lo in range(0, len(rest), TOGETHER)]
         self.calibration = Calibration(np.concatenate([np.zeros((0, 4)), *measures]), labels[~indexed])
 
-    def _choose(self, terms: np.ndarray, text: np.ndarray) -> None:
+    def _choose(self, terms: np.ndarray, counts: np.ndarray) -> None:
         """Keep the terms whose presence depends on the label."""
         n, toxic = len(self.labels), int(self.labels.sum())
-        order = np.argsort(terms)
-        terms, text = terms[order], text[order]
-        first = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]]) if len(terms) else np.zeros(0, np.int64)
-        held = np.diff(np.r_[first, len(terms)]).astype(float)
-        bad = np.add.reduceat(self.labels[text], first) if len(first) else held
+        held, bad = counts.astype(float).T
         apart = n * (bad * (n - held) - (toxic - bad) * held) ** 2
-        spread = held * (n - held) * max(toxic, 1) * max(n - toxic, 1)
-        good = (apart > LEAST_CHI_SQUARED * spread) & (held < n) & (bad * n > held * toxic)
-        self.vocabulary = terms[first[good]]
+        chance = held * (n - held) * max(toxic, 1) * max(n - toxic, 1)
+        good = (apart > LEAST_CHI_SQUARED * chance) & (held < n) & (bad * n > held * toxic)
+        self.vocabulary = terms[good]
         self.rarity = np.log((n + 1) / (held[good] + 1)) + 1
 
-    def _vectors(self, terms: np.ndarray, text: np.ndarray, n: int,
-                 times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def _vectors(self, terms: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """TF-IDF vectors of length 1, and how long they were before."""
         size = len(self.vocabulary)
         if not size:
             return np.zeros((n, 0)), np.zeros(n)
         at = np.minimum(np.searchsorted(self.vocabulary, terms), size - 1)
         found = self.vocabulary[at] == terms
-        counts = np.bincount(text[found].astype(np.int64) * size + at[found],
-                             None if times is None else times[found], n * size).reshape(n, size)
+        counts = np.bincount(text[found] * size + at[found], minlength=n * size).reshape(n, size)
         weights = np.log1p(counts) * self.rarity
         lengths = np.linalg.norm(weights, axis=1)
         return weights / np.maximum(lengths, 1e-12)[:, None], lengths
