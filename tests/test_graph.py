@@ -213,3 +213,48 @@ def test_finish_forecast_aggregates_the_schedule(spark, small_dir):
             assert g.delay_days == (g.forecast_end - g.planned_end).days
         else:
             assert g.delay_days is None
+
+
+def test_critical_path_of_a_made_up_project(spark):
+    projects = spark.createDataFrame([(1,), (2,), (3,)], "project_id long")
+    rows = [  # id, first day, last day of May 2024, project, waits for
+        (10, 1, 4, 1, []), (11, 4, 14, 1, [10]), (12, 4, 5, 1, [10, 10, 12]), (13, 14, 16, 1, [11, 12]),
+        (14, 20, 14, 1, [13]),        # ends before it starts: counts -6 and is left out
+        (20, 1, 3, 2, [13]),          # waits for another project only
+        (21, 1, 9, 2, [22]), (22, 1, 9, 2, [21]), (23, 1, 30, 2, [21]),  # a cycle and what waits for it
+        (30, 5, 5, 9, []),            # of no known project
+    ]
+    sub = spark.createDataFrame(
+        [(i, f"2024-5-{a}", f"2024-5-{b}", p, w) for i, a, b, p, w in rows],
+        "subproject_id long, start_date string, end_date string, project_id long, prerequisite_ids array<long>")
+    got = {r.project_id: (r.total_days, r.subproject_ids)
+           for r in S.critical_path(projects, sub, S.forward_schedule(sub)).collect()}
+    assert got == {1: (15, [10, 11, 13]), 2: (2, [20])}
+
+
+def test_critical_path_matches_recursion(spark, small_dir):
+    from worksite.plans import schedule as P
+    sub = read_table(spark, small_dir, "subprojects")
+    settled = {r.subproject_id for r in S.forward_schedule(sub).collect()}
+    known = {r.project_id for r in read_table(spark, small_dir, "projects").collect()}
+    work = {r.subproject_id: (r.project_id, (r.end - r.start).days) for r in S.sub_dates(sub).collect()
+            if r.subproject_id in settled and r.project_id in known}
+    waits = defaultdict(set)
+    for r in S.dependency_edges(sub, keep_self=False).collect():
+        d, p = r.dependant_id, r.prerequisite_id
+        if d in work and p in work and work[d][0] == work[p][0]:
+            waits[d].add(p)
+    memo = {}
+
+    def longest(v):
+        if v not in memo:
+            memo[v] = work[v][1] + max([0] + [longest(p) for p in waits[v]])
+        return memo[v]
+    want = {}
+    for v, (project, _) in work.items():
+        want[project] = max(want.get(project, longest(v)), longest(v))
+    rows = P.critical_path(spark, small_dir).collect()
+    assert {r.project_id: r.total_days for r in rows} == want
+    for r in rows:
+        assert sum(work[v][1] for v in r.subproject_ids) == r.total_days
+        assert all(a in waits[b] for a, b in zip(r.subproject_ids, r.subproject_ids[1:]))

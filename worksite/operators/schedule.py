@@ -156,6 +156,38 @@ def project_finish_forecast(projects: DataFrame, subprojects: DataFrame,
         F.col("n_shifted").cast("bigint").alias("n_shifted"))
 
 
+def critical_path(projects: DataFrame, subprojects: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The chain of dependent subprojects with the longest total duration in
+    each project.
+
+    ``schedule`` names the subprojects that count: those of
+    :func:`forward_schedule`, which lie on no cycle.  Ids must be unique.
+    Round k holds, for each subproject, the longest chain of k subprojects
+    that ends with it, so a round reads only the one before and the last
+    chain to end sets the number of rounds.
+    """
+    known = projects.select("project_id").distinct()
+    work = G._cut(sub_dates(subprojects).join(schedule.select("subproject_id"), "subproject_id", "left_semi")
+                  .join(known, "project_id", "left_semi")
+                  .select("project_id", "subproject_id", days_between("end", "start").alias("days")))
+    before = work.select("project_id", F.col("subproject_id").alias("prerequisite_id"))
+    steps = G._cut(dependency_edges(subprojects, keep_self=False)
+                   .join(work.withColumnRenamed("subproject_id", "dependant_id"), "dependant_id")
+                   .join(before, ["project_id", "prerequisite_id"]))
+    chains = G._cut(work.select("project_id", "subproject_id", F.struct(
+        F.col("days").alias("total_days"), F.array("subproject_id").alias("subproject_ids")).alias("chain")))
+    rounds = chains
+    while not chains.isEmpty():
+        longer = F.struct((F.col("chain.total_days") + F.col("days")).alias("total_days"),
+                          F.concat("chain.subproject_ids", F.array("dependant_id")).alias("subproject_ids"))
+        chains = G._cut(chains.withColumnRenamed("subproject_id", "prerequisite_id")
+                        .join(steps, ["project_id", "prerequisite_id"])
+                        .groupBy("project_id", F.col("dependant_id").alias("subproject_id"))
+                        .agg(F.max(longer).alias("chain")))
+        rounds = rounds.unionByName(chains)
+    return rounds.groupBy("project_id").agg(F.max("chain").alias("chain")).select("project_id", "chain.*")
+
+
 def dependency_components(subprojects: DataFrame) -> DataFrame:
     e = dependency_edges(subprojects, keep_self=False)
     comp = G.connected_components(e)

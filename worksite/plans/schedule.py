@@ -107,3 +107,10 @@ def project_finish_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     sched = G._cut(S.forward_schedule(t.subprojects))
     return S.project_finish_forecast(t.projects, t.subprojects, sched)
+
+
+def critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest chain of dependent work in each project, which sets its finish date."""
+    t = RawTables(spark, data_dir)
+    sched = G._cut(S.forward_schedule(t.subprojects))
+    return S.critical_path(t.projects, t.subprojects, sched)
