@@ -183,21 +183,22 @@ def smallest_reachable(edges: DataFrame, scratch: Scratch | None = None) -> Data
         return (links.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                 .unionByName(least.select("a", F.col("m").alias("b"))))
 
-    def settled(links: DataFrame) -> DataFrame:
-        return scratch.keep(links.filter(F.col("a") != F.col("b")).distinct())
+    def all_stars(links: DataFrame) -> bool:
+        """Whether every node has one smaller neighbour at most, and none if
+        it has larger ones."""
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).unionByName(
+            links.select(F.col("b").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))
+        return (ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+                .filter("smaller > 1 or (smaller = 1 and larger = 1)").isEmpty())
 
-    def mark(links: DataFrame) -> tuple:
-        return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
-
-    all_nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node")))
-    links = settled(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-    before = None
-    while (now := mark(links)) != before:
-        before = now
-        links = settled(tied(tied(links, True), False))
-    stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return (all_nodes.distinct().join(stars, "node", "left")
-            .select("node", F.coalesce("component", "node").alias("component")))
+    stored = scratch.keep(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = stored.filter("a != b")
+    while not all_stars(links):
+        links = scratch.keep(tied(tied(links, True), False).filter("a != b").distinct())
+    centres = links.select("b").unionByName(stored.filter("a = b").select("b"))
+    return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            .unionByName(centres.select(F.col("b").alias("node"), F.col("b").alias("component")))
+            .groupBy("node").agg(F.min("component").alias("component")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
