@@ -37,7 +37,7 @@ NOTHING = np.uint16(0xFFFF)
 CHANCE = 0.17 * 2.0 ** -MANTISSA_BITS
 #: An estimate rules a pair out only when this many standard errors too low.
 ERRORS = 5.0
-HUBS = 8
+HUBS = 64
 
 
 def shingle_sets(column, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,12 +176,11 @@ def near_duplicates(texts: DataFrame, size: int = 5, percent: int = 80,
                                                            F.count(F.lit(1)).alias("rows")))
     firsts = some.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
     entries = firsts.select("id", "n", F.explode("bands").alias("band"))
-    entries = scratch.keep(entries)
     shared = (entries.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("hub"))
               .filter(F.col("size") > 1))
     members = scratch.keep(entries.join(shared, "band"))
     met = members.select("id").distinct()
-    sketches = scratch.keep(some.select("id", "registers").join(met, "id", "left_semi"))
+    sketches = some.select("id", "registers")
     sets = scratch.keep(texts.join(met, "id", "left_semi").mapInArrow(
         lambda b: _sets(b, size), "id long, shingles array<long>"))
     judge = _may_be_similar(similarity)
@@ -192,7 +191,7 @@ def near_duplicates(texts: DataFrame, size: int = 5, percent: int = 80,
         pairs = pairs.filter(fits).distinct()
         for side in "ab":
             pairs = pairs.join(sketches.select(F.col("id").alias(side), F.col("registers").alias("r_" + side)), side)
-        pairs = scratch.keep(pairs.filter(judge("r_a", "r_b")).drop("r_a", "r_b"))
+        pairs = pairs.filter(judge("r_a", "r_b")).drop("r_a", "r_b")
         for side in "ab":
             pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias("s_" + side)), side)
         common = F.size(F.array_intersect("s_a", "s_b"))
@@ -201,8 +200,8 @@ def near_duplicates(texts: DataFrame, size: int = 5, percent: int = 80,
                             ).select("a", "b")
 
     first_hubs = members.filter(F.col("id") == F.col("hub")).select("band", F.col("n").alias("n_a"))
-    links = scratch.keep(confirmed(members.filter(F.col("id") != F.col("hub")).join(first_hubs, "band").select(
-        F.col("hub").alias("a"), F.col("id").alias("b"), "n_a", F.col("n").alias("n_b"))))
+    links = confirmed(members.filter(F.col("id") != F.col("hub")).join(first_hubs, "band").select(
+        F.col("hub").alias("a"), F.col("id").alias("b"), "n_a", F.col("n").alias("n_b")))
     groups = scratch.keep(smallest_reachable(links, scratch))
     place = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
     done, hubs = 0, HUBS
@@ -222,8 +221,7 @@ def near_duplicates(texts: DataFrame, size: int = 5, percent: int = 80,
             F.col("share").alias("share_a"))
         pairs = (turn.join(new, "band").filter((F.col("component") != F.col("c_a")) & (F.col("share_a") < F.col("share")))
                  .select("a", F.col("id").alias("b"), "n_a", F.col("n").alias("n_b")))
-        links = scratch.keep(confirmed(pairs).unionByName(
-            groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        links = confirmed(pairs).unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
         groups = scratch.keep(smallest_reachable(links, scratch))
         done, hubs = hubs, hubs * HUBS
 
