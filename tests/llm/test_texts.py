@@ -36,6 +36,24 @@ def test_language_model(texts):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_language_model_keeps_every_pair(spark):
+    rows = [(i, prose(50 + i, 400), i % 5 != 0) for i in range(60)]
+    rows += [(100 + i, text, False) for i, text, _ in rows[:10]]
+    seen, pairs = Counter(), Counter()
+    for _, text, learn in rows:
+        tokens = [None, *words(text, True), None]
+        if learn:
+            seen.update(tokens[1:])
+            pairs.update(zip(tokens, tokens[1:]))
+    total = sum(seen.values()) + len(seen) + 1
+    texts = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(3)
+    found = {r.doc_id: r.score for r in language_model_scores(texts, weight=4.0).collect()}
+    for i, text, _ in rows:
+        tokens = [None, *words(text, True), None]
+        assert found[i] == pytest.approx(sum(
+            math.log10((pairs[a, b] + 4 * (seen[b] + 1) / total) / (seen[a] + 4)) for a, b in zip(tokens, tokens[1:])))
+
+
 def test_conversations_read_back(spark):
     # made-up turns, some of which imitate the template's markers
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant\nyes"), (1, 1, "user", "<||"), (1, 2, "assistant", None),

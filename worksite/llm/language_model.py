@@ -1,31 +1,29 @@
 """Scoring texts with a language model learnt from the corpus itself.
 
-Words are counted exactly over the whole training part.  Pairs of neighbouring
-words are kept in a log-frequency Bloom filter (after Talbot and Osborne): a
-pair seen c times is entered once for each level up to log2(c), so asking for
-level 1, 2, ... until one is missing gives the count back to within a factor
-of two.  The filter has a fixed largest size and is broadcast; everything that
-grows with the corpus (word counts, pair counts) stays distributed.
+Words and pairs of neighbouring words are counted over the whole training
+part.  Every chunk of texts asks for the counts of its own words and pairs, so
+no machine holds the model, and none of it is left out however large the
+corpus grows.  Pairs are told apart by 32 bits of their hash besides those of
+their route.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worksite.llm.exchange import (QUESTION, answers, gathered, in_chunks, looked_up, narrowed,
-                                   questions, received, route_bits, settle, table)
+from worksite.llm.exchange import (QUESTION, answers, gathered, in_chunks, looked_up, questions,
+                                   received, route_bits, settle, table)
 from worksite.llm.words import BASE, mix, read_words
 from worksite.sources.store import Scratch
 
-FILTER_MB = 32
-BITS_PER_ENTRY = 12
 #: How many observations the word's own frequency weighs against those of the pair.
 PRIOR_WEIGHT = 4.0
 END = np.uint64(0x5DEECE66D)  # stands for the end of a text, and for what precedes its first word
-STATISTICS, FILTER = -1, -2   # rows that go to all chunks instead of one
+STATISTICS = -1               # the chunk of rows that go to all chunks
 
 
 def _tokens(column) -> tuple[np.ndarray, np.ndarray]:
@@ -44,9 +42,7 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return mix(np.r_[END, tokens[:-1]] * np.uint64(BASE) + tokens)
 
 
-def _counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    if weights is None:
-        return np.unique(keys, return_counts=True)
+def _counted(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
@@ -55,90 +51,58 @@ def _counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nd
 
 def _ask(group: pa.Table, bits: int) -> pa.Table:
     tokens, offsets = _tokens(group["text"])
-    learn = np.repeat(group["learn"].to_numpy(zero_copy_only=False).astype(bool), np.diff(offsets))
+    learn = np.repeat(group["learn"].to_numpy(zero_copy_only=False).astype(np.int64), np.diff(offsets))
     chunk = group["chunk"][0].as_py()
-    words, seen = _counted(tokens, learn.astype(np.int64))
-    pairs, times = _counted(_pairs(tokens)[learn])
+    words, seen = _counted(tokens, learn)
+    pairs, times = _counted(_pairs(tokens), learn)
     rows = [*questions(chunk, words, seen, bits),
             *questions(chunk, pairs, times.astype(np.uint32), bits, 1 << bits, narrow=True)]
     return table(rows, QUESTION)
 
 
-def _slots(keys: np.ndarray, level: int, size) -> tuple[np.ndarray, np.ndarray]:
-    """The filter's 64-bit word that holds an entry, and its four bits there."""
-    h = mix(keys.astype(np.uint64) * np.uint64(64) + np.uint64(level))
-    one, six = np.uint64(1), np.uint64(63)
-    bits = one << (h & six)
-    for shift in (6, 12, 18):
-        bits |= one << ((h >> np.uint64(shift)) & six)
-    return ((h >> np.uint64(24)) % size).astype(np.int64), bits
-
-
-def _segment(keys: np.ndarray, counts: np.ndarray, most_words: int) -> np.ndarray:
-    """The filter for one route's pairs.  When not all pairs fit, the most
-    frequent ones are kept: those seen less than some number of times go."""
-    levels = np.frexp(counts)[1]  # 1 for 1, 2 for 2-3, 3 for 4-7, ...
-    entries = np.cumsum(np.bincount(levels, levels)[::-1])[::-1]  # of pairs at each level and above
-    least = int(np.argmax(entries * BITS_PER_ENTRY <= most_words * 64))
-    if entries[-1] * BITS_PER_ENTRY > most_words * 64:
-        least = len(entries)
-    keys, levels = keys[levels >= least], levels[levels >= least]
-    size = int(min(most_words, max(1, levels.sum() * BITS_PER_ENTRY // 64 + 1)))
-    out = np.zeros(size, np.uint64)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        at, bits = _slots(keys[levels >= level], level, np.uint64(size))
-        np.bitwise_or.at(out, at, bits)
-    return out
-
-
-def _settle(route: int, group: pa.Table, bits: int, filter_words: int) -> pa.Table:
+def _planes(counts: np.ndarray) -> bytes:
+    """Counts with all their lowest bytes first, then the next ones: most
+    counts are small, so the later bytes are zeros that compress to nothing."""
+    return counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def _settle(route: int, group: pa.Table, bits: int) -> pa.Table:
     if route < 1 << bits:
         keys, told, chunks, first = gathered(group, np.uint64, np.int64)
         totals = np.add.reduceat(told, first)
         rows = list(answers(route, keys, np.repeat(totals, np.diff(np.r_[first, len(keys)])), chunks))
         known = np.array([totals.sum(), np.count_nonzero(totals)], np.int64)
         return table([*rows, (route, STATISTICS, b"", known.tobytes())], QUESTION)
-    keys, told, _, first = gathered(group, np.uint32, np.uint32)
-    counts = np.add.reduceat(told.astype(np.int64), first)
-    segment = _segment(keys[first], counts, max(1, filter_words >> bits))
-    return table([(route, FILTER, segment.tobytes(), b"")], QUESTION)
-
-
-class PairCounts:
-    """The broadcast filter: one segment for each route."""
-
-    def __init__(self, segments: dict[int, bytes], bits: int):
-        parts = [np.frombuffer(segments.get((1 << bits) + r, b"\0" * 8), np.uint64) for r in range(1 << bits)]
-        self.bits = bits
-        self.size = np.array([len(p) for p in parts], np.uint64)
-        self.begin = np.cumsum(np.r_[0, self.size[:-1]]).astype(np.int64)
-        self.words = np.concatenate(parts)
-
-    def count(self, pairs: np.ndarray) -> np.ndarray:
-        """The least count of the level each pair reaches; 0 if it was not seen."""
-        routes = (pairs >> np.uint64(64 - self.bits)).astype(np.int64)
-        keys = narrowed(pairs, self.bits)
-        out = np.zeros(len(pairs), np.int64)
-        left, level = np.arange(len(pairs)), 0
-        while len(left):
-            level += 1
-            at, bits = _slots(keys[left], level, self.size[routes[left]])
-            held = self.words[self.begin[routes[left]] + at] & bits == bits
-            left = left[held]
-            out[left] = 1 << (level - 1)
-        return out
-
-
-def _score(texts: pa.Table, told: pa.Table, model, tokens_seen: int, words_seen: int,
+    keys, told, chunks, first = gathered(group, np.uint32, np.uint32)
+    totals = np.add.reduceat(told.astype(np.int64), first)
+    counts = np.repeat(totals, np.diff(np.r_[first, len(keys)]))
+    # A chunk knows the order of its pairs, so their keys need not return.
+    return table([(r, chunk, b"", _planes(np.frombuffer(told, np.int64)))
+                  for r, chunk, _, told in answers(route, keys, counts, chunks)], QUESTION)
+
+
+def _pair_counts(pairs: np.ndarray, told: pa.Table) -> np.ndarray:
+    """How often each pair was learnt, from the answers of all routes."""
+    by_route = sorted(zip(told["route"].to_pylist(), told["told"].to_pylist()))
+    counts = np.concatenate([_from_planes(data) for _, data in by_route])
+    return counts[np.unique(pairs, return_inverse=True)[1]]
+
+
+def _score(texts: pa.Table, told: pa.Table, bits: int, tokens_seen: int, words_seen: int,
            weight: float) -> pa.Table:
     tokens, offsets = _tokens(texts["text"])
-    known, counts = received(told, np.uint64, np.int64)
+    of_pairs = pc.greater_equal(told["route"], 1 << bits)
+    known, counts = received(told.filter(pc.invert(of_pairs)), np.uint64, np.int64)
     seen = counts[looked_up(tokens, known)[0]]
     alone = (seen + 1) / (tokens_seen + words_seen + 1)
     before = np.r_[0, seen[:-1]]
     ends = int(counts[looked_up(np.array([END]), known)[0][0]])
     before[offsets[:-1]] = ends
-    together = np.minimum(model.value.count(_pairs(tokens)), np.minimum(before, seen))
+    together = np.minimum(_pair_counts(_pairs(tokens), told.filter(of_pairs)), np.minimum(before, seen))
     joint = (together + weight * alone) / (before + weight)
     first = offsets[:-1]
     return pa.table({
@@ -150,7 +114,7 @@ def _score(texts: pa.Table, told: pa.Table, model, tokens_seen: int, words_seen:
         "score": pa.array(np.add.reduceat(np.log10(joint), first))})
 
 
-def language_model_scores(texts: DataFrame, filter_mb: int = FILTER_MB, weight: float = PRIOR_WEIGHT,
+def language_model_scores(texts: DataFrame, weight: float = PRIOR_WEIGHT,
                           scratch: Scratch | None = None) -> DataFrame:
     """Log10 probability of each text of ``texts(doc_id long, text, learn boolean)``
     under a model of the texts where ``learn`` holds.
@@ -163,22 +127,20 @@ def language_model_scores(texts: DataFrame, filter_mb: int = FILTER_MB, weight:
 
     A null text counts as empty (one token, the end), a null ``learn`` as
     false; repeated rows are scored, and learnt, each by itself.  Without any
-    training text all counts are 0.  The filter takes ``filter_mb`` at most.
+    training text all counts are 0.
     """
     spark = texts.sparkSession
     scratch = scratch or Scratch(spark, "language-model")
-    bits, filter_words = route_bits(texts), filter_mb << 17
+    bits = route_bits(texts)
     chunks = in_chunks(texts.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn")), scratch)
     asked = chunks.groupBy("chunk").applyInArrow(lambda g: _ask(g, bits), QUESTION)
-    settled = scratch.keep(settle(asked, lambda route, g: _settle(route, g, bits, filter_words)))
-    shared = settled.filter(F.col("chunk") < 0).collect()  # two numbers a route, and the bounded filter
-    statistics = [np.frombuffer(r["told"], np.int64) for r in shared if r["chunk"] == STATISTICS]
+    settled = scratch.keep(settle(asked, lambda route, g: _settle(route, g, bits)))
+    statistics = [np.frombuffer(r["told"], np.int64)
+                  for r in settled.filter(F.col("chunk") == STATISTICS).collect()]  # two numbers a route
     tokens_seen, words_seen = (int(x) for x in np.sum(statistics, axis=0)) if statistics else (0, 0)
-    model = spark.sparkContext.broadcast(
-        PairCounts({r["route"]: bytes(r["keys"]) for r in shared if r["chunk"] == FILTER}, bits))
     told = settled.filter(F.col("chunk") >= 0)
     return (chunks.groupBy("chunk").cogroup(told.groupBy("chunk"))
-            .applyInArrow(lambda t, a: _score(t, a, model, tokens_seen, words_seen, weight),
+            .applyInArrow(lambda t, a: _score(t, a, bits, tokens_seen, words_seen, weight),
                           "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, "
                           "base_score double, score double"))
 
