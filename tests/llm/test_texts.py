@@ -13,7 +13,7 @@ from worksite.llm.bpe import encode_texts, vocabulary_path
 from worksite.llm.chat import format_conversations, read_turns
 from worksite.llm.language_model import language_model_scores
 from worksite.llm.packing import pack_texts
-from worksite.llm.quality import quality_scores
+from worksite.llm.quality import CompressionClassifier, quality_scores
 from worksite.llm.toxicity import toxicity_scores
 
 
@@ -100,3 +100,15 @@ def test_classifiers_on_held_out_texts(spark):
     assert {r.score for r in toxicity_scores(texts, none).collect()} == {0.5}
     assert {r.score for r in quality_scores(texts, none).collect()} == {0.5}
     assert toxicity_scores(texts.limit(0), labels).count() == quality_scores(texts.limit(0), labels).count() == 0
+
+
+def test_quality_learns_from_the_end_of_long_texts():
+    phrases = [[prose(5000 + 100 * label + i, 12) for i in range(40)] for label in (0, 1)]
+
+    def ending(i: int) -> str:
+        return " ".join(phrases[i % 2][(i * k) % 40] for k in (3, 7, 11, 13))
+    classes = np.arange(160) // 2 % 2  # both halves of the examples hold both classes
+    texts = [prose(7000 + i, 2500) + " " + ending(2 * i + y) for i, y in enumerate(classes)]
+    assert min(len(t) - len(ending(2 * i + y)) for i, (t, y) in enumerate(zip(texts, classes))) > 8192
+    gained = CompressionClassifier(texts, classes).measures([ending(i) for i in range(1000, 1100)])[:, 0]
+    assert gained[1::2].min() > gained[::2].max()

@@ -35,8 +35,13 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, most: int) -> tuple[lis
     return [r["id"] for r in rows], [r["text"] or "" for r in rows], np.array([r["label"] for r in rows], np.int64)
 
 
+def _samples(texts: list[str]) -> list[bytes]:
+    """The whole texts, cut into pieces of the size that dictionaries are trained on."""
+    return [raw[lo:lo + SAMPLE_BYTES] for raw in map(str.encode, texts) for lo in range(0, len(raw), SAMPLE_BYTES)]
+
+
 def _dictionary(texts: list[str]) -> zstandard.ZstdCompressionDict:
-    samples = [t.encode()[:SAMPLE_BYTES] for t in texts]
+    samples = _samples(texts)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples)
     except zstandard.ZstdError:  # too few samples to train on: they are the dictionary
@@ -86,7 +91,8 @@ def quality_scores(texts: DataFrame, labels: DataFrame, most_examples: int = MOS
     """``texts(id long, text)`` with ``score``, the probability that a text is good.
 
     ``labels(id, label)`` tells which texts are good (1) and bad (0); at most
-    ``most_examples`` are learnt from, and the scores use nothing but the text.
+    ``most_examples`` are learnt from, each as a whole, and the scores use
+    nothing but the text.
     A null text counts as empty, and empty texts get a score like any other;
     repeated rows get equal scores.  Without labels of both classes, every
     score is the share of good ones.
