@@ -2,8 +2,9 @@
 
 Equal vectors stand as one.  The others are dealt into shards, each with a
 graph of its own.  Blocks of vectors then search every shard; each search
-audits itself on some of its queries, and widens its beam until it finds what
-a comparison with the whole shard finds.  Only counts and a spanning forest of
+audits itself on some of its queries and on turned copies of the shard's own
+vectors, and widens its beam until it finds what a comparison with the whole
+shard finds.  Only counts and a spanning forest of
 the links leave a search, so a crowd of mutual neighbours costs rows in
 proportion to its size.
 """
@@ -41,13 +42,42 @@ def _packed(group: pa.Table, key: str, data: bytes) -> pa.Table:
                      "data": pa.array([data], pa.binary())})
 
 
-def _found(world: SmallWorld, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """All (query, vector) links, with the beam that the audit asks for."""
-    audited = queries[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)]
-    true = int((audited @ world.exact.T >= least).sum())
+def _turned(vectors: np.ndarray, least: float) -> np.ndarray:
+    """Copies of unit vectors, turned by angles spread over what a link allows."""
+    cosines = (least + (1 - least) * (np.arange(len(vectors)) + 0.5) / len(vectors))[:, None]
+    aside = np.random.default_rng(1).standard_normal(vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    turned = cosines * vectors + np.sqrt(1 - cosines ** 2) * aside
+    return turned / np.linalg.norm(turned, axis=1, keepdims=True)
+
+
+def _spread(n: int) -> np.ndarray:
+    return np.linspace(0, n - 1, min(AUDITED, n)).astype(int)
+
+
+def _beam(world: SmallWorld, queries: np.ndarray, ids: np.ndarray, others: np.ndarray, least: float) -> int:
+    """The beam that finds the links of some queries, not counting a vector's
+    match with itself, and the origins of turned copies of the shard's own
+    vectors, which have a partner even where links are rare."""
+    some, origins = _spread(len(queries)), _spread(len(world.exact))
+    audited, names, turned = queries[some], ids[some], _turned(world.exact[origins], least)
+    true = np.count_nonzero((audited @ world.exact.T >= least) & (names[:, None] != others))
     beam = FIRST_BEAM
-    while beam < len(world.exact) and len(world.within(audited, least, beam)[0]) < LEAST_RECALL * true:
+    while beam < len(world.exact):
+        at, node = world.within(audited, least, beam)
+        copy, origin = world.within(turned, least, beam)
+        if (np.count_nonzero(names[at] != others[node]) >= LEAST_RECALL * true
+                and np.count_nonzero(origins[copy] == origin) >= LEAST_RECALL * len(origins)):
+            break
         beam *= 2
+    return beam
+
+
+def _found(world: SmallWorld, queries: np.ndarray, ids: np.ndarray, others: np.ndarray,
+           least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All (query, vector) links, with the beam that the audit asks for."""
+    beam = _beam(world, queries, ids, others, least)
     parts = []
     for lo in range(0, len(queries), SEARCHED_TOGETHER):
         at, node = world.within(queries[lo:lo + SEARCHED_TOGETHER], least, beam)
@@ -80,7 +110,7 @@ def _search(batches, least: float):
             ids, others = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["shard_ids"], np.int64)
             copies = np.frombuffer(row["shard_copies"], np.int64)
             queries = np.frombuffer(row["data"], np.float64).reshape(len(ids), -1)
-            at, node = _found(world, queries, least)
+            at, node = _found(world, queries, ids, others, least)
             other = ids[at] != others[node]
             at, node = at[other], node[other]
             counts = np.bincount(at, copies[node], len(ids)).astype(np.int64)
