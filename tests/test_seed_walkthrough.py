@@ -4,6 +4,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.seed import SEED, T0, write_seed
 from worksite.plans import changes, integrity, machines, reports, schedule, staff
@@ -102,3 +103,18 @@ def test_inserting_into_a_table_with_rows(spark, seed):
     told = {r.employee_id: r.reason for r in changes.reserve_employees(spark, seed, batch, held).collect()}
     assert told == {"P10": "key", "P11": None, "P14": "qualification"}
     assert stored(spark, "reserve_employees", "employee_reservations").count() == 2
+
+
+def test_patching_any_table(spark):
+    table = spark.createDataFrame([("P1", "welder", 3), ("P2", "welder", 5), ("P3", "painter", 4), ("P4", None, 1)],
+                                  "employee_id string, profession string, level int")
+    patches = spark.createDataFrame([(2, "welder", 9, "joiner"), (1, "welder", 6, "fitter"), (1, "painter", 2, "x"),
+                                     (1, "mason", 7, "y")],
+                                    "seq int, profession string, new_level long, new_profession string")
+    done = changes.update_rows(spark, "staff", table, ["profession"], patches, F.col("new_level") > F.col("level"))
+    assert {(r.employee_id, r.status) for r in done.collect()} == {("P1", "changed"), ("P2", "changed"), ("P3", "rejected")}
+    now = stored(spark, "update_rows", "staff")
+    assert now.schema == table.schema
+    assert {tuple(r) for r in now.collect()} == {("P1", "fitter", 6), ("P2", "fitter", 6), ("P3", "painter", 4),
+                                                 ("P4", None, 1)}
+    assert [r.new_level for r in stored(spark, "update_rows", "conflicting_patches").collect()] == [9]

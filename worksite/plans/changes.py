@@ -6,7 +6,7 @@ folder and returns the decisions read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksite.functions.dates import parse_date
@@ -54,24 +54,28 @@ def append_rows(spark: SparkSession, data_dir: str, batch: DataFrame,
     return result
 
 
-def update_rows(spark: SparkSession, data_dir: str, patches: DataFrame) -> DataFrame:
-    """Patch machine requirement end dates.  ``patches`` (subproject_id,
-    model, new_end_date) match every requirement of the pair; a patch is
-    rejected whole if a touched row has an invalid start or would end before
-    it starts.  Returns one row per touched requirement."""
-    req = RawTables(spark, data_dir).machine_requirements
-    start = parse_date("start_date")
-    d = C.patch(req, patches, ["subproject_id", "model"],
-                start.isNotNull() & (F.col("new_end_date") >= start))
-    old = parse_date("end_date")
-    decided = d.select("requirement_id", old.alias("old_end_date"),
-                       F.when(F.col("status") == "changed", F.col("new_end_date"))
-                       .otherwise(old).alias("new_end_date"), "status")
+def update_rows(spark: SparkSession, name: str, table: DataFrame, match: list[str],
+                patches: DataFrame, row_ok: Column) -> DataFrame:
+    """Patch the rows of ``table`` that equal a patch in the ``match`` columns.
+
+    ``patches`` hold those columns, ``seq`` and, for every column x to set,
+    ``new_x``.  Of patches that match the same rows only the lowest ``seq`` is
+    considered; the others are stored as conflicts.  A patch is rejected whole
+    if ``row_ok``, which sees the old row and the new values, fails on a row it
+    touches.  Returns the touched rows with the new values and ``status``;
+    ``name`` is what the new snapshot is stored as."""
+    sets = [c for c in patches.columns if c.startswith("new_")]
+    first = patches.groupBy(*match).agg(F.min(F.struct("seq", *sets)).alias("_first"))
     out = JobOutputs(spark, "update_rows")
-    result = out.write_result(decided, layout=["requirement_id"])
-    out.write("machine_requirements", _apply_requirement_ends(req, result),
-              layout=["subproject_id"])
+    result = out.write_result(
+        C.patch(table, first.select(*match, *[F.col(f"_first.{c}").alias(c) for c in sets]), match, row_ok))
+    new = (result.filter(F.col("status") == "changed").select(*match, *sets).distinct()
+           .withColumn("_changed", F.lit(True)))
+    out.write(name, table.join(new, match, "left").select(*[
+        F.when(F.col("_changed"), F.col(f"new_{c}").cast(table.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+        if f"new_{c}" in sets else F.col(c) for c in table.columns]), layout=match[:1])
     out.write("rejected_patches", result.filter(F.col("status") == "rejected"))
+    out.write("conflicting_patches", patches.join(first, match).filter(F.col("seq") > F.col("_first.seq")).drop("_first"))
     return result
 
 
