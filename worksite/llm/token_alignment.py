@@ -6,8 +6,9 @@ Such a stretch is jumped by comparing slices of doubling length; where it breaks
 off, the ends are merged one by one until both sides end together again, which
 gives the shift of the next stretch.
 
-Texts are aligned in chunks, and only the links are stored: which pair of ids,
-and whether either token is still that of the link before.  How often a pair is
+Texts are aligned in chunks.  A chunk encodes and aligns each distinct run of text
+between spaces once, all of them in a row.  Only the links are stored: which pair
+of ids, and whether either token is still that of the link before.  How often a pair is
 linked in the whole corpus is asked for once per chunk, so a pair that every
 text holds costs one question per chunk.
 """
@@ -16,7 +17,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +37,11 @@ from worksite.sources.store import Scratch
 
 #: How the byte-level vocabulary splits text before it joins bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A chunk is stored once its texts have so many links.
-CHUNK_LINKS = 1 << 21
-#: Texts are encoded and aligned side by side up to so many bytes.
-TOGETHER_BYTES = 1 << 18
+#: No token of either side reaches over a space that follows something else.
+CUT = re.compile(r" (?<=\S )(?!\Z)")
+CHUNK_BYTES = 4 << 20
+#: Runs that are encoded as one text.
+TOGETHER = 256
 #: Pairs that one task settles at a time.
 ROUTE_PAIRS = 1 << 21
 SAME_A, SAME_B = np.uint32(1 << 31), np.uint32(1 << 30)
@@ -62,22 +67,27 @@ class Tokenizers:
         piece = self.other.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.other.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids of both sides for each text; none where a text is empty or a
-        side doesn't give its bytes back."""
-        none = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        out = []
-        for text, b in zip(texts, self.other.encode([t or "" for t in texts], num_threads=1)):
-            if not text:
-                out.append(none)
-                continue
-            spaced = " " + text
-            a = self.one.encode_ordinary(spaced)
-            whole = spaced.encode()
-            same = (b"".join(map(self.bytes_b.__getitem__, b)) == whole
-                    and b"".join(map(self.bytes_a.__getitem__, a)) == whole)
-            out.append((np.array(a, np.int64), np.array(b, np.int64)) if same else none)
-        return out
+    def encode(self, text: str) -> tuple[list[int], list[int]] | None:
+        """Ids of both sides; nothing where a side doesn't give the bytes back."""
+        a, b = self.one.encode_ordinary(" " + text), self.other.encode(text)
+        whole = (" " + text).encode()
+        same = (b"".join(map(self.bytes_b.__getitem__, b)) == whole
+                and b"".join(map(self.bytes_a.__getitem__, a)) == whole)
+        return (a, b) if same else None
+
+    def encode_runs(self, runs: list[str]) -> Iterator[tuple[list[str], tuple[list[int], list[int]] | None]]:
+        """Encode runs that :data:`CUT` gave, together where possible."""
+        closed = [r for r in runs if not r[-1].isspace()]
+        alone = [r for r in runs if r[-1].isspace()]
+        for lo in range(0, len(closed), TOGETHER):
+            part = closed[lo:lo + TOGETHER]
+            together = self.encode(" ".join(part))
+            if together:
+                yield part, together
+            else:
+                alone += part
+        for run in alone:
+            yield [run], self.encode(run)
 
 
 def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,60 +138,78 @@ def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.nda
     return places[at], at - places[at]
 
 
-def _parts(column: pa.Array, size: int) -> Iterator[tuple[int, int]]:
-    """Slices of a text column that hold about ``size`` bytes."""
-    offsets = text_buffer(column)[1]
-    lo = 0
-    while lo < len(column):
-        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1)
-        yield lo, hi
-        lo = hi
-
-
-def _linked(tokenizers: Tokenizers, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(pair, flags) of all links of the texts, and how many each text has."""
-    found = tokenizers.encode(texts)
-    a, b = (np.concatenate(x) for x in zip(*found))
-    if not len(a):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-    one, two = overlaps(np.cumsum(tokenizers.sizes_a[a]), np.cumsum(tokenizers.sizes_b[b]))
+class Links(NamedTuple):
+    """The links of distinct runs, one run after the other."""
+    pairs: np.ndarray    # both ids
+    flags: np.ndarray    # whether a token is still that of the link before
+    begin: np.ndarray    # where each run's links begin; one longer than the runs
+    good: np.ndarray     # whether both sides give the run's bytes back
+
+
+def linked_runs(tokenizers: Tokenizers, runs: dict[str, int]) -> Links:
+    """Align the runs, which ``runs`` numbers from 0 on."""
+    ids_a, ids_b, order, sizes = [], [], [], []
+    good = np.zeros(len(runs), bool)
+    for names, found in tokenizers.encode_runs(list(runs)):
+        if found:
+            ids_a += found[0]
+            ids_b += found[1]
+            order += [runs[name] for name in names]
+            sizes += [len(name.encode()) + 1 for name in names]
+    order = np.array(order, np.int64)
+    good[order] = True
+    a, b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
+    ends_a = np.cumsum(tokenizers.sizes_a[a])
+    one, two = overlaps(ends_a, np.cumsum(tokenizers.sizes_b[b]))
     pairs = a[one].astype(np.uint64) << BITS_B | b[two].astype(np.uint64)
     flags = np.zeros(len(one), np.uint32)
     flags[1:] = (one[1:] == one[:-1]) * SAME_A + (two[1:] == two[:-1]) * SAME_B
-    ends = np.searchsorted(one, np.cumsum([len(x) for x, _ in found]))
-    return pairs, flags, np.diff(ends, prepend=0)
-
-
-def _chunk(number: int, found: list[tuple], ids: list, id_type: pa.DataType) -> pa.RecordBatch:
-    pairs, flags, sizes = (np.concatenate(x) for x in zip(*found))
+    # back into the order of the runs' numbers
+    last = np.searchsorted(one, np.searchsorted(ends_a, np.cumsum(sizes), "right"))
+    begin, count = np.r_[0, last[:-1]], np.diff(last, prepend=0)
+    starts, counts = np.zeros(len(runs), np.int64), np.zeros(len(runs), np.int64)
+    starts[order], counts[order] = begin[:len(order)], count
+    at = _spread(starts, counts)
+    return Links(pairs[at], flags[at], np.r_[0, np.cumsum(counts)], good)
+
+
+def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All positions of slices, given where each begins and how long it is."""
+    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+
+
+def _chunk(tokenizers: Tokenizers, number: int, part: pa.RecordBatch, id_type: pa.DataType) -> pa.RecordBatch:
+    runs: dict[str, int] = {}
+    texts = [[runs.setdefault(r, len(runs)) for r in CUT.split(text)] if text else [] for text in part["text"].to_pylist()]
+    links = linked_runs(tokenizers, runs)
+    sequence = np.fromiter(chain.from_iterable(texts), np.int64)
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    lost = np.zeros(len(texts), bool)
+    lost[owner[~links.good[sequence]]] = True  # one run that doesn't come back spoils its text
+    sequence, owner = sequence[~lost[owner]], owner[~lost[owner]]
     # spread over routes by mixing, which can be undone
-    known, places, times = np.unique(mix(pairs), return_inverse=True, return_counts=True)
-    links = flags | places.astype(np.uint32)
-    planes = np.ascontiguousarray(links.view(np.uint8).reshape(-1, 4).T)  # like bytes together compress better
+    known, places = np.unique(mix(links.pairs), return_inverse=True)
+    counts = np.diff(links.begin)[sequence]
+    found = (links.flags | places.astype(np.uint32))[_spread(links.begin[sequence], counts)]
+    times = np.bincount(found & PLACE, minlength=len(known))
+    planes = np.ascontiguousarray(found.view(np.uint8).reshape(-1, 4).T)  # like bytes together compress better
+    sizes = np.bincount(owner, counts, minlength=len(texts)).astype(np.int64)
     return pa.record_batch({
         "chunk": pa.array([number], pa.int64()), "n_pairs": pa.array([len(known)], pa.int64()),
         "pairs": pa.array([known.tobytes()], pa.binary()),
         "times": pa.array([times.astype(np.uint32).tobytes()], pa.binary()),
-        "links": pa.array([planes.tobytes()], pa.binary()),
-        "sizes": pa.array([sizes.astype(np.int64).tobytes()], pa.binary()),
-        "ids": pa.array([ids], pa.list_(id_type))})
+        "links": pa.array([planes.tobytes()], pa.binary()), "sizes": pa.array([sizes.tobytes()], pa.binary()),
+        "ids": pa.array([part["id"].to_pylist()], pa.list_(id_type))})
 
 
-def _aligned(batches, load, id_type: pa.DataType):
-    tokenizers = load()
-    number, held = TaskContext.get().partitionId() << 32, 0
-    found, ids = [], []
+def _aligned(batches, load, id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+    tokenizers, number = load(), TaskContext.get().partitionId() << 32
     for batch in batches:
-        for lo, hi in _parts(batch["text"], TOGETHER_BYTES):
-            part = batch.slice(lo, hi - lo)
-            found.append(_linked(tokenizers, part["text"].to_pylist()))
-            ids += part["id"].to_pylist()
-            held += len(found[-1][0])
-            if held >= CHUNK_LINKS or len(ids) >= 1 << 16:
-                yield _chunk(number, found, ids, id_type)
-                number, held, found, ids = number + 1, 0, [], []
-    if ids:
-        yield _chunk(number, found, ids, id_type)
+        offsets, lo = text_buffer(batch["text"])[1], 0
+        while lo < batch.num_rows:
+            hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + CHUNK_BYTES, "right")) - 1)
+            yield _chunk(tokenizers, number, batch.slice(lo, hi - lo), id_type)
+            number, lo = number + 1, hi
 
 
 def _ask(batches, bits: int):
