@@ -28,7 +28,7 @@ LEAST_COUNT = 30
 #: A phrase goes when a longer one around it has so many percent of its count.
 INSIDE_PERCENT = 80
 BEST = 2000
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: Pairs that one task merges at a time.
 ROUTE_PAIRS = 1 << 21
 FILTERS = "route int, chunk long, filter binary"
@@ -55,7 +55,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     offsets = np.r_[0, np.cumsum(sizes)]
     letters = data[inside[1:-1]]
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
-    piece = np.cumsum(kinds == BREAK, dtype=np.int64)[starts]
+    piece = np.searchsorted(np.flatnonzero(kinds == BREAK), starts)
     new = np.diff(piece, prepend=0) > 0
     sequence = np.zeros(len(starts) + int(new.sum()), np.uint32)
     sequence[np.arange(len(starts)) + np.cumsum(new)] = words.indices.to_numpy().astype(np.uint32) + 1
