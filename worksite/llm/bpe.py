@@ -11,16 +11,23 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections import defaultdict
 from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-CACHED_CHUNKS = 500_000
+from worksite.llm.words import text_buffer
+
+REMEMBERED_WORDS = 400_000
 LONG_WORD = 64
+#: Signs that can stand between runs of text, as long as no run holds them.
+MARKS = [chr(i) for i in (1, 2, 3, 4, 5, 6, 7, 8, 0xE000, 0xE001)]
+#: Texts are encoded side by side up to so many bytes.
+PART_BYTES = 4 << 20
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -32,6 +39,25 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in own else chr(next(rest)) for b in range(256)]
 
 
+class Ragged(NamedTuple):
+    """Rows of different lengths in one array."""
+    values: np.ndarray
+    offsets: np.ndarray  # where each row begins; one longer than the rows
+
+    def taken(self, rows: np.ndarray) -> Ragged:
+        """The given rows, in that order."""
+        sizes = np.diff(self.offsets)[rows]
+        offsets = np.r_[0, np.cumsum(sizes)]
+        return Ragged(self.values[np.arange(offsets[-1]) + np.repeat(self.offsets[rows] - offsets[:-1], sizes)], offsets)
+
+    def extended(self, more: Ragged) -> Ragged:
+        return Ragged(np.r_[self.values, more.values], np.r_[self.offsets, self.offsets[-1] + more.offsets[1:]])
+
+    def rows(self) -> list[np.ndarray]:
+        cuts = self.offsets.tolist()
+        return [self.values[lo:hi] for lo, hi in zip(cuts[:-1], cuts[1:])]
+
+
 class WordBpe:
     """Encodes and decodes with a lower-casing byte-level vocabulary that
     marks word ends, given as the text of its JSON file."""
@@ -44,7 +70,7 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.names |= {i: name for name, i in self.special.items()}
         self.pattern = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        self.marks = pa.array(list(self.special), pa.string())
         letters = _byte_letters()
         self.inner = np.array([vocab[c] for c in letters], np.int32)
         self.last = np.array([vocab[c + suffix] for c in letters], np.int32)
@@ -53,19 +79,22 @@ class WordBpe:
         keys = left << 32 | right
         order = np.argsort(keys)
         self.keys, self.ranks, self.joined = keys[order], order.astype(np.int32), joined.astype(np.int32)
-        self.cache: dict[str, bytes] = {}   # words
-        self.chunks: dict[str, bytes] = {}  # what lies between spaces
+        self.decimals = list(map(str, range(max(self.names) + 1)))
+        self.words = pa.array([], pa.string())  # encoded so far
+        self.ids = Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.ranks[at], NO_RANK)
 
-    def _encode_equal(self, words: list[str], raw: np.ndarray) -> None:
-        """Encode words whose bytes are the rows of ``raw``."""
+    def _encode_equal(self, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words whose bytes are the rows of ``raw``: (ids, how many of
+        each row count)."""
         parts = self.inner[raw]
         parts[:, -1] = self.last[raw[:, -1]]
-        names = np.arange(len(words))
+        ids, sizes = np.zeros(raw.shape, np.uint32), np.zeros(len(raw), np.int64)
+        names = np.arange(len(raw))
         ranks = self._rank(parts[:, :-1], parts[:, 1:])
         while len(names):
             width = parts.shape[1]
@@ -73,9 +102,7 @@ class WordBpe:
             rows = np.arange(len(names))
             done = ranks[rows, least] == NO_RANK if width > 1 else np.ones(len(names), bool)
             if done.any():
-                ids, size = parts[done].astype("<u4").tobytes(), 4 * width
-                for k, name in enumerate(names[done].tolist()):
-                    self.cache[words[name]] = ids[k * size:(k + 1) * size]
+                ids[names[done], :width], sizes[names[done]] = parts[done], width
                 names, parts, ranks, least = names[~done], parts[~done], ranks[~done], least[~done]
                 rows = np.arange(len(names))
                 if not len(names):
@@ -92,11 +119,11 @@ class WordBpe:
             ranks[before, at - 1] = self._rank(parts[before, at - 1], parts[before, at])
             at = least[after]
             ranks[after, at] = self._rank(parts[after, at], parts[after, at + 1])
+        return ids, sizes
 
-    def _encode_long(self, word: str) -> bytes:
+    def _encode_long(self, raw: np.ndarray) -> np.ndarray:
         """One long word: all places of the least rank are joined at once, which
         gives the same parts, as no rank uses a part that a greater one makes."""
-        raw = np.frombuffer(word.encode(), np.uint8)
         parts = self.inner[raw]
         parts[-1] = self.last[raw[-1]]
         while len(parts) > 1:
@@ -109,47 +136,84 @@ class WordBpe:
             at = at[(np.arange(len(at)) - np.searchsorted(run, run)) % 2 == 0]
             parts[at] = self.joined[least]
             parts = np.delete(parts, at + 1)
-        return parts.astype("<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        equal = defaultdict(list)
-        for word in words:
-            raw = word.encode()
-            if len(raw) > LONG_WORD:
-                self.cache[word] = self._encode_long(word)
+        return parts
+
+    def _learn(self, words: pa.Array) -> Ragged:
+        """Encode distinct words."""
+        data, offsets = text_buffer(words)
+        widths = np.diff(offsets)
+        found, rows, sizes = [], [], np.zeros(len(words), np.int64)
+        for width in np.unique(widths).tolist():
+            own = np.flatnonzero(widths == width)
+            if width > LONG_WORD:
+                for i in own.tolist():
+                    found.append(self._encode_long(data[offsets[i]:offsets[i + 1]]).astype(np.uint32))
+                    rows.append(np.full(len(found[-1]), i))
+                    sizes[i] = len(found[-1])
             else:
-                equal[len(raw)].append((word, raw))
-        for width, found in equal.items():
-            raw = np.frombuffer(b"".join(r for _, r in found), np.uint8).reshape(-1, width)
-            self._encode_equal([w for w, _ in found], raw)
-
-    def _read(self, chunks: set[str]) -> None:
-        """Encode runs of text between spaces, which no word crosses."""
-        plain = {c: c if c.isascii() else unicodedata.normalize("NFC", c).replace("Σ", "σ") for c in chunks}
-        found = {c: self.pattern.findall(p.lower()) for c, p in plain.items()}
-        self._learn({w for words in found.values() for w in words} - self.cache.keys())
-        word = self.cache.__getitem__
-        self.chunks |= {c: b"".join(map(word, words)) for c, words in found.items()}
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+                ids, sizes[own] = self._encode_equal(data[offsets[own][:, None] + np.arange(width)])
+                found.append(ids[np.arange(width) < sizes[own][:, None]])
+                rows.append(np.repeat(own, sizes[own]))
+        if not found:
+            return Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))
+        order = np.argsort(np.concatenate(rows), kind="stable")
+        return Ragged(np.concatenate(found)[order], np.r_[0, np.cumsum(sizes)])
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Encode distinct words; those of earlier texts are remembered."""
+        at = pc.index_in(words, self.words)
+        new = words.filter(at.is_null())
+        if len(self.words) + len(new) > REMEMBERED_WORDS:
+            self.words, self.ids = words, self._learn(words)
+            return self.ids
+        first = len(self.words)
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = self.ids.extended(self._learn(new))
+        places = pc.fill_null(at, -1).to_numpy().astype(np.int64)
+        places[places < 0] = np.arange(first, len(self.words))
+        return self.ids.taken(places)
+
+    def _encode_runs(self, runs: pa.Array) -> Ragged:
+        """Encode distinct runs of text between spaces, which no word crosses."""
+        special = np.flatnonzero(pc.is_in(runs, self.marks).to_numpy(zero_copy_only=False))
+        for mark in MARKS:  # split all at once, with a sign after each run that stands as a word of its own
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(runs)], runs), f" {mark} ")[0].as_py()
+            if joined.count(mark) == len(runs) - 1:
+                words = pa.array(self._split(f"{joined} {mark}"), pa.string())
+                ends = np.flatnonzero(pc.equal(words, mark).to_numpy(zero_copy_only=False))
+                counts = np.diff(ends, prepend=-1) - 1
+                words = words.filter(pc.not_equal(words, mark))
+                break
+        else:
+            found = list(map(self._split, runs.to_pylist()))
+            counts = np.array([len(f) for f in found], np.int64)
+            words = pa.array([w for f in found for w in f], pa.string())
+        words = words.dictionary_encode()
+        ids = self._encode_words(words.dictionary).taken(words.indices.to_numpy().astype(np.int64))
+        ids = Ragged(ids.values, ids.offsets[np.r_[0, np.cumsum(counts)]])
+        if len(special):
+            own = [self.special[runs[i].as_py()] for i in special.tolist()]
+            ids = ids.extended(Ragged(np.array(own, np.uint32), np.arange(len(own) + 1)))
+            places = np.arange(len(runs))
+            places[special] = len(runs) + np.arange(len(own))
+            ids = ids.taken(places)
+        return ids
+
+    def _split(self, text: str) -> list[str]:
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        return self.pattern.findall(text.lower())
+
+    def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; null counts as empty."""
-        if len(self.chunks) > CACHED_CHUNKS:
-            self.chunks, self.cache = {}, {}
-        pieces = []  # of each text: special parts, and others as runs between spaces
-        for text in texts:
-            marked = self.marks.split(text) if text and "<|" in text else [text or ""]
-            pieces.append([p if p in self.special else p.replace("\n", " ").split(" ") for p in marked])
-        held = [[list(map(self.chunks.get, p)) if isinstance(p, list) else [np.uint32(self.special[p]).tobytes()]
-                 for p in found] for found in pieces]
-        new = {c for found, ids in zip(pieces, held) for p, got in zip(found, ids) if None in got
-               for c, g in zip(p, got) if g is None}
-        self._read(new)
-        out = []
-        for found, ids in zip(pieces, held):
-            whole = [b"".join([self.chunks[c] if g is None else g for c, g in zip(p, got)] if None in got else got)
-                     for p, got in zip(found, ids)]
-            out.append(np.frombuffer(b"".join(whole), "<u4"))
-        return out
+        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        for name in self.special:
+            texts = pc.replace_substring(texts, name, f" {name} ")
+        split = pc.split_pattern(texts, " ")
+        runs = split.flatten().dictionary_encode()
+        ids = self._encode_runs(runs.dictionary).taken(runs.indices.to_numpy().astype(np.int64))
+        begin = split.offsets.to_numpy()
+        return Ragged(ids.values, ids.offsets[begin - begin[0]])
 
     def decode(self, ids: np.ndarray) -> str:
         """The parts as the vocabulary writes them, joined by spaces."""
@@ -177,10 +241,14 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def small_batches(batches, rows: int = 512):
+def small_batches(batches, size: int = PART_BYTES):
+    """Slices whose column ``text`` holds about ``size`` bytes."""
     for batch in batches:
-        for lo in range(0, batch.num_rows, rows):
-            yield batch.slice(lo, rows)
+        offsets, lo = text_buffer(batch["text"])[1], 0
+        while lo < batch.num_rows:
+            hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1)
+            yield batch.slice(lo, hi - lo)
+            lo = hi
 
 
 def encode_texts(texts: DataFrame, path: str) -> DataFrame:
@@ -190,9 +258,9 @@ def encode_texts(texts: DataFrame, path: str) -> DataFrame:
 
     def run(batches):
         for part in small_batches(batches):
-            ids = shared.get().encode(part["text"].to_pylist())
-            yield pa.record_batch({"id": part["id"], "text": part["text"],
-                                   "ids": pa.array(ids, pa.list_(pa.int32()))})
+            ids = shared.get().encode(part["text"])
+            yield pa.record_batch({"id": part["id"], "text": part["text"], "ids": pa.ListArray.from_arrays(
+                pa.array(ids.offsets, pa.int32()), pa.array(ids.values.view(np.int32)))})
     texts = texts.select("id", "text")
     return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, text string, ids array<int>")
 
@@ -204,10 +272,10 @@ def document_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     def run(batches):
         for part in small_batches(batches):
             bpe = shared.get()
-            ids = bpe.encode(part["text"].to_pylist())
+            ids = bpe.encode(part["text"]).rows()
             yield pa.record_batch({
                 "doc_id": part["doc_id"], "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
-                "ids_sha256": pa.array([sha256(" ".join(map(str, x.tolist())).encode()).hexdigest() for x in ids]),
+                "ids_sha256": pa.array([sha256(" ".join(map(bpe.decimals.__getitem__, x.tolist())).encode()).hexdigest() for x in ids]),
                 "decoded_sha256": pa.array([sha256(bpe.decode(x).encode()).hexdigest() for x in ids])})
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return docs.select("doc_id", "text").mapInArrow(

@@ -150,7 +150,7 @@ def pack_texts(texts: DataFrame, path: str, capacity: int = CAPACITY) -> DataFra
         def documents():
             for part in small_batches(batches):
                 names.extend(part["id"].to_pylist())
-                for ids in shared.get().encode(part["text"].to_pylist()):
+                for ids in shared.get().encode(part["text"]).rows():
                     yield np.concatenate([ids, end])
 
         first, rows = TaskContext.get().partitionId() << 32, []
