@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.corpora import LOWER, odd_texts, words
+from tests.llm.corpora import LOWER, odd_texts, prose, words
 from worksite.llm.exact_copies import drop_copies
 from worksite.llm.near_duplicates import near_duplicates
 from worksite.llm.near_vectors import near_vectors
@@ -87,3 +87,20 @@ def test_empty_tables(spark):
     assert near_duplicates(none).count() == 0
     assert without_repeats(none.withColumnRenamed("id", "rank")).count() == 0
     assert near_vectors(spark.createDataFrame([], "id long, vector array<float>")).count() == 0
+
+
+def test_crowded_bands(spark):
+    """Hundreds of texts that share most words, in groups that only chains of links connect."""
+    base, draw = prose(40, 90).split(), np.random.default_rng(8)
+    rows = []
+    for i in range(500):  # one to nine words changed in texts of 90
+        text = list(base)
+        for at in draw.choice(90, draw.integers(1, 10), replace=False):
+            text[at] = f"new{draw.integers(0, 40)}"
+        rows.append((i, " ".join(text)))
+    sets = {i: {tuple(w[k:k + 3]) for k in range(len(w) - 2)} for i, w in ((i, t.split()) for i, t in rows)}
+    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    want = groups(sets, links)
+    assert 100 < len(set(want.values())) < 480
+    found = near_duplicates(spark.createDataFrame(rows, "id long, text string").repartition(3), 3, 85).collect()
+    assert {r.id: r.group for r in found} == want

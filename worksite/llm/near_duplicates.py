@@ -7,10 +7,11 @@ registers are the keys under which similar texts meet.  Registers that saw
 nothing borrow from others for this, so that short texts meet as reliably as
 long ones.
 
-Texts that meet are compared with a few hubs of their band first.  What the
+Texts that meet are compared with one hub of their band first.  What the
 links found so far connect is never compared again, so a group of thousands of
-near copies costs a few comparisons for each.  Where a band still holds texts
-of different groups, more hubs follow, until all its texts have been one.  A
+near copies costs a few comparisons for each.  Texts of bands that still hold
+different groups meet again under their rarest shingles, of which two similar
+texts must share one, until each has been compared with all others there.  A
 comparison first estimates the similarity from the registers, corrected for
 chance agreement, and then confirms it on the full sets.
 """
@@ -23,7 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worksite.llm.words import BASE, mix, owners, read_words, rolling, whole_windows
@@ -149,6 +150,24 @@ def _may_be_similar(similarity: float):
     return judge
 
 
+def _rarest_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """Keys under which all linked texts of ``texts(id, n, shingles)`` meet.
+
+    Each text lists its shingles from the rarest to the most common.  Texts that
+    share ``percent`` of their shingles share one of the first n - percent of n,
+    plus one, so only those are keys: ``(band, id, n, before, size)``, with
+    ``before`` the shingles that stand before it and ``size`` its texts.
+    Passages that many texts hold thus bring no texts together.
+    """
+    each = texts.select("id", "n", F.explode("shingles").alias("band"))
+    held = each.join(each.groupBy("band").agg(F.count(F.lit(1)).alias("held")).filter("held > 1"), "band")
+    text = Window.partitionBy("id")
+    # shingles that no other text holds come first and are not listed
+    before = F.col("n") - F.count(F.lit(1)).over(text) + F.row_number().over(text.orderBy("held", "band")) - 1
+    keys = held.withColumn("before", before).filter(100 * F.col("before") <= (100 - percent) * F.col("n")).drop("held")
+    return keys.join(keys.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"), "band")
+
+
 def near_duplicates(texts: DataFrame, size: int = 5, percent: int = 80,
                     scratch: Scratch | None = None) -> DataFrame:
     """Groups of ``texts(id long, text)`` that near equality connects.
@@ -203,26 +222,35 @@ def near_duplicates(texts: DataFrame, size: int = 5, percent: int = 80,
     links = confirmed(members.filter(F.col("id") != F.col("hub")).join(first_hubs, "band").select(
         F.col("hub").alias("a"), F.col("id").alias("b"), "n_a", F.col("n").alias("n_b")))
     groups = scratch.keep(smallest_reachable(links, scratch))
-    place = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
-    done, hubs = 0, HUBS
-    while True:
-        # bands that still hold several groups, and members not yet compared with all others
+
+    def undecided(members: DataFrame) -> DataFrame:
+        """``members`` with their group so far, of keys that hold several."""
         grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
             "component", F.coalesce("component", "id"))
         mixed = (grouped.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                  .filter("x != y").select("band"))
-        grouped = scratch.keep(grouped.join(mixed, "band", "left_semi").filter(F.col("size") > done))
-        if grouped.isEmpty():
-            break
-        members = grouped.drop("component")
-        turn = grouped.withColumn("share", place * F.col("size"))
+        return scratch.keep(grouped.join(mixed, "band", "left_semi"))
+
+    crowded = undecided(members)
+    if not crowded.isEmpty():
+        members = scratch.keep(_rarest_shingles(crowded.select("id", "n").distinct().join(sets, "id"), percent))
+    share = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53)) * F.col("size")
+    # how many shingles two texts can share whose first common one stands there
+    left = F.least(F.col("n_a") - F.col("before_a"), F.col("n") - F.col("before"))
+    can_match = 100 * left >= percent * (F.col("n_a") + F.col("n") - left)
+    done, hubs = 0, HUBS
+    while not crowded.isEmpty():
+        # of keys that still hold several groups, members not yet compared with all others
+        crowded = undecided(members.filter(F.col("size") > done))
+        members = crowded.drop("component")
+        turn = crowded.withColumn("share", share)
         new = turn.filter((F.col("share") >= done) & (F.col("share") < hubs)).select(
-            "band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"),
-            F.col("share").alias("share_a"))
-        pairs = (turn.join(new, "band").filter((F.col("component") != F.col("c_a")) & (F.col("share_a") < F.col("share")))
-                 .select("a", F.col("id").alias("b"), "n_a", F.col("n").alias("n_b")))
-        links = confirmed(pairs).unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        groups = scratch.keep(smallest_reachable(links, scratch))
+            "band", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "before", "component", "share")])
+        pairs = turn.join(new, "band").filter((F.col("component") != F.col("component_a"))
+                                              & (F.col("share_a") < F.col("share")) & can_match)
+        links = confirmed(pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b"), "n_a", F.col("n").alias("n_b")))
+        groups = scratch.keep(smallest_reachable(links.unionByName(
+            groups.select(F.col("node").alias("a"), F.col("component").alias("b"))), scratch))
         done, hubs = hubs, hubs * HUBS
 
     groups = groups.select(F.col("node").alias("first"), "component")
