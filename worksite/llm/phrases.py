@@ -28,7 +28,7 @@ LEAST_COUNT = 30
 #: A phrase goes when a longer one around it has so many percent of its count.
 INSIDE_PERCENT = 80
 BEST = 2000
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: Pairs that one task merges at a time.
 ROUTE_PAIRS = 1 << 21
 FILTERS = "route int, chunk long, filter binary"
@@ -87,7 +87,7 @@ def _numbered(chunk: pa.Table, numbers: pa.Table) -> pa.Table:
     if not chunk.num_rows:
         return pa.table({"chunk": pa.array([], pa.int64()), "sequence": pa.array([], pa.binary())})
     sequence = np.frombuffer(chunk["sequence"][0].as_buffer(), np.uint32)
-    number = np.zeros(int(sequence.max()) + 1, np.int64)
+    number = np.zeros(int(sequence.max()) + 1, np.uint32)
     number[numbers["place"].to_numpy() + 1] = numbers["number"].to_numpy()
     sequence = number[sequence]
     sequence = sequence[(sequence > 0) | np.r_[True, sequence[:-1] > 0]]  # one 0 is enough
@@ -104,13 +104,13 @@ def _filter_rows(chunk: int, counted: QuotientFilter, bits: int, parts: int) ->
 def _pair_keys(sequence: np.ndarray, word_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """(where pairs of frequent words stand, their keys)"""
     at = np.flatnonzero((sequence[:-1] > 0) & (sequence[1:] > 0))
-    return at, (sequence[at] << word_bits | sequence[at + 1]).astype(np.uint64)
+    return at, sequence[at].astype(np.uint64) << np.uint64(word_bits) | sequence[at + 1]
 
 
 def _count_pairs(batches, word_bits: int, parts: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk, sequence in zip(batch["chunk"].to_pylist(), batch["sequence"]):
-            _, keys = _pair_keys(np.frombuffer(sequence.as_buffer(), np.int64), word_bits)
+            _, keys = _pair_keys(np.frombuffer(sequence.as_buffer(), np.uint32), word_bits)
             yield _filter_rows(chunk, QuotientFilter.of(keys, 2 * word_bits), 2 * word_bits, parts)
 
 
@@ -138,7 +138,7 @@ def _count_longer(chunk: pa.Table, told: pa.Table, word_bits: int, parts: int, r
     if not chunk.num_rows or not told.num_rows:
         return pa.table({"route": pa.array([], pa.int32()), "chunk": pa.array([], pa.int64()),
                          "filter": pa.array([], pa.binary())})
-    sequence = np.frombuffer(chunk["sequence"][0].as_buffer(), np.int64)
+    sequence = np.frombuffer(chunk["sequence"][0].as_buffer(), np.uint32)
     known, numbers = [], []
     for route, data in sorted(zip(told["route"].to_pylist(), told["filter"].to_pylist())):
         part = QuotientFilter.load(data, 2 * word_bits - parts)
@@ -211,15 +211,15 @@ def frequent_phrases(texts: DataFrame, least: int, scratch: Scratch) -> tuple[Da
     rank_bits = max(1, int(top["rank"] or 0).bit_length())
     second_bits = max(word_bits, parts + rank_bits) + 1
     bits = parts + rank_bits + second_bits
-    if bits > 64:
-        raise ValueError(f"phrases need {bits} bits, more than 64; raise the least count")
+    if max(word_bits, bits // 2) > 32:
+        raise ValueError("more frequent words or pairs than 32 bits can number; raise the least count")
     longer_parts = _parts_for(2 * (top["seen"] or 0), bits)
     asked = (sequences.groupBy("chunk").cogroup(told.filter(F.col("chunk") != ALL_CHUNKS).groupBy("chunk"))
              .applyInArrow(lambda s, t: _count_longer(s, t, word_bits, parts, rank_bits, second_bits, bits, longer_parts),
                            FILTERS))
     longer = scratch.keep(asked.groupBy("route").applyInArrow(
-        lambda key, g: _merge(key[0].as_py(), g, bits - longer_parts, least, False), FILTERS).mapInArrow(
-        lambda b: _listed(b, bits, longer_parts, 0, second_bits), LISTED))
+        lambda key, g: _merge(key[0].as_py(), g, bits - longer_parts, least, False), FILTERS))
+    longer = scratch.keep(longer.mapInArrow(lambda b: _listed(b, bits, longer_parts, 0, second_bits), LISTED))
 
     route = F.shiftright("number", 32)
     pairs = listed.select(F.shiftleft(route, rank_bits).bitwiseOR(F.col("number").bitwiseAND(0xFFFFFFFF)).alias("pair"),
