@@ -13,6 +13,7 @@ round to round).
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,59 +109,6 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
         F.min("other").alias("cycle_group"), F.count(F.lit(1)).alias("group_size"))
 
 
-def downstream_of(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``nodes`` plus everything that waits on them, directly or through
-    chains (breadth-first over prerequisite -> dependant)."""
-    e = _cut(edges.select(F.col("prerequisite_id").alias("node"),
-                          F.col("dependant_id").alias("next")).distinct())
-    known = _cut(nodes.select(F.col("subproject_id").alias("node")).distinct())
-    frontier = known
-    while True:
-        step = frontier.join(e, "node").select(F.col("next").alias("node")).distinct()
-        new = _cut(step.join(known, "node", "left_anti"))
-        if new.isEmpty():
-            break
-        known = _cut(known.unionByName(new))
-        frontier = new
-    return known.withColumnRenamed("node", "subproject_id")
-
-
-def forward_schedule(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Earliest dates with every dependant starting no earlier than its
-    prerequisites end; nothing moves earlier, durations are kept.
-
-    nodes: subproject_id, start, end (valid dates); edges between them, acyclic.
-    Semi-naive relaxation: only subprojects whose end moved in the last
-    round push to their dependants, and starts only ever grow.
-    """
-    e = _cut(edges.select(F.col("prerequisite_id").alias("subproject_id"),
-                          "dependant_id").distinct())
-    state = _cut(nodes.select("subproject_id", F.col("start").alias("old_start"),
-                              F.col("end").alias("old_end"),
-                              F.col("start").alias("new_start"))
-                 .withColumn("dur", F.datediff("old_end", "old_start"))
-                 .withColumn("new_end", F.date_add("new_start", F.col("dur"))))
-    changed = state.select("subproject_id", "new_end")
-    while True:
-        push = (changed.join(e, "subproject_id")
-                .groupBy("dependant_id").agg(F.max("new_end").alias("push"))
-                .withColumnRenamed("dependant_id", "subproject_id"))
-        moved = (state.join(push, "subproject_id")
-                 .filter(F.col("push") > F.col("new_start"))
-                 .select("subproject_id", F.col("push").alias("moved_start")))
-        moved = _cut(moved)
-        if moved.isEmpty():
-            break
-        state = _cut(state.join(moved, "subproject_id", "left")
-                     .withColumn("new_start", F.coalesce("moved_start", "new_start"))
-                     .withColumn("new_end", F.date_add("new_start", F.col("dur")))
-                     .drop("moved_start"))
-        changed = state.join(moved.select("subproject_id"), "subproject_id").select(
-            "subproject_id", "new_end")
-    return state.select("subproject_id", "new_start", "new_end",
-                        F.datediff("new_start", "old_start").cast("bigint").alias("shift_days"))
-
-
 def smallest_reachable(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """(node, component) for every node of ``edges(a, b)``, where component is
     the smallest node that edges lead to in either direction.
@@ -209,52 +157,64 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return found.select(F.col("node").alias("subproject_id"), F.col("component").alias("component_id"))
 
 
-def peel_schedule(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Forward schedule by topological peeling (Kahn's algorithm).
+def latest_after(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The smallest ``value`` of each node that is at least its own ``least``
+    and at least value + length of every node before it.
 
-    nodes: subproject_id, start, end; edges: prerequisite_id, dependant_id
-    between nodes, no self entries.  A subproject is settled once all its
-    prerequisites are: its new start is the later of its old start and their
-    latest new end, and its duration is kept.  Each round settles one layer,
-    so rounds follow the longest chain.  Subprojects on a cycle, or waiting
-    on one, are never settled and get no row.
+    nodes: subproject_id, least, length (whole numbers); edges: distinct
+    (prerequisite_id, dependant_id) between nodes, no self entries.  A node is
+    settled once all nodes before it are, so rounds follow the longest chain,
+    and a round writes only the nodes it reaches.  Nodes on a cycle, or after
+    one, are never settled and get no row.
     """
-    e = _cut(edges.select("prerequisite_id", "dependant_id").distinct())
-    base = nodes.select("subproject_id", F.col("start").alias("old_start"),
-                        F.datediff("end", "start").alias("dur"))
-    indeg = e.groupBy(F.col("dependant_id").alias("subproject_id")).agg(
-        F.count(F.lit(1)).alias("remaining"))
-    state = base.join(indeg, "subproject_id", "left").withColumn(
-        "remaining", F.coalesce("remaining", F.lit(0))).withColumn(
-        "pmax", F.lit(None).cast("date"))
-    state = _cut(state)
-    frontier = _cut(state.filter(F.col("remaining") == 0).select(
-        "subproject_id", "old_start", "dur", F.col("old_start").alias("new_start")))
-    pending = _cut(state.filter(F.col("remaining") > 0))
-    settled = []
+    e = _cut(edges)
+    awaited = e.groupBy(F.col("dependant_id").alias("subproject_id")).agg(F.count(F.lit(1)).alias("awaited"))
+    state = _cut(nodes.select("subproject_id", F.col("least").cast("long"), F.col("length").cast("long"))
+                 .join(awaited, "subproject_id", "left"))
+    waiting = state.filter(F.col("awaited").isNotNull())
+    settled = state.filter(F.col("awaited").isNull()).select(
+        "subproject_id", "least", "length", F.col("least").alias("value"))
+    rounds, partly = [settled], None
+    while not settled.isEmpty():
+        reached = (settled.select(F.col("subproject_id").alias("prerequisite_id"), (F.col("value") + F.col("length")).alias("after"))
+                   .join(e, "prerequisite_id")
+                   .select(F.col("dependant_id").alias("subproject_id"), F.lit(1).cast("long").alias("done"), "after"))
+        if partly is not None:
+            reached = reached.unionByName(partly)
+        reached = _cut(reached.groupBy("subproject_id").agg(F.sum("done").alias("done"), F.max("after").alias("after"))
+                       .join(waiting, "subproject_id"))
+        partly = reached.filter("done < awaited").select("subproject_id", "done", "after")
+        settled = reached.filter("done = awaited").select(
+            "subproject_id", "least", "length", F.greatest("least", "after").alias("value"))
+        rounds.append(settled)
+    return reduce(DataFrame.unionByName, rounds)
+
+
+def peel_schedule(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Forward schedule of nodes (subproject_id, start, end): each starts at
+    its old start or when its last prerequisite ends, whichever is later, and
+    keeps its duration.  See :func:`latest_after` for edges and cycles."""
+    found = latest_after(nodes.select("subproject_id", F.unix_date("start").alias("least"),
+                                      F.datediff("end", "start").alias("length")), edges)
+    start = F.date_from_unix_date(F.col("value").cast("int"))
+    return found.select("subproject_id", start.alias("new_start"),
+                        F.date_add(start, F.col("length").cast("int")).alias("new_end"),
+                        (F.col("value") - F.col("least")).alias("shift_days"))
+
+
+def greatest_upstream(amounts: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each node after one of ``amounts(subproject_id, amount)``, the
+    greatest amount among all nodes that it waits for, directly or through
+    chains; its own counts where a cycle leads back to it.  Only nodes whose
+    amount grew pass it on, so pairs of nodes are never listed."""
+    e = _cut(edges.select(F.col("prerequisite_id").alias("subproject_id"), "dependant_id").distinct())
+    grown = amounts.select("subproject_id", "amount")
+    received = _cut(grown.limit(0))
     while True:
-        if frontier.isEmpty():
-            break
-        frontier = frontier.withColumn("new_end", F.date_add("new_start", F.col("dur")))
-        settled.append(frontier)
-        pushed = (frontier.select(F.col("subproject_id").alias("prerequisite_id"), "new_end")
-                  .join(e, "prerequisite_id")
-                  .groupBy(F.col("dependant_id").alias("subproject_id"))
-                  .agg(F.count(F.lit(1)).alias("done"), F.max("new_end").alias("latest")))
-        upd = (pending.join(pushed, "subproject_id", "left")
-               .withColumn("remaining", F.col("remaining") - F.coalesce("done", F.lit(0)))
-               .withColumn("pmax", F.greatest("pmax", "latest")).drop("done", "latest"))
-        upd = _cut(upd)
-        frontier = upd.filter(F.col("remaining") == 0).select(
-            "subproject_id", "old_start", "dur",
-            F.greatest("old_start", F.coalesce("pmax", "old_start")).alias("new_start"))
-        pending = upd.filter(F.col("remaining") > 0)
-    if not settled:
-        return nodes.select("subproject_id").limit(0).select(
-            "subproject_id", F.lit(None).cast("date").alias("new_start"),
-            F.lit(None).cast("date").alias("new_end"), F.lit(0).cast("bigint").alias("shift_days"))
-    out = settled[0]
-    for f in settled[1:]:
-        out = out.unionByName(f)
-    return out.select("subproject_id", "new_start", "new_end",
-                      F.datediff("new_start", "old_start").cast("bigint").alias("shift_days"))
+        passed = (grown.join(e, "subproject_id").groupBy(F.col("dependant_id").alias("subproject_id"))
+                  .agg(F.max("amount").alias("amount")))
+        known = received.withColumnRenamed("amount", "known")
+        grown = _cut(passed.join(known, "subproject_id", "left").filter("known is null or amount > known").drop("known"))
+        if grown.isEmpty():
+            return received
+        received = _cut(received.unionByName(grown).groupBy("subproject_id").agg(F.max("amount").alias("amount")))

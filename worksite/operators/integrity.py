@@ -72,13 +72,9 @@ def typed(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-NOT_NULL_CHECKED = [t for t in REQUIRED_COLUMNS if t not in ("professions", "machine_models")]
-
-
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     out = []
-    for name in NOT_NULL_CHECKED:
-        cols = REQUIRED_COLUMNS[name]
+    for name, cols in REQUIRED_COLUMNS.items():
         agg = tables[name].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         stack = ", ".join(f"'{c}', `{c}`" for c in cols)
         out.append(agg.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, violations)")

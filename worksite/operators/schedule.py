@@ -129,17 +129,61 @@ def extend_projects(projects: DataFrame, subprojects: DataFrame) -> DataFrame:
             .select("project_id", "old_end", "new_end"))
 
 
+def _edges_between(subprojects: DataFrame, ids: DataFrame) -> DataFrame:
+    """Dependencies between the subprojects of ``ids``, self entries dropped."""
+    e = dependency_edges(subprojects, keep_self=False)
+    for end in ("prerequisite_id", "dependant_id"):
+        e = e.join(ids.select(F.col("subproject_id").alias(end)), end, "left_semi")
+    return e
+
+
 def forward_schedule(subprojects: DataFrame) -> DataFrame:
     """Delay propagation over all chains, leaving out subprojects on a
     cycle or downstream of one (those are never settled by the peeling)."""
     dates = sub_dates(subprojects).filter(F.col("start").isNotNull() & F.col("end").isNotNull())
-    ids = dates.select("subproject_id")
-    e = (dependency_edges(subprojects, keep_self=False)
-         .join(ids.withColumnRenamed("subproject_id", "prerequisite_id"), "prerequisite_id",
-               "left_semi")
-         .join(ids.withColumnRenamed("subproject_id", "dependant_id"), "dependant_id",
-               "left_semi"))
-    return G.peel_schedule(dates, e)
+    return G.peel_schedule(dates, _edges_between(subprojects, dates))
+
+
+def subproject_slack(subprojects: DataFrame, schedule: DataFrame) -> DataFrame:
+    """How far the end of each subproject of ``schedule``, a result of
+    :func:`forward_schedule`, can slip before a project finishes later.
+
+    A project finishes with its last subproject.  Latest ends are found from
+    the finishes back through all dependencies: what waits must still fit in
+    before its own latest end.
+    """
+    planned = schedule.join(subprojects.select("subproject_id", "project_id"), "subproject_id")
+    finish = planned.groupBy("project_id").agg(F.max("new_end").alias("finish"))
+    planned = G._cut(planned.join(finish, "project_id"))
+    # latest ends counted backwards in time behave like starts in a forward schedule
+    nodes = planned.select("subproject_id", (-F.unix_date("finish")).alias("least"),
+                           F.datediff("new_end", "new_start").alias("length"))
+    back = _edges_between(subprojects, schedule).select(
+        F.col("dependant_id").alias("prerequisite_id"), F.col("prerequisite_id").alias("dependant_id"))
+    latest = G.latest_after(nodes, back).select(
+        "subproject_id", F.date_from_unix_date((-F.col("value")).cast("int")).alias("latest_end"))
+    return planned.join(latest, "subproject_id").select(
+        "subproject_id", "new_end", "latest_end", days_between("latest_end", "new_end").alias("slack_days"))
+
+
+def delayed_subprojects(subprojects: DataFrame, own_delays: DataFrame) -> DataFrame:
+    """Subprojects whose end moves when those of ``own_delays(subproject_id,
+    own_delay)`` take so many days longer.
+
+    All that waits for a delayed subproject starts later by the greatest delay
+    it waits for; delays don't add up, and slack doesn't absorb them.
+    Subprojects without valid dates pass delays on but get no row.
+    """
+    own = G._cut(own_delays.filter("own_delay > 0"))
+    passed = G.greatest_upstream(own.withColumnRenamed("own_delay", "amount"), dependency_edges(subprojects, keep_self=False))
+    moved = own.join(passed, "subproject_id", "full").select(
+        "subproject_id", F.coalesce("own_delay", F.lit(0)).cast("long").alias("own_delay"),
+        F.coalesce("amount", F.lit(0)).cast("int").alias("later"))
+    dates = sub_dates(subprojects).filter(F.col("start").isNotNull() & F.col("end").isNotNull())
+    return dates.join(moved, "subproject_id").select(
+        "subproject_id", "own_delay", F.col("start").alias("old_start"), F.col("end").alias("old_end"),
+        F.date_add("start", F.col("later")).alias("new_start"),
+        F.date_add("end", F.greatest("later", F.col("own_delay").cast("int"))).alias("new_end"))
 
 
 def project_finish_forecast(projects: DataFrame, subprojects: DataFrame,

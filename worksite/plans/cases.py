@@ -51,6 +51,51 @@ def outage_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.write_result(result)
 
 
+def outage_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay the subprojects whose machines are out of use, and all work that
+    waits for them, by the length of the outage, as if no machine were replaced.
+
+    Stores the new subprojects, projects and machine requirements, the
+    reservations whose item is taken on the added days, and the hits of ongoing
+    outages, whose length nobody knows yet.  Returns the delayed subprojects.
+    """
+    t = RawTables(spark, data_dir)
+    out = JobOutputs(spark, "outage_delays")
+    outages = spark.read.parquet(out.write("current_outages", current_outages(t.machine_outages)))
+    impact = spark.read.parquet(out.write("impacted_reservations", M.outage_impact(
+        outages, t.machine_reservations, t.machine_requirements)))
+    out.write("undecided", impact.filter(F.col("outage_end").isNull()))
+    own = (impact.withColumn("own_delay", F.datediff("outage_end", "outage_start")).filter("own_delay >= 1")
+           .groupBy("subproject_id").agg(F.max("own_delay").cast("long").alias("own_delay")))
+    result = out.write_result(SC.delayed_subprojects(t.subprojects, own), layout=["subproject_id"])
+
+    layout = ["project_id", "subproject_id"]
+    subprojects = spark.read.parquet(out.write("subprojects", SC.apply_subproject_dates(t.subprojects, result), layout))
+    ends = SC.extend_projects(t.projects, subprojects).select("project_id", F.date_format("new_end", "yyyy-MM-dd").alias("_end"))
+    out.write("projects", t.projects.join(ends, "project_id", "left").withColumn(
+        "end_date", F.coalesce("_end", "end_date")).drop("_end"), ["project_id"])
+
+    longer = spark.read.parquet(out.write("extended_requirements", (
+        impact.select("requirement_id", "subproject_id", F.col("end").alias("old_end")).distinct()
+        .join(result.select("subproject_id", "new_end"), "subproject_id").filter("new_end > old_end"))))
+    ends = longer.select("requirement_id", F.date_format("new_end", "yyyy-MM-dd").alias("_end"))
+    requirements = t.machine_requirements.join(ends, "requirement_id", "left").withColumn(
+        "end_date", F.coalesce("_end", "end_date")).drop("_end").select(*t.machine_requirements.columns)
+    requirements = spark.read.parquet(out.write("machine_requirements", requirements, ["subproject_id"]))
+
+    # the days added to each reservation, against the other reservations as they stand now, and outages
+    asked = t.machine_reservations.distinct().join(longer, "requirement_id").select(
+        "item_id", "requirement_id", F.date_add("old_end", 1).alias("lo"), F.col("new_end").alias("hi"))
+    asked = spark.read.parquet(out.write("added_days", asked))
+    taken = M.machine_conflicts(asked, t.machine_reservations, requirements).select("item_id", "requirement_id")
+    days = asked.select("item_id", F.col("requirement_id").alias("asking"), "lo", "hi")
+    broken = M.overlapping_pairs(outages.select("item_id", "start_date", "end_date"), days, ["item_id"], "start_date",
+                                 "end_date", "lo", "hi", M.horizon_of((outages, "start_date"), (days, "lo")))
+    out.write("items_not_free", taken.unionByName(
+        broken.select("item_id", F.col("asking").alias("requirement_id"))).distinct())
+    return result
+
+
 def absence_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record absences, find the roles each leaves empty, look for
     substitutes and store the chosen one."""

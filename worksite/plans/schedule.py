@@ -114,3 +114,9 @@ def critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     sched = G._cut(S.forward_schedule(t.subprojects))
     return S.critical_path(t.projects, t.subprojects, sched)
+
+
+def subproject_slack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days by which each subproject's end can slip without moving a project's finish."""
+    sub = RawTables(spark, data_dir).subprojects
+    return S.subproject_slack(sub, G._cut(S.forward_schedule(sub)))

@@ -62,3 +62,7 @@ UNION ALL
 SELECT 'machine_outages' AS table_name, 'item_id' AS column_name, count(*) FILTER (WHERE item_id IS NULL)::BIGINT AS violations FROM machine_outages
 UNION ALL
 SELECT 'machine_outages' AS table_name, 'start_date' AS column_name, count(*) FILTER (WHERE start_date IS NULL)::BIGINT AS violations FROM machine_outages
+UNION ALL
+SELECT 'professions' AS table_name, 'profession' AS column_name, count(*) FILTER (WHERE profession IS NULL)::BIGINT AS violations FROM professions
+UNION ALL
+SELECT 'machine_models' AS table_name, 'model' AS column_name, count(*) FILTER (WHERE model IS NULL)::BIGINT AS violations FROM machine_models
