@@ -81,3 +81,13 @@ def test_compacted_log_reads_the_same(spark, small_dir):
     want = current_outages(read_table(spark, small_dir, "machine_outages"), with_report_count=True)
     cols = ["item_id", "start_date", "end_date", "recorded_at", "report_count"]
     assert normalized(got.select(cols).collect()) == normalized(want.select(cols).collect())
+
+
+def test_feeds_stored_as_folders_and_without_rows(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="worksite-feed-")
+    read_table(spark, small_dir, "machine_outages").repartition(3).write.parquet(f"{folder}/machine_outages.parquet")
+    read_table(spark, small_dir, "absences").limit(0).write.parquet(f"{folder}/absences.parquet")
+    assert feeds.outage_feed_upsert(spark, folder).count() == current_outages(
+        read_table(spark, small_dir, "machine_outages")).count()
+    assert feeds.absence_feed_upsert(spark, folder, compact=True).count() == 0
+    assert feeds.absence_report_lag(spark, folder).columns == ["month", "n_reports", "n_backdated", "max_lag_days"]

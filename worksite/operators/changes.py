@@ -263,6 +263,35 @@ def record_absences(absences: DataFrame, employees: DataFrame) -> DataFrame:
         "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
 
 
+def absence_rule(employees: DataFrame, absences: DataFrame) -> DataFrame:
+    """``absences`` (dates parsed) with ``reason``: the first rule they break."""
+    d = flag_missing(absences, ["employee_id"], employees, ["employee_id"], "_no_emp")
+    d = flag_missing(d, ["substitute_id"], employees, ["employee_id"], "_no_sub")
+    return d.withColumn("reason", first_reason(
+        ("rule", F.col("end_date") < F.col("start_date")),
+        ("parent", F.col("_no_emp") | F.col("_no_sub")))).drop("_no_emp", "_no_sub")
+
+
+def merge_absences(stored: DataFrame, batch: DataFrame, employees: DataFrame) -> DataFrame:
+    """What each absence of ``batch`` does to the ``stored`` ones; both have
+    one row per employee and start date, with dates parsed.  Returns the batch
+    with ``status``, ``reason`` and the values stored before and afterwards."""
+    key = ["employee_id", "start_date"]
+    old = stored.select(*key, F.col("substitute_id").alias("old_substitute_id"), F.col("end_date").alias("old_end_date"),
+                        F.lit(True).alias("_held"))
+    d = absence_rule(employees, batch).join(old, key, "left")
+    same = (F.col("substitute_id").eqNullSafe(F.col("old_substitute_id"))
+            & F.col("end_date").eqNullSafe(F.col("old_end_date")))
+    status = (F.when(F.col("reason").isNotNull(), "rejected").when(F.col("_held").isNull(), "inserted")
+              .when(same, "unchanged").otherwise("updated"))
+    rejected = F.col("reason").isNotNull()
+    return d.select(
+        *key, status.alias("status"), "reason", "old_substitute_id",
+        F.when(rejected, F.col("old_substitute_id")).otherwise(F.col("substitute_id")).alias("new_substitute_id"),
+        "old_end_date", F.when(rejected, F.col("old_end_date")).otherwise(F.col("end_date")).alias("new_end_date"),
+        "recorded_at")
+
+
 def choose_substitutes(absences: DataFrame, candidates: DataFrame) -> DataFrame:
     """For current absences without a substitute: the smallest first
     candidate over the roles they leave empty."""

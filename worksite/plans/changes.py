@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from worksite.functions.dates import parse_date
 from worksite.operators import changes as C
 from worksite.operators import staff as S
-from worksite.operators.feeds import current_absences
+from worksite.operators.feeds import current_absences, parsed_absences
 from worksite.sources.store import JobOutputs
 from worksite.sources.tables import RawTables
 
@@ -207,6 +207,27 @@ def record_absences(spark: SparkSession, data_dir: str) -> DataFrame:
                                      *DECIDED))
 
 
+def absence_changes(spark: SparkSession, data_dir: str, since: str = "2024-01-01") -> DataFrame:
+    """Merge the leave reports recorded from ``since`` on (a day, UTC) into the
+    absences known before, and tell what each does: new leaves, substitutes
+    chosen, ends set or moved, and reports rejected by a rule."""
+    t = RawTables(spark, data_dir)
+    later = F.col("recorded_at") >= F.lit(f"{since} 00:00:00 UTC").cast("timestamp")
+    out = JobOutputs(spark, "absence_changes")
+    stored = C.absence_rule(t.employees, current_absences(t.absences.filter(~later)))
+    stored = spark.read.parquet(out.write("stored", stored.filter(F.col("reason").isNull()).drop("reason")))
+    decided = C.merge_absences(stored, current_absences(t.absences.filter(later)), t.employees)
+    decided = spark.read.parquet(out.write("decisions", decided, layout=["employee_id"]))
+    out.write("rejected", decided.filter(F.col("status") == "rejected"))
+    out.write("quarantine", parsed_absences(t.absences.filter(later)).filter("bad_dates").select(*t.absences.columns))
+    changed = decided.filter(F.col("status").isin("inserted", "updated")).select(
+        "employee_id", F.col("new_substitute_id").alias("substitute_id"), "start_date",
+        F.col("new_end_date").alias("end_date"), "recorded_at")
+    kept = stored.join(changed, ["employee_id", "start_date"], "left_anti").select(*changed.columns)
+    out.write("absences", kept.unionByName(changed), layout=["employee_id"])
+    return decided.drop("recorded_at")
+
+
 def substitute_choices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(current absences, chosen substitutes) with all choices seeing the
     old calendar."""

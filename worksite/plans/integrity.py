@@ -72,7 +72,7 @@ PARENTS = {
     "machine_outages": [("item_id", "machine_items", "item_id")],
 }
 LAYOUT = {
-    "projects": ["project_id"], "subprojects": ["project_id"],
+    "projects": ["project_id"], "subprojects": ["project_id", "subproject_id"],
     "profession_requirements": ["subproject_id"], "employee_reservations": ["subproject_id"],
     "machine_requirements": ["subproject_id"], "machine_reservations": ["requirement_id"],
     "machine_items": ["item_id"], "machine_outages": ["item_id"], "absences": ["employee_id"],
@@ -98,6 +98,32 @@ def _clean_list(df: DataFrame, id_col: str, list_col: str, allowed: DataFrame,
     return out.drop("_clean")
 
 
+def accept_table(out: JobOutputs, name: str, raw: DataFrame, accepted: dict[str, DataFrame]) -> DataFrame:
+    """Validate ``raw`` against its rules and its ``accepted`` parents, and add
+    its valid rows, typed, to ``accepted``.  Returns all distinct rows with the
+    ``reason`` of those rejected."""
+    v = I.validate_table(name, raw)
+    for col, parent, pcol in PARENTS.get(name, []):
+        ok = accepted[parent].select(F.col(pcol).alias(col)).distinct().withColumn("_ok", F.lit(True))
+        v = v.join(ok, col, "left").withColumn("reason", F.coalesce(
+            "reason", F.when(F.col(col).isNotNull() & F.col("_ok").isNull(), "parent"))).drop("_ok")
+    if name == "employee_reservations":
+        q = I.qualifications_of(accepted["employees"]).withColumn("_ok", F.lit(True))
+        v = v.join(q, ["employee_id", "profession"], "left").withColumn(
+            "reason", F.coalesce("reason", F.when(F.col("_ok").isNull(), "qualification"))).drop("_ok")
+    v = out.spark.read.parquet(out.write(f"decided/{name}", v))
+    good = v.filter(F.col("reason").isNull()).drop("reason")
+    if name == "subprojects":
+        good = _clean_list(good, "subproject_id", "prerequisite_ids",
+                           good.select(F.col("subproject_id").alias("entry")), True)
+    if name == "employees":
+        good = _clean_list(good, "employee_id", "professions",
+                           accepted["professions"].select(F.col("profession").alias("entry")), False)
+    accepted[name] = out.spark.read.parquet(out.write(
+        f"snapshot/{name}", I.typed(name, good).select(*raw.columns), layout=LAYOUT.get(name)))
+    return v
+
+
 def load_snapshot(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Validate all twelve raw tables into one typed snapshot.
 
@@ -113,30 +139,7 @@ def load_snapshot(spark: SparkSession, data_dir: str, as_of: str | None = None)
     accepted: dict[str, DataFrame] = {}
     counts = []
     for name in LOAD_ORDER:
-        v = I.validate_table(name, raw[name])
-        for col, parent, pcol in PARENTS.get(name, []):
-            ok = accepted[parent].select(F.col(pcol).alias(col)).distinct().withColumn(
-                "_ok", F.lit(True))
-            v = v.join(ok, col, "left").withColumn("reason", F.coalesce(
-                "reason", F.when(F.col(col).isNotNull() & F.col("_ok").isNull(), "parent"))
-            ).drop("_ok")
-        if name == "employee_reservations":
-            q = I.qualifications_of(accepted["employees"]).withColumn("_ok", F.lit(True))
-            v = v.join(q, ["employee_id", "profession"], "left").withColumn(
-                "reason", F.coalesce("reason", F.when(F.col("_ok").isNull(), "qualification"))
-            ).drop("_ok")
-        v = out.spark.read.parquet(out.write(f"decided/{name}", v))
-        good = v.filter(F.col("reason").isNull()).drop("reason")
-        if name == "subprojects":
-            good = _clean_list(good, "subproject_id", "prerequisite_ids",
-                               good.select(F.col("subproject_id").alias("entry")), True)
-        if name == "employees":
-            good = _clean_list(good, "employee_id", "professions",
-                               accepted["professions"].select(F.col("profession").alias("entry")),
-                               False)
-        typed = I.typed(name, good).select(*raw[name].columns)
-        accepted[name] = spark.read.parquet(out.write(f"snapshot/{name}", typed,
-                                                      layout=LAYOUT.get(name)))
+        v = accept_table(out, name, raw[name], accepted)
         out.write(f"quarantine/{name}", v.filter(F.col("reason").isNotNull()).select(
             F.lit(name).alias("table_name"), "reason",
             F.to_json(F.struct(*raw[name].columns)).alias("row")))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from worksite.functions.dates import is_invalid_date, open_end, parse_date, utc_date
 from worksite.session import new_run_dir
 from worksite.sources.schemas import RAW_SCHEMAS
+from worksite.sources.tables import table_path
 
 ABSENCE_COLS = ["employee_id", "substitute_id", "start_date", "end_date", "recorded_at"]
 OUTAGE_COLS = ["item_id", "start_date", "end_date", "recorded_at"]
@@ -30,13 +31,18 @@ OUTAGE_COLS = ["item_id", "start_date", "end_date", "recorded_at"]
 
 def feed_stream(spark: SparkSession, source_dir: str, table: str,
                 files_per_batch: int | None = None) -> DataFrame:
-    """The feed files named ``{table}.parquet`` or ``{table}*.parquet``
-    under ``source_dir``, read as a stream with the declared schema."""
-    reader = (spark.readStream.schema(RAW_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """The feed under ``source_dir``, read as a stream with the declared
+    schema: the files in the folder ``{table}.parquet`` if there is one, else
+    the files named ``{table}*.parquet``."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, table))
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(folder) and files.getFileStatus(folder).isDirectory():
+        return reader.parquet(table_path(source_dir, table))
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(source_dir)
 
 
 class UpdateLog:
@@ -68,12 +74,15 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def read_update_log(spark: SparkSession, path: str, key: list[str],
+def read_update_log(updates: DataFrame, path: str, key: list[str],
                     base_path: str | None = None) -> DataFrame:
     """Current rows of an update log: the latest compacted base (if any),
     then one attempt per later batch, then per key the row of the latest
-    batch."""
-    log = spark.read.parquet(path)
+    batch.  ``updates`` is the stream behind it, whose columns an empty log has."""
+    spark = updates.sparkSession
+    log = _read_or_none(spark, path)
+    if log is None:  # no report has arrived yet
+        return spark.createDataFrame([], updates.schema)
     attempts = (spark.read.parquet(complete_attempts(path)).groupBy("batch_id")
                 .agg(F.max("attempt").alias("attempt")))
     rows = log.join(attempts, ["batch_id", "attempt"]).drop("attempt")
@@ -87,11 +96,14 @@ def read_update_log(spark: SparkSession, path: str, key: list[str],
     return best.select(*key, *[F.col(f"r.{c}").alias(c) for c in payload])
 
 
-def compact_update_log(spark: SparkSession, path: str, key: list[str], base_path: str) -> int:
+def compact_update_log(updates: DataFrame, path: str, key: list[str], base_path: str) -> int | None:
     """Write the current rows as a new base (partition ``base_id`` = the
     latest batch folded in), so later reads skip every older batch folder.
-    Returns that batch id."""
-    current = read_update_log(spark, path, key, base_path)
+    Returns that batch id, or None when there is nothing to fold."""
+    spark = updates.sparkSession
+    if _read_or_none(spark, path) is None:
+        return None
+    current = read_update_log(updates, path, key, base_path)
     log = spark.read.parquet(complete_attempts(path))
     upto = log.agg(F.max("batch_id")).first()[0]
     # rows keep the batch they came from; the base stands for all batches <= upto
@@ -151,8 +163,8 @@ def absence_feed_upsert(spark: SparkSession, data_dir: str, state_dir: str | Non
     _run([quarantine, upsert])
     key = ["employee_id", "start_date"]
     if compact:
-        compact_update_log(spark, f"{root}/current_log", key, f"{root}/current_base")
-    return read_update_log(spark, f"{root}/current_log", key, f"{root}/current_base").select(
+        compact_update_log(current, f"{root}/current_log", key, f"{root}/current_base")
+    return read_update_log(current, f"{root}/current_log", key, f"{root}/current_base").select(
         "employee_id", "start_date", "end_date", "substitute_id", "recorded_at", "report_count")
 
 
@@ -183,8 +195,8 @@ def outage_feed_upsert(spark: SparkSession, data_dir: str, state_dir: str | None
     _run([quarantine, upsert])
     key = ["item_id", "start_date"]
     if compact:
-        compact_update_log(spark, f"{root}/current_log", key, f"{root}/current_base")
-    return read_update_log(spark, f"{root}/current_log", key, f"{root}/current_base").select(
+        compact_update_log(current, f"{root}/current_log", key, f"{root}/current_base")
+    return read_update_log(current, f"{root}/current_log", key, f"{root}/current_base").select(
         "item_id", "start_date", "end_date", "recorded_at", "report_count")
 
 
@@ -206,7 +218,7 @@ def absence_report_lag(spark: SparkSession, data_dir: str, state_dir: str | None
          .option("checkpointLocation", f"{root}/_checkpoints/lag")
          .trigger(availableNow=True).start())
     _run([q])
-    return read_update_log(spark, f"{root}/log", ["month"]).select(
+    return read_update_log(agg, f"{root}/log", ["month"]).select(
         "month", "n_reports", "n_backdated", "max_lag_days")
 
 
@@ -225,5 +237,5 @@ def outage_reports_daily(spark: SparkSession, data_dir: str, state_dir: str | No
          .option("checkpointLocation", f"{root}/_checkpoints/daily")
          .trigger(availableNow=True).start())
     _run([q])
-    return read_update_log(spark, f"{root}/log", ["day"]).select(
+    return read_update_log(agg, f"{root}/log", ["day"]).select(
         "day", "n_open", "n_closed", "n_items")
