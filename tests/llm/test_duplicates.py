@@ -42,6 +42,22 @@ def test_exact_copies_and_a_second_batch(spark, texts):
     assert {r.id: (r.keep_id, r.kept) for r in found} == {900: (4, False), 901: (902, False), 902: (902, True)}
 
 
+def test_digests_outlast_their_session(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    first = spark.createDataFrame([(1, "one"), (2, "two"), (3, None)], "id long, text string")
+    drop_copies(first, "lasting_digests", "first", path=f"{tmp_path}/index").collect()
+    spark.sql("DROP TABLE lasting_digests")  # a new session's catalogue doesn't know the table
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", 7)
+        for name in ("second", "second"):
+            later = spark.createDataFrame([(10, "ONE"), (11, "three"), (12, "")], "id long, text string")
+            found = drop_copies(later, "lasting_digests", name, path=f"{tmp_path}/index").collect()
+            assert {r.id: (r.keep_id, r.kept) for r in found} == {10: (1, False), 11: (11, True), 12: (3, False)}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert spark.table("lasting_digests").count() == 4
+
+
 @pytest.mark.parametrize("size, percent", [(3, 85), (5, 80)])
 def test_near_duplicates(texts, size, percent):
     sets = {i: {tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} if (w := words(t, True)) else set()

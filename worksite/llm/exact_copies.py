@@ -16,14 +16,30 @@ from pyspark.sql import functions as F
 from worksite.sources.store import Scratch
 
 
+#: The index lies in a folder named for its number of buckets.
+BUCKETS = "buckets-"
+
+
 def text_digest(text: Column) -> Column:
     """SHA-256 of a text with A-Z in lower case; null counts as empty."""
     return F.sha2(F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase), 256)
 
 
-def _append(entries: DataFrame, index: str, path: str | None, buckets: int) -> None:
-    writer = entries.write.format("parquet").mode("append").bucketBy(buckets, "digest").sortBy("digest")
-    (writer.option("path", path) if path else writer).saveAsTable(index)
+def _open_index(spark: SparkSession, index: str, path: str | None, buckets: int, id_type: str) -> None:
+    """Make the table ``index`` known to the session.  Digests that an earlier
+    session left at ``path`` are taken over, in the buckets that they have."""
+    if spark.catalog.tableExists(index):
+        return
+    where = ""
+    if path:
+        context = spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        buckets = next((int(n.removeprefix(BUCKETS)) for n in sorted(names) if n.startswith(BUCKETS)), buckets)
+        where = f"LOCATION '{path.rstrip('/')}/{BUCKETS}{buckets}'"
+    spark.sql(f"CREATE TABLE {index} (digest BINARY, keep_id {id_type}, batch STRING) USING parquet "
+              f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS {where}")
 
 
 def drop_copies(texts: DataFrame, index: str, batch: str, path: str | None = None,
@@ -31,7 +47,8 @@ def drop_copies(texts: DataFrame, index: str, batch: str, path: str | None = Non
     """Decide for each row of ``texts(id, text)`` whether it stays.
 
     ``index`` names the digest table; it is made at ``path`` (or in the
-    warehouse) when missing.  ``batch`` names this delivery: running the same
+    warehouse) when missing.  With a ``path``, later sessions find the digests
+    there, whatever their catalogue knows and their number of partitions is.  ``batch`` names this delivery: running the same
     one again gives the same answer, so a run that broke off can be repeated.
 
     Returns ``id``, ``digest``, ``group_size`` (rows of this batch with the
@@ -48,9 +65,8 @@ def drop_copies(texts: DataFrame, index: str, batch: str, path: str | None = Non
     groups = digests.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     groups = scratch.keep(groups)
     new = groups.select("digest", "keep_id", F.lit(batch).alias("batch"))
-    if not spark.catalog.tableExists(index):
-        _append(new.limit(0), index, path, buckets)
-    _append(new.join(spark.table(index).select("digest"), "digest", "left_anti"), index, path, buckets)
+    _open_index(spark, index, path, buckets, new.schema["keep_id"].dataType.simpleString())
+    new.join(spark.table(index).select("digest"), "digest", "left_anti").write.insertInto(index)
 
     # only texts with copies, here or in earlier batches, need an answer from the index
     known = spark.table(index).select("digest", F.col("keep_id").alias("first_id"), "batch")
