@@ -112,3 +112,18 @@ def test_quality_learns_from_the_end_of_long_texts():
     assert min(len(t) - len(ending(2 * i + y)) for i, (t, y) in enumerate(zip(texts, classes))) > 8192
     gained = CompressionClassifier(texts, classes).measures([ending(i) for i in range(1000, 1100)])[:, 0]
     assert gained[1::2].min() > gained[::2].max()
+
+
+def test_decoded_digests_equal_the_library(spark, tmp_path):
+    from hashlib import sha256
+    from worksite.llm.bpe import document_encodings
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    # made-up texts with strings of special tokens and signs that the encoder uses itself
+    rows = odd_texts() + [(900, "<|endoftext|>a<|startoftext|>"), (901, "\u0001 \u0002 x"), (902, "ΑΣ İ ﬁ e\u0301")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in document_encodings(spark, str(tmp_path)).collect()}
+    for i, text in rows:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert (found[i].n_tokens, found[i].ids_sha256, found[i].decoded_sha256) == (
+            len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+            sha256(tokenizer.decode(ids, skip_special_tokens=False).encode()).hexdigest())

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -27,7 +28,7 @@ LONG_WORD = 64
 #: Signs that can stand between runs of text, as long as no run holds them.
 MARKS = [chr(i) for i in (1, 2, 3, 4, 5, 6, 7, 8, 0xE000, 0xE001)]
 #: Texts are encoded side by side up to so many bytes.
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -221,20 +222,21 @@ class WordBpe:
 
 
 class SharedBpe:
-    """A vocabulary that the driver reads once and every worker builds once."""
-
-    _built: dict[int, WordBpe] = {}
+    """A vocabulary that the driver reads once and tasks build when they need
+    it.  It goes with its task, so that idle workers hold no memory."""
 
     def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="utf-8") as file:
             self.definition = spark.sparkContext.broadcast(file.read())
 
-    def get(self) -> WordBpe:
-        key = hash(self.definition.value)
-        if key not in self._built:
-            self._built.clear()
-            self._built[key] = WordBpe(self.definition.value)
-        return self._built[key]
+    def encoded(self, batches) -> Iterator[tuple[WordBpe, pa.RecordBatch, Ragged]]:
+        """(vocabulary, rows, ids of their ``text``) for a few rows at a time."""
+        bpe = None
+        for part in small_batches(batches):
+            bpe = bpe or WordBpe(self.definition.value)
+            yield bpe, part, bpe.encode(part["text"])
+        del bpe
+        pa.default_memory_pool().release_unused()
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -257,8 +259,7 @@ def encode_texts(texts: DataFrame, path: str) -> DataFrame:
     shared = SharedBpe(texts.sparkSession, path)
 
     def run(batches):
-        for part in small_batches(batches):
-            ids = shared.get().encode(part["text"])
+        for _, part, ids in shared.encoded(batches):
             yield pa.record_batch({"id": part["id"], "text": part["text"], "ids": pa.ListArray.from_arrays(
                 pa.array(ids.offsets, pa.int32()), pa.array(ids.values.view(np.int32)))})
     texts = texts.select("id", "text")
@@ -270,9 +271,8 @@ def document_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     shared = SharedBpe(spark, vocabulary_path(tokenizer_dir))
 
     def run(batches):
-        for part in small_batches(batches):
-            bpe = shared.get()
-            ids = bpe.encode(part["text"]).rows()
+        for bpe, part, found in shared.encoded(batches):
+            ids = found.rows()
             yield pa.record_batch({
                 "doc_id": part["doc_id"], "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
                 "ids_sha256": pa.array([sha256(" ".join(map(bpe.decimals.__getitem__, x.tolist())).encode()).hexdigest() for x in ids]),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from worksite.llm.bpe import SharedBpe, small_batches, vocabulary_path
+from worksite.llm.bpe import SharedBpe, vocabulary_path
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
@@ -148,9 +148,9 @@ def pack_texts(texts: DataFrame, path: str, capacity: int = CAPACITY) -> DataFra
         names, end = [], np.array([END_OF_DOCUMENT], "<u4")
 
         def documents():
-            for part in small_batches(batches):
+            for _, part, found in shared.encoded(batches):
                 names.extend(part["id"].to_pylist())
-                for ids in shared.get().encode(part["text"]).rows():
+                for ids in found.rows():
                     yield np.concatenate([ids, end])
 
         first, rows = TaskContext.get().partitionId() << 32, []
