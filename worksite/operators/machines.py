@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from worksite.functions.dates import days_between, parse_date
-from worksite.functions.intervals import merge_intervals, overlap_days
+from worksite.functions.intervals import explode_months, merge_intervals, overlap_days
 from worksite.operators.availability import (free_members, horizon_of,
                                              overlapping_pairs)
 
@@ -60,6 +60,34 @@ def free_machines(items: DataFrame, reservations: DataFrame, requirements: DataF
     return items.select("item_id", "model").join(blocked, "item_id", "left_anti")
 
 
+def free_machines_in_windows(requests: DataFrame, items: DataFrame, reservations: DataFrame,
+                             requirements: DataFrame, outages: DataFrame) -> DataFrame:
+    """(request_id, item_id, model) of all items free on every day of each of
+    ``requests(request_id, lo date, hi date)``; free is as in
+    :func:`free_machines`.  A request without dates, or with hi before lo,
+    gets no row.
+
+    An item is free when one of its idle stretches holds the window.  Windows
+    and stretches meet by the month of lo, so blocked items are never listed.
+    """
+    requests = requests.filter("lo <= hi").select("request_id", "lo", "hi")
+    span = requests.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    if span["lo"] is None:
+        return requests.join(items.select("item_id", "model"), F.lit(False)).select("request_id", "item_id", "model")
+    idle = machine_idle_windows(items.select("item_id").distinct(), reservations, requirements, outages,
+                                str(span["lo"]), str(span["hi"]), 1)
+    month = explode_months("gap_start", "gap_end").alias("month")
+    free = (requests.withColumn("month", F.trunc("lo", "month"))
+            .join(idle.select("item_id", "gap_start", "gap_end", month), "month")
+            .filter("gap_start <= lo and gap_end >= hi"))
+    # an interval written end before start is no busy stretch, but blocks windows that hold both its days
+    odd = machine_busy(reservations, requirements, outages).filter(F.col("end") < F.col("start")).select(
+        F.col("member").alias("odd_item"), "start", "end")
+    blocked = (F.col("item_id") == F.col("odd_item")) & (F.col("start") <= F.col("hi")) & (F.col("end") >= F.col("lo"))
+    return (free.join(odd, blocked, "left_anti").join(items.select("item_id", "model"), "item_id")
+            .select("request_id", "item_id", "model"))
+
+
 def outage_impact(outages: DataFrame, reservations: DataFrame,
                   requirements: DataFrame) -> DataFrame:
     """(item_id, outage_start, requirement_id, subproject_id) for every

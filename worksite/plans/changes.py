@@ -13,6 +13,9 @@ from worksite.functions.dates import parse_date
 from worksite.operators import changes as C
 from worksite.operators import staff as S
 from worksite.operators.feeds import current_absences, parsed_absences
+from worksite.operators.integrity import qualifications_of, row_reason
+from worksite.plans.integrity import PARENTS
+from worksite.sources.schemas import PRIMARY_KEYS
 from worksite.sources.store import JobOutputs
 from worksite.sources.tables import RawTables
 
@@ -24,32 +27,35 @@ def _with_stored(stored: DataFrame | None, accepted: DataFrame) -> DataFrame:
     return accepted if stored is None else stored.select(*accepted.columns).unionByName(accepted)
 
 
-def append_rows(spark: SparkSession, data_dir: str, batch: DataFrame,
-                stored: DataFrame | None = None) -> DataFrame:
-    """Insert profession requirement rows (with a unique ``seq``) into the
-    ``stored`` table (None: an empty one): null, rule, parent and key checks,
-    first that applies; a stored key wins, and among valid rows of one key the
-    lowest seq."""
+def append_rows(spark: SparkSession, data_dir: str, batch: DataFrame, stored: DataFrame | None = None,
+                name: str = "profession_requirements") -> DataFrame:
+    """Insert the rows of ``batch`` (with a unique ``seq``) into the ``stored``
+    table ``name`` (None: an empty one).  A row is rejected for the first that
+    applies: a required value is missing, a date is invalid, a value rule is
+    broken, the raw tables have no parent for a reference, or its key is taken.
+    A stored key wins, and among valid rows of one key the lowest seq."""
     t = RawTables(spark, data_dir)
-    subs = t.subprojects.select("subproject_id").distinct()
-    profs = t.professions.select("profession").distinct()
-    b = C.flag_missing(batch, ["subproject_id"], subs, ["subproject_id"], "_no_sub")
-    b = C.flag_missing(b, ["profession"], profs, ["profession"], "_no_prof")
-    checks = [
-        ("null", F.col("subproject_id").isNull() | F.col("profession").isNull()
-         | F.col("required_amount").isNull()),
-        ("rule", F.col("required_amount") <= 0),
-        ("parent", F.col("_no_sub") | F.col("_no_prof")),
-    ]
-    decided = C.append(stored, b, ["subproject_id", "profession"], checks).drop(
-        "_no_sub", "_no_prof")
+    columns = [c for c in batch.columns if c != "seq"]
+    missing = F.lit(False)
+    for column, parent, key in PARENTS.get(name, []):
+        batch = C.flag_missing(batch, [column], t.get(parent), [key], f"_no_{column}")
+        missing = missing | F.col(f"_no_{column}")
+    if name == "employee_reservations":
+        batch = C.flag_missing(batch, ["employee_id", "profession"], qualifications_of(t.employees),
+                               ["employee_id", "profession"], "_no_qualification")
+        missing = missing | F.col("_no_qualification")
+    reason = row_reason(name)
+    checks = [(r, reason == r) for r in ("null", "date", "rule")] + [("parent", missing)]
+    # keys with a date compare as dates, however they are written
+    dated = "start_date" in PRIMARY_KEYS[name]
+    key = [c if c != "start_date" else "_start" for c in PRIMARY_KEYS[name]]
+    if dated:
+        batch = batch.withColumn("_start", parse_date("start_date"))
+    held = stored.withColumn("_start", parse_date("start_date")) if dated and stored is not None else stored
     out = JobOutputs(spark, "append_rows")
-    result = out.write_result(decided.select("seq", "subproject_id", "profession",
-                                             "required_amount", "status", "reason"),
-                              layout=["seq"])
-    accepted = result.filter(F.col("status") == "accepted").select(
-        "subproject_id", "profession", "required_amount")
-    out.write("profession_requirements", _with_stored(stored, accepted), layout=["subproject_id"])
+    result = out.write_result(C.append(held, batch, key, checks).select("seq", *columns, *DECIDED), layout=["seq"])
+    accepted = result.filter(F.col("status") == "accepted").select(*columns)
+    out.write(name, _with_stored(stored, accepted), layout=PRIMARY_KEYS[name][:1])
     out.write("rejected", result.filter(F.col("status") == "rejected"))
     return result
 
@@ -239,14 +245,27 @@ def substitute_choices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return absences, C.choose_substitutes(absences, cands)
 
 
-def assign_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in the lowest-coded free colleague for absences without a
-    substitute; store the new absences snapshot."""
-    absences, chosen = substitute_choices(spark, data_dir)
+def assign_substitutes(spark: SparkSession, data_dir: str, choices: DataFrame | None = None) -> DataFrame:
+    """Store substitutes in a new absences snapshot.
+
+    ``choices(employee_id, start_date date, substitute_id)``, one row an absence,
+    are stored as given, also over an earlier substitute; those that name no
+    current absence or no known employee are stored as rejected.  Without
+    choices, every absence that has no substitute gets the lowest-coded free
+    colleague."""
     out = JobOutputs(spark, "assign_substitutes")
+    key = ["employee_id", "start_date"]
+    if choices is None:
+        absences, chosen = substitute_choices(spark, data_dir)
+    else:
+        t = RawTables(spark, data_dir)
+        absences = spark.read.parquet(out.write("current_absences", current_absences(t.absences)))
+        known = t.employees.select(F.col("employee_id").alias("substitute_id")).distinct()
+        chosen = choices.join(absences.select(*key), key, "left_semi").join(known, "substitute_id", "left_semi")
+        chosen = chosen.select(*key, "substitute_id")
+        out.write("rejected", choices.join(chosen, key, "left_anti"))
     result = out.write_result(chosen, layout=["employee_id"])
-    new = (absences.join(result.withColumnRenamed("substitute_id", "_chosen"),
-                         ["employee_id", "start_date"], "left")
-           .withColumn("substitute_id", F.coalesce("substitute_id", "_chosen")).drop("_chosen"))
+    new = (absences.join(result.withColumnRenamed("substitute_id", "_chosen"), key, "left")
+           .withColumn("substitute_id", F.coalesce("_chosen", "substitute_id")).drop("_chosen"))
     out.write("absences", new, layout=["employee_id"])
     return result

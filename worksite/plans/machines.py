@@ -23,6 +23,13 @@ def free_machines(spark: SparkSession, data_dir: str, lo: str = DEFAULT_LO,
                            current_outages(t.machine_outages), lo, hi)
 
 
+def free_machines_in_windows(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
+    """Items free in each window of ``requests(request_id, lo, hi)``, all answered at once."""
+    t = RawTables(spark, data_dir)
+    return M.free_machines_in_windows(requests, t.machine_items, t.machine_reservations, t.machine_requirements,
+                                      current_outages(t.machine_outages))
+
+
 def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reservations and subprojects holding an item during a current outage."""
     t = RawTables(spark, data_dir)
