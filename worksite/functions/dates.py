@@ -28,10 +28,6 @@ def parse_date(c: Column | str) -> Column:
     return F.when(c.rlike(DATE_SHAPE), F.try_to_date(c, "yyyy-M-d"))
 
 
-def is_valid_date(c: Column | str) -> Column:
-    return parse_date(c).isNotNull()
-
-
 def is_invalid_date(c: Column | str) -> Column:
     """True for non-null text that is not a valid date."""
     c = _col(c)
@@ -43,14 +39,6 @@ def is_padded_date(c: Column | str) -> Column:
     return c.rlike(PADDED_SHAPE) & parse_date(c).isNotNull()
 
 
-def dates_ok(*cols: str) -> Column:
-    """Every listed text date is null or valid."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & ~is_invalid_date(c)
-    return cond
-
-
 def open_end(c: Column | str) -> Column:
     """Replace a null (ongoing) end by a far-future date for ordering."""
     return F.coalesce(_col(c), F.lit(OPEN_END).cast("date"))
@@ -61,10 +49,6 @@ def days_between(end: Column | str, start: Column | str) -> Column:
     return F.datediff(_col(end), _col(start)).cast("bigint")
 
 
-def month_start(c: Column | str) -> Column:
-    return F.trunc(_col(c), "month")
-
-
 def utc_date(c: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.to_date(F.convert_timezone(None, F.lit("UTC"), _col(c).cast("timestamp_ntz")))

@@ -84,7 +84,3 @@ def explode_months(start: Column | str, end: Column | str) -> Column:
     return F.explode(F.sequence(F.trunc(_col(start), "month"),
                                 F.trunc(_col(end), "month"),
                                 F.expr("INTERVAL 1 MONTH")))
-
-
-def explode_years(start: Column | str, end: Column | str) -> Column:
-    return F.explode(F.sequence(F.year(_col(start)), F.year(_col(end))))
