@@ -29,7 +29,8 @@ def test_matches_sql_small(spark, small_dir, name):
 ODD = ["free_machines", "replacement_machines", "substitute_candidates", "check_rules",
        "check_primary_keys", "check_foreign_keys", "normalize_dates", "absence_feed_upsert",
        "employee_free_gaps", "daily_profession_demand", "record_absences", "record_outages",
-       "dependency_repair", "employee_booked_days", "average_absence"]
+       "dependency_repair", "employee_booked_days", "average_absence",
+       "hiring_needs", "leave_as_known_on", "free_machines_per_requirement"]
 
 
 @pytest.mark.parametrize("name", ODD)

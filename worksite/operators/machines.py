@@ -88,6 +88,23 @@ def free_machines_in_windows(requests: DataFrame, items: DataFrame, reservations
             .select("request_id", "item_id", "model"))
 
 
+def free_machines_per_requirement(requirements: DataFrame, items: DataFrame, reservations: DataFrame,
+                                  outages: DataFrame) -> DataFrame:
+    """(requirement_id, n_items, n_free) for requirements with valid, ordered
+    dates: items of exactly the requirement's model, and those of them free
+    from its start to its end.  An item reserved for the requirement itself
+    is busy; a model without items gives zeros."""
+    windows = (dated_requirements(requirements).filter(F.col("end") >= F.col("start"))
+               .select("requirement_id", F.col("model").alias("grp"), F.col("start").alias("lo"),
+                       F.col("end").alias("hi")).distinct())
+    members = items.select(F.col("model").alias("grp"), F.col("item_id").alias("member")).distinct()
+    free = free_members(windows, members, machine_busy(reservations, requirements, outages),
+                        ["requirement_id"], with_first=False)
+    sizes = members.filter("member is not null").groupBy("grp").agg(F.count(F.lit(1)).alias("n_items"))
+    return (windows.join(sizes, "grp", "left").join(free, "requirement_id")
+            .select("requirement_id", F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items"), "n_free"))
+
+
 def outage_impact(outages: DataFrame, reservations: DataFrame,
                   requirements: DataFrame) -> DataFrame:
     """(item_id, outage_start, requirement_id, subproject_id) for every

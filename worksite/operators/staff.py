@@ -274,6 +274,15 @@ def _interval_events(df: DataFrame, keys: list[str], amount) -> DataFrame:
     return start.unionByName(stop)
 
 
+def required_crews(requirements: DataFrame, subprojects: DataFrame) -> DataFrame:
+    """subproject_id, profession, amount, start, end: the headcount each
+    subproject with valid, ordered dates asks for."""
+    sub = dated_subprojects(subprojects).filter(F.col("end") >= F.col("start")).drop("project_id")
+    return (requirements.filter(F.col("required_amount") > 0)
+            .groupBy("subproject_id", "profession").agg(F.max("required_amount").alias("amount"))
+            .join(sub, "subproject_id"))
+
+
 def daily_profession_demand(requirements: DataFrame, reservations: DataFrame,
                             subprojects: DataFrame) -> DataFrame:
     """Per profession and day: headcount asked for by running subprojects and
@@ -283,10 +292,7 @@ def daily_profession_demand(requirements: DataFrame, reservations: DataFrame,
     summed per (profession, day) before an ordered running sum, so the cost
     follows the calendar, not the number of requirement-days.
     """
-    sub = dated_subprojects(subprojects).filter(F.col("end") >= F.col("start")).drop("project_id")
-    need = (requirements.filter(F.col("required_amount") > 0)
-            .groupBy("subproject_id", "profession").agg(F.max("required_amount").alias("amount"))
-            .join(sub, "subproject_id"))
+    need = required_crews(requirements, subprojects)
     demand = _segments(_interval_events(need, ["profession"], F.col("amount")),
                        ["profession"], "demand")
     bk = booking_intervals(reservations, subprojects).filter(F.col("end") >= F.col("start"))

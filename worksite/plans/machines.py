@@ -30,6 +30,13 @@ def free_machines_in_windows(spark: SparkSession, data_dir: str, requests: DataF
                                       current_outages(t.machine_outages))
 
 
+def free_machines_per_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine requirement, the items of its model and how many of them are free on all its days."""
+    t = RawTables(spark, data_dir)
+    return M.free_machines_per_requirement(t.machine_requirements, t.machine_items, t.machine_reservations,
+                                           current_outages(t.machine_outages))
+
+
 def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reservations and subprojects holding an item during a current outage."""
     t = RawTables(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksite.operators import staff as S
+from worksite.operators import workforce
 from worksite.operators.feeds import current_absences
 from worksite.sources.tables import RawTables
 
@@ -144,3 +145,16 @@ def profession_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     return S.profession_balance(t.professions, t.employees, t.profession_requirements,
                                 t.employee_reservations)
+
+
+def hiring_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per profession and year, the day on which people are scarcest and how many are missing then."""
+    t = RawTables(spark, data_dir)
+    return workforce.hiring_needs(t.professions, t.profession_requirements, t.subprojects, t.employees,
+                                  current_absences(t.absences))
+
+
+def leave_as_known_on(spark: SparkSession, data_dir: str, span_lo: str = SPAN_LO,
+                      span_hi: str = SPAN_HI) -> DataFrame:
+    """Per day, people on leave as reported by that day against people on leave as known now."""
+    return workforce.leave_as_known_on(RawTables(spark, data_dir).absences, span_lo, span_hi)
