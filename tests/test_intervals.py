@@ -3,12 +3,10 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
+import pytest
 
 from worksite.functions.intervals import merge_intervals
-from worksite.operators.availability import (count_free, first_free, first_free_by_gaps,
-                                             free_members_by_pairs, horizon_of,
-                                             overlapping_pairs)
+from worksite.operators.availability import first_free, free_members, horizon_of, overlapping_pairs
 
 D0 = dt.date(2024, 1, 1)
 
@@ -22,14 +20,14 @@ def _overlaps(a, b):
     return (e2 is None or s1 <= e2) and (e1 is None or e1 >= s2)
 
 
-def _random_intervals(rng, n, keys):
+def _random_intervals(rng, n, keys, odd=0.05):
     rows = []
     for _ in range(n):
         s = rng.randint(0, 200)
         kind = rng.random()
         if kind < 0.1:
             e = None
-        elif kind < 0.15:
+        elif kind < 0.1 + odd:
             e = s - rng.randint(1, 5)        # ends before it starts
         else:
             e = s + rng.randint(0, 40)
@@ -72,28 +70,39 @@ def test_merge_intervals_covers_same_days(spark):
             assert e1 is not None and (s2 - e1).days > 1   # neither overlap nor touch
 
 
-def test_free_members_matches_brute_force(spark):
-    rng = random.Random(11)
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_free_members_matches_brute_force(spark, seed):
+    """Intervals and windows that end before they start are among both sides."""
+    rng = random.Random(seed)
     members = [("g1", f"m{i:02d}") for i in range(12)] + [("g2", f"m{i:02d}") for i in range(8, 20)]
-    busy = [(f"m{rng.randint(0, 19):02d}", s, e) for _, s, e in
-            _random_intervals(rng, 60, ["-"])]
+    busy = [(f"m{rng.randint(0, 18):02d}", s, e) for _, s, e in
+            _random_intervals(rng, 60, ["-"], odd=0.3)]
     reqs = []
-    for i, (_, s, e) in enumerate(_random_intervals(rng, 40, ["-"])):
-        reqs.append((i, rng.choice(["g1", "g2", "g3"]), s, e, f"m{rng.randint(0, 19):02d}"))
+    for i, (_, s, e) in enumerate(_random_intervals(rng, 80, ["-"], odd=0.3)):
+        reqs.append((i, rng.choice(["g1", "g2", "g3", None]), s, e, f"m{rng.randint(0, 19):02d}"))
     rdf = spark.createDataFrame(reqs, "rid int, grp string, lo date, hi date, me string")
     mdf = spark.createDataFrame(members, "grp string, member string")
     bdf = spark.createDataFrame(busy, "member string, start date, end date")
-    by_pairs = {r.rid: (r.n_free, r.first_free) for r in
-                free_members_by_pairs(rdf, mdf, bdf, ["rid"], exclude_col="me").collect()}
-    counts = {r.rid: r.n_free for r in count_free(rdf, mdf, bdf, ["rid"], "me").collect()}
-    firsts = {r.rid: r.first_free for r in first_free(rdf, mdf, bdf, ["rid"], "me",
+    got = {r.rid: (r.n_free, r.first_free) for r in free_members(rdf, mdf, bdf, ["rid"]).collect()}
+    others = {r.rid: (r.n_free, r.first_free) for r in free_members(rdf, mdf, bdf, ["rid"], "me").collect()}
+    probed = {r.rid: r.first_free for r in first_free(rdf, mdf, bdf, ["rid"], "me",
                                                       first_block=2, growth=2).collect()}
-    by_gaps = {r.rid: r.first_free
-               for r in first_free_by_gaps(rdf, mdf, bdf, ["rid"], "me").collect()}
     for rid, grp, lo, hi, me in reqs:
-        free = sorted(m for g, m in members if g == grp and m != me and not any(
+        free = sorted(m for g, m in members if g == grp and not any(
             b[0] == m and _overlaps((b[1], b[2]), (lo, hi)) for b in busy))
-        want = (len(free), free[0] if free else None)
-        assert by_pairs[rid] == want, rid
-        assert (counts[rid], firsts[rid]) == want, rid
-        assert by_gaps.get(rid) == want[1], rid
+        assert got[rid] == (len(free), free[0] if free else None), rid
+        free = [m for m in free if m != me]
+        assert others[rid] == (len(free), free[0] if free else None), rid
+        assert probed[rid] == others[rid][1], rid
+
+
+def test_free_members_with_large_ids(spark):
+    """Ids beyond the exact range of doubles come back unchanged."""
+    big = 2 ** 60 + 1
+    requests = spark.createDataFrame([(1, "g", _day(5), _day(6)), (2, "g", _day(1), _day(2))],
+                                     "rid int, grp string, lo date, hi date")
+    members = spark.createDataFrame([("g", big), ("g", big + 1)], "grp string, member long")
+    busy = spark.createDataFrame([(big, _day(2), _day(3)), (big + 1, _day(5), None)], "member long, start date, end date")
+    assert sorted(map(tuple, free_members(requests, members, busy, ["rid"]).collect())) == [(1, 1, big), (2, 1, big + 1)]
+    nobody = free_members(requests, members.limit(0), busy, ["rid"]).collect()
+    assert sorted(map(tuple, nobody)) == [(1, 0, None), (2, 0, None)]

@@ -4,18 +4,19 @@
 of a group (people holding a profession, machines of a kind) have no busy
 interval overlapping the window, and which free member has the lowest id.
 
-Counting.  Each member's busy intervals are merged into periods; the free
-gaps between them (plus the open gaps before the first and after the last
-period) are aggregated to (group, gap start, gap end) counts.  A member is
-free for a window exactly when one of its gaps contains it, so the number of
-free members is a quadrant count over those gap classes
-(:mod:`worksite.operators.dominance`).  Both sides are aggregated by calendar
-day first, so the work grows with the calendar, not with the number of
-people, bookings or requests.  Literal corner cases (intervals written end
-before start) are settled exactly by enumerating the few pairs involved.
-
-Naming the lowest free member probes members in index order in growing
-blocks, checking each probe against that member's own busy intervals.
+A busy interval from s to e blocks the windows with ``lo <= e and hi >= s``.
+Of a member's intervals only those matter that no other one covers in this
+sense; in order, both their starts and their ends rise.  Between two of them
+lies a *frame*, from the day after one's end to the day before the next one's
+start, and a window is free exactly when it fits into a frame.  Where
+neighbouring frames share windows, their common part counts as minus one, so
+each free member counts once.  This holds for the dates as written, also when
+an interval or a window ends before it starts.
+
+Frames are summed to (group, first day, last day) classes, and a window asks
+for the classes around it (:mod:`worksite.operators.dominance`).  So the work
+grows with the calendar, not with the number of people, bookings or requests,
+and no step pairs requests with members.
 
 ``overlapping_pairs`` (the general interval join) bins both sides by
 calendar month and equi-joins on (key, month), emitting each pair once.
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from worksite.functions.intervals import explode_months
+from worksite.operators.dominance import quadrant_members
 
 
 def _range_lo(s: str, e: str):
@@ -69,224 +71,114 @@ def overlapping_pairs(left: DataFrame, right: DataFrame, on: list[str],
     return lb.join(rb, [*on, "_bin"]).filter(cond).drop("_bin", "_lm", "_rm")
 
 
-def free_members_by_pairs(requests: DataFrame, members: DataFrame, busy: DataFrame,
-                          request_keys: list[str], exclude_col: str | None = None) -> DataFrame:
-    """Count free members per request and name the lowest free one.
+NEG_INF, POS_INF = -10_000_000, 10_000_000
 
-    requests: request_keys + grp, lo, hi (hi null = open-ended window)
-    members:  grp, member (a member may belong to several groups)
-    busy:     member, start, end (end null = ongoing)
-    exclude_col: optional request column naming a member never to offer.
-    Returns request_keys + n_free (bigint), first_free.
-    """
-    req = requests.select(*request_keys, "grp", "lo", "hi",
-                          *([exclude_col] if exclude_col else []))
-    m = members.select("grp", "member").filter(
-        F.col("grp").isNotNull() & F.col("member").isNotNull()).distinct()
-    indexed = m.withColumn("idx", F.row_number().over(
-        Window.partitionBy("grp").orderBy("member")).cast("bigint"))
-    sizes = indexed.groupBy("grp").agg(F.count(F.lit(1)).alias("n_members"))
-
-    busy_g = busy.select("member", "start", "end").filter(F.col("start").isNotNull()).join(
-        indexed, "member")
-    horizon = horizon_of((requests, "lo"), (busy, "start"))
-    pairs = overlapping_pairs(req.select(*request_keys, "grp", "lo", "hi"),
-                              busy_g, ["grp"], "lo", "hi", "start", "end", horizon)
-    blocked = pairs.select(*request_keys, "idx")
-    if exclude_col:
-        own = req.join(indexed, (req["grp"] == indexed["grp"])
-                       & (req[exclude_col] == indexed["member"])).select(
-            *[req[k] for k in request_keys], indexed["idx"])
-        blocked = blocked.unionByName(own)
-    blocked = blocked.distinct()
-
-    n_blocked = blocked.groupBy(*request_keys).agg(F.count(F.lit(1)).alias("n_blocked"))
-    candidates = (blocked.select(*request_keys, (F.col("idx") + 1).alias("idx"))
-                  .unionByName(req.select(*request_keys, F.lit(1).cast("bigint").alias("idx"))))
-    first = (candidates.join(blocked, [*request_keys, "idx"], "left_anti")
-             .groupBy(*request_keys).agg(F.min("idx").alias("first_idx")))
-
-    out = (req.join(sizes, "grp", "left").join(n_blocked, request_keys, "left")
-           .join(first, request_keys, "left")
-           .withColumn("n_members", F.coalesce("n_members", F.lit(0)).cast("bigint"))
-           .withColumn("n_free", F.col("n_members") - F.coalesce("n_blocked", F.lit(0)))
-           .withColumn("first_idx", F.when(F.col("first_idx") <= F.col("n_members"),
-                                           F.col("first_idx"))))
-    named = out.join(indexed.select("grp", F.col("idx").alias("first_idx"),
-                                    F.col("member").alias("first_free")),
-                     ["grp", "first_idx"], "left")
-    return named.select(*request_keys, "n_free", "first_free")
 
+def _covering(busy: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose interval [s, e] no other one of the same ``keys`` makes
+    needless by starting no later and ending no earlier."""
+    before = Window.partitionBy(*keys).orderBy("s", F.desc("e")).rowsBetween(Window.unboundedPreceding, -1)
+    longest = F.max("e").over(before)
+    return busy.withColumn("_longest", longest).filter("_longest is null or e > _longest").drop("_longest")
 
-NEG_INF, POS_INF = -10_000_000, 10_000_000
-EPOCH = "1970-01-01"
-
-
-def _day(c):
-    return F.datediff(F.col(c) if isinstance(c, str) else c, F.lit(EPOCH).cast("date"))
-
-
-def _member_gaps(busy: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(member, x = gap start day, y = gap end day) for every member's free
-    gaps between merged busy periods (open gaps before the first and after
-    the last period included), and the members that have a period."""
-    from worksite.functions.intervals import merge_intervals
-    normal = busy.filter(F.col("start").isNotNull()
-                         & (F.col("end").isNull() | (F.col("end") >= F.col("start"))))
-    periods = merge_intervals(normal.select("member", F.col("start").alias("start_date"),
-                                            F.col("end").alias("end_date")), ["member"])
-    w = Window.partitionBy("member").orderBy("start_date")
-    p = (periods.withColumn("prev_end", F.lag("end_date").over(w))
-         .withColumn("is_last", F.lead("start_date").over(w).isNull()))
-    inner_and_first = p.select(
-        "member",
-        F.when(F.col("prev_end").isNull(), F.lit(NEG_INF))
-        .otherwise(_day("prev_end") + 1).alias("x"),
-        (_day("start_date") - 1).alias("y"))
-    trailing = p.filter(F.col("is_last") & F.col("end_date").isNotNull()).select(
-        "member", (_day("end_date") + 1).alias("x"), F.lit(POS_INF).alias("y"))
-    gaps = inner_and_first.unionByName(trailing).filter(F.col("x") <= F.col("y"))
-    return gaps, periods.select("member").distinct()
-
-
-def _gap_classes(members: DataFrame, busy: DataFrame,
-                 member_gaps: tuple[DataFrame, DataFrame] | None = None
-                 ) -> tuple[DataFrame, DataFrame]:
-    """(grp, x = gap start day, y = gap end day, n) for the free gaps of
-    group members, and per group the members with no busy period at all."""
-    gaps, with_periods = member_gaps or _member_gaps(busy)
-    m = members.select("grp", "member").filter(
-        F.col("grp").isNotNull() & F.col("member").isNotNull()).distinct()
-    classes = (gaps.join(m, "member").groupBy("grp", "x", "y")
-               .agg(F.count(F.lit(1)).cast("bigint").alias("n")))
-    idle = (m.join(with_periods, "member", "left_anti").groupBy("grp")
-            .agg(F.count(F.lit(1)).alias("n_idle")))
-    return classes, idle
-
-
-def first_free_by_gaps(requests: DataFrame, members: DataFrame, busy: DataFrame,
-                       request_keys: list[str], exclude_col: str | None = None,
-                       member_gaps: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """request_keys + first_free from the gap classes: the lowest-ranked
-    member with a gap holding the window (or with no busy period at all) is
-    a quadrant minimum over (group, gap start, gap end) classes, each
-    carrying its lowest member rank.  Candidates are checked against their
-    own intervals; the few that fail (the excluded member, or an interval
-    written end before start) and windows written end before start are
-    settled by probing."""
-    from worksite.operators.dominance import quadrant_min
-    from worksite.operators.graph import _cut
-    extra = [exclude_col] if exclude_col else []
-    m = members.select("grp", "member").filter(
-        F.col("grp").isNotNull() & F.col("member").isNotNull()).distinct()
-    indexed = _cut(m.withColumn("idx", F.row_number().over(
-        Window.partitionBy("grp").orderBy("member")).cast("bigint")))
-    busy = _cut(busy.select("member", "start", "end"))
-    req = _cut(requests.select(*request_keys, "grp", "lo", "hi", *extra))
-    fine = req.filter(F.col("hi").isNull() | (F.col("hi") >= F.col("lo")))
-    gaps, with_periods = member_gaps or _member_gaps(busy)
-    classes = (gaps.join(indexed, "member").groupBy("grp", "x", "y")
-               .agg(F.min("idx").alias("v")))
-    idle = (indexed.join(with_periods, "member", "left_anti").groupBy("grp")
-            .agg(F.min("idx").alias("idle_v")))
-    queries = (fine.select("grp", _day("lo").alias("qx"),
-                           F.coalesce(_day("hi"), F.lit(POS_INF)).alias("qy"))
-               .filter(F.col("grp").isNotNull()).distinct())
-    mins = (classes.groupBy("grp").cogroup(queries.groupBy("grp"))
-            .applyInPandas(quadrant_min, "grp string, qx int, qy int, vmin long"))
-    cand = (fine.withColumn("qx", _day("lo"))
-            .withColumn("qy", F.coalesce(_day("hi"), F.lit(POS_INF)))
-            .join(mins, ["grp", "qx", "qy"], "left").join(idle, "grp", "left")
-            .withColumn("idx", F.least("vmin", "idle_v"))
-            .join(indexed, ["grp", "idx"]))
-    blocked = (cand.select(*request_keys, "member", "lo", "hi").join(busy, "member")
-               .filter((F.col("hi").isNull() | (F.col("start") <= F.col("hi")))
-                       & (F.col("end").isNull() | (F.col("end") >= F.col("lo"))))
-               .select(*request_keys).distinct())
-    good = cand.join(blocked, request_keys, "left_anti")
-    if exclude_col:
-        good = good.filter(F.col("member") != F.col(exclude_col))
-    good = _cut(good.select(*request_keys, F.col("member").alias("first_free")))
-    rest = req.join(good, request_keys, "left_anti")
-    if rest.isEmpty():
-        return good
-    return good.unionByName(first_free(rest, members, busy, request_keys, exclude_col))
 
+def busy_steps(busy: DataFrame, salts: int = 16) -> DataFrame:
+    """(member, s, e) as day numbers: the intervals of each member that
+    decide which windows are free; s and e rise together.
 
-def count_free(requests: DataFrame, members: DataFrame, busy: DataFrame,
-               request_keys: list[str], exclude_col: str | None = None,
-               member_gaps: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """request_keys + n_free: members of the request's group with no busy
-    interval overlapping [lo, hi] (hi null = open-ended), not counting the
-    member named in ``exclude_col``."""
-    from worksite.operators.dominance import quadrant_counts
+    A first pass per salt spreads a member with very many intervals over
+    ``salts`` tasks and leaves at most one per calendar day and salt.
+    """
+    days = busy.filter(F.col("member").isNotNull() & F.col("start").isNotNull()).select(
+        "member", F.unix_date("start").alias("s"), F.coalesce(F.unix_date("end"), F.lit(POS_INF)).alias("e"))
+    salted = days.distinct().withColumn("_salt", F.pmod(F.xxhash64("s", "e"), F.lit(salts)))
+    return _covering(_covering(salted, ["member", "_salt"]).drop("_salt"), ["member"])
+
+
+def free_frames(steps: DataFrame) -> DataFrame:
+    """(member, x, y, sign): a window with ``lo >= x and hi <= y`` fits; the
+    signs of all frames of a member that it fits add up to one when the
+    member is free for it, else to zero."""
+    in_order = Window.partitionBy("member").orderBy("s")
+
+    def frame(x, y, sign):
+        return F.struct(x.alias("x"), y.alias("y"), F.lit(sign).alias("sign"))
+
+    last_end, start, after = F.lag("e").over(in_order), F.col("s") - 1, F.col("e") + 1
+    framed = steps.select(
+        "member", frame(F.coalesce(last_end + 1, F.lit(NEG_INF)), start, 1).alias("ahead"),
+        frame(after, start, -1).alias("shared"), frame(after, F.lit(POS_INF), 1).alias("rest"),
+        F.lead("s").over(in_order).isNull().alias("is_last"))
+    frames = F.when(F.col("is_last"), F.array("ahead", "shared", "rest")).otherwise(F.array("ahead", "shared"))
+    return framed.select("member", F.inline(frames)).filter(F.col("x") <= POS_INF)
+
+
+def _free_themselves(requests: DataFrame, steps: DataFrame) -> DataFrame:
+    """Distinct (member, qx, qy) of ``requests`` whose member is free for the
+    window: the first of its intervals that ends on qx or later starts after qy."""
+    asked = requests.select("member", "qx", "qy").distinct()
+    none = F.lit(None).cast("int")
+    both = asked.select("member", F.col("qx").alias("day"), F.lit(1).alias("asks"), none.alias("s"), "qy").unionByName(
+        steps.select("member", F.col("e").alias("day"), F.lit(0).alias("asks"), "s", none.alias("qy")))
+    later = Window.partitionBy("member").orderBy(F.desc("day"), "asks").rowsBetween(Window.unboundedPreceding, 0)
+    return (both.withColumn("next_start", F.min("s").over(later))
+            .filter("asks = 1 and (next_start is null or next_start > qy)")
+            .select("member", F.col("day").alias("qx"), "qy"))
+
+
+def free_members(requests: DataFrame, members: DataFrame, busy: DataFrame, request_keys: list[str],
+                 exclude_col: str | None = None, with_first: bool = True) -> DataFrame:
+    """Count free members per request and, when asked, name the lowest one.
+
+    requests: request_keys + grp, lo, hi (hi null = open-ended window)
+    members:  grp, member (a member may belong to several groups)
+    busy:     member, start, end (null end = ongoing)
+    exclude_col: optional request column naming a member never to offer.
+    Returns request_keys + n_free (bigint) [+ first_free, null when none].
+    """
     from worksite.operators.graph import _cut
     extra = [exclude_col] if exclude_col else []
-    # each input feeds several branches below; materialise it once
-    busy = _cut(busy.select("member", "start", "end"))
-    members = _cut(members.select("grp", "member"))
-    req = _cut(requests.select(*request_keys, "grp", "lo", "hi", *extra))
-    odd = req.filter(F.col("hi").isNotNull() & (F.col("hi") < F.col("lo")))
-    fine = req.filter(F.col("hi").isNull() | (F.col("hi") >= F.col("lo")))
-
-    classes, idle = _gap_classes(members, busy, member_gaps)
-    classes, idle = _cut(classes), _cut(idle)
-    queries = (fine.select("grp", _day("lo").alias("qx"),
-                           F.coalesce(_day("hi"), F.lit(POS_INF)).alias("qy"))
-               .filter(F.col("grp").isNotNull()).distinct())
-    counted = (classes.groupBy("grp").cogroup(queries.groupBy("grp"))
-               .applyInPandas(quadrant_counts, "grp string, qx int, qy int, count long"))
-    base = (fine.withColumn("qx", _day("lo"))
-            .withColumn("qy", F.coalesce(_day("hi"), F.lit(POS_INF)))
-            .join(counted, ["grp", "qx", "qy"], "left").join(idle, "grp", "left")
-            .withColumn("n_free", F.coalesce("count", F.lit(0)) + F.coalesce("n_idle", F.lit(0))))
-
-    # members free by their gaps but blocked by an interval written end
-    # before start (it still overlaps a window holding both its dates)
-    m = members.select("grp", "member").filter(
-        F.col("grp").isNotNull() & F.col("member").isNotNull()).distinct()
-    inverted = busy.filter(F.col("end") < F.col("start")).join(m, "member")
-    if not inverted.isEmpty():
-        horizon = horizon_of((fine, "lo"), (busy, "start"))
-        blocked_odd = overlapping_pairs(fine.select(*request_keys, "grp", "lo", "hi"), inverted,
-                                        ["grp"], "lo", "hi", "start", "end", horizon).select(
-            *request_keys, "member", "lo", "hi").distinct()
-        normal = busy.filter(F.col("start").isNotNull()
-                             & (F.col("end").isNull() | (F.col("end") >= F.col("start"))))
-        far = F.lit("9999-12-31").cast("date")
-        also_normal = (blocked_odd.join(normal, "member")
-                       .filter((F.col("start") <= F.coalesce("hi", far))
-                               & (F.col("end").isNull() | (F.col("end") >= F.col("lo"))))
-                       .select(*request_keys, "member").distinct())
-        only_odd = (blocked_odd.select(*request_keys, "member")
-                    .join(also_normal, [*request_keys, "member"], "left_anti")
-                    .groupBy(*request_keys).agg(F.count(F.lit(1)).alias("n_odd")))
-        base = base.join(only_odd, request_keys, "left").withColumn(
-            "n_free", F.col("n_free") - F.coalesce("n_odd", F.lit(0)))
+    # requests and busy intervals are usually joins themselves and are read
+    # several times below; materialise them once
+    req = _cut(requests.select(*request_keys, "grp", "lo", "hi", *extra, F.unix_date("lo").alias("qx"),
+                               F.coalesce(F.unix_date("hi"), F.lit(POS_INF)).alias("qy")))
+    steps = _cut(busy_steps(busy))
+    m = _cut(members.select("grp", "member").filter("grp is not null and member is not null").distinct())
+    member_type = m.schema["member"].dataType.simpleString()
+
+    fits = F.col("sign") == 1
+    classes = free_frames(steps).join(m, "member").groupBy("grp", "x", "y").agg(
+        F.sum("sign").alias("n"), F.max(fits & F.lit(with_first)).alias("named"),
+        F.coalesce(F.min(F.when(fits, F.col("member"))), F.min("member")).alias("v"))
+    idle = m.join(steps.select("member").distinct(), "member", "left_anti").groupBy("grp").agg(
+        F.count(F.lit(1)).alias("n_idle"), F.min("member").alias("first_idle"))
+    windows = req.select("grp", "qx", "qy").filter("grp is not null and qx is not null").distinct()
+    found = (classes.groupBy("grp").cogroup(windows.groupBy("grp"))
+             .applyInPandas(quadrant_members, f"grp string, qx int, qy int, count long, lowest {member_type}"))
+    out = req.join(found, ["grp", "qx", "qy"], "left").join(idle, "grp", "left").withColumn(
+        "n_free", F.coalesce("count", F.lit(0)) + F.coalesce("n_idle", F.lit(0))).withColumn(
+        "first_free", F.least("lowest", "first_idle"))
     if exclude_col:
-        own = fine.join(m, (fine["grp"] == m["grp"]) & (fine[exclude_col] == m["member"]),
-                        "left_semi")
-        own_busy = (own.select(*request_keys, "lo", "hi", F.col(exclude_col).alias("member"))
-                    .join(busy, "member")
-                    .filter((F.col("hi").isNull() | (F.col("start") <= F.col("hi")))
-                            & (F.col("end").isNull() | (F.col("end") >= F.col("lo"))))
-                    .select(*request_keys).distinct())
-        own_free = (own.select(*request_keys).join(own_busy, request_keys, "left_anti")
-                    .withColumn("own_free", F.lit(1)))
-        base = base.join(own_free, request_keys, "left").withColumn(
+        own = req.withColumn("member", F.col(exclude_col)).join(m, ["grp", "member"], "left_semi")
+        own_free = (own.join(_free_themselves(own, steps), ["member", "qx", "qy"], "left_semi")
+                    .select(*request_keys, F.lit(1).alias("own_free")))
+        out = out.join(own_free, request_keys, "left").withColumn(
             "n_free", F.col("n_free") - F.coalesce("own_free", F.lit(0)))
-    fast = base.select(*request_keys, F.col("n_free").cast("bigint").alias("n_free"))
-    span = odd.agg(F.min("hi").alias("a"), F.max("lo").alias("b")).first()
-    if span.a is None:
-        return fast
-    # a window written end before start is overlapped only by intervals
-    # holding both of its dates, so only intervals around the odd windows'
-    # span can matter
-    near = busy.filter((F.col("start") <= F.lit(span.b))
-                       & (F.col("end").isNull() | (F.col("end") >= F.lit(span.a))))
-    slow = free_members_by_pairs(odd, members, near, request_keys, exclude_col).select(
-        *request_keys, "n_free")
-    return fast.unionByName(slow)
+    if not with_first:
+        return out.select(*request_keys, "n_free")
+    if not exclude_col:
+        return out.select(*request_keys, "n_free", "first_free")
+    # where the excluded member is the lowest free one, the next one is probed
+    out = _cut(out.select(*request_keys, "grp", "lo", "hi", exclude_col, "n_free", "first_free"))
+    clash = F.col("first_free") == F.col(exclude_col)
+    again = out.filter(clash & (F.col("n_free") > 0))
+    settled = out.withColumn("first_free", F.when(~clash, F.col("first_free"))).select(
+        *request_keys, "n_free", "first_free")
+    if again.isEmpty():
+        return settled
+    nxt = first_free(again, members, busy, request_keys, exclude_col).withColumnRenamed("first_free", "_next")
+    return settled.join(nxt, request_keys, "left").select(
+        *request_keys, "n_free", F.coalesce("first_free", "_next").alias("first_free"))
 
 
 def first_free(requests: DataFrame, members: DataFrame, busy: DataFrame,
@@ -337,34 +229,3 @@ def first_free(requests: DataFrame, members: DataFrame, busy: DataFrame,
         return out.withColumn("first_free",
                               F.lit(None).cast(members.schema["member"].dataType))
     return out.join(found, request_keys, "left")
-
-
-def free_members(requests: DataFrame, members: DataFrame, busy: DataFrame,
-                 request_keys: list[str], exclude_col: str | None = None,
-                 with_first: bool = True) -> DataFrame:
-    """Count free members per request and, when asked, name the lowest one.
-
-    The count is bounded by the calendar: its cost does not grow with the
-    number of busy people per request.
-
-    requests: request_keys + grp, lo, hi (hi null = open-ended window)
-    members:  grp, member (a member may belong to several groups)
-    busy:     member, start, end (end null = ongoing)
-    Returns request_keys + n_free (bigint) [+ first_free].
-    """
-    from worksite.operators.graph import _cut
-    # requests and busy intervals are usually joins themselves and feed
-    # several jobs below; materialise them once
-    requests = _cut(requests)
-    busy = _cut(busy.select("member", "start", "end"))
-    # each member's free gaps serve both the count and the lowest free member
-    gaps, with_periods = _member_gaps(busy)
-    member_gaps = (_cut(gaps), _cut(with_periods))
-    counts = _cut(count_free(requests, members, busy, request_keys, exclude_col, member_gaps))
-    if not with_first:
-        return counts
-    firsts = first_free_by_gaps(requests.join(counts.filter(F.col("n_free") > 0),
-                                              request_keys, "left_semi"),
-                                members, busy, request_keys, exclude_col, member_gaps)
-    return counts.join(firsts, request_keys, "left").select(*request_keys, "n_free",
-                                                            "first_free")

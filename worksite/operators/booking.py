@@ -47,13 +47,13 @@ def greedy_booking(requests: DataFrame, members: DataFrame, busy: DataFrame,
     probe of its whole group finds nobody free, which keeps the result
     maximal.
     """
-    from worksite.operators.availability import count_free
+    from worksite.operators.availability import free_members
     indexed, sizes = _index_members(members)
     req = _cut(requests.select(*key, "grp", "lo", "hi", "need").filter(F.col("need") > 0)
                .join(sizes, "grp"))
     base_busy = _cut(busy.select("member", "start", "end").filter(F.col("start").isNotNull()))
-    servable = count_free(req.select(*key, "grp", "lo", "hi"), indexed.select("grp", "member"),
-                          base_busy, key).filter(F.col("n_free") > 0)
+    servable = free_members(req.select(*key, "grp", "lo", "hi"), indexed.select("grp", "member"),
+                            base_busy, key, with_first=False).filter(F.col("n_free") > 0)
     left = _cut(req.join(servable.select(*key), key, "left_semi")
                 .withColumn("width", F.least(F.greatest(F.col("need") * 2,
                                                         F.lit(first_width)), "n_members")))

@@ -81,3 +81,15 @@ def quadrant_min(points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
             result[sel] = suffix[qi[sel] - start, qj[sel]]
     out["vmin"] = pd.array(np.where(result == big, None, result), dtype="Int64")
     return out
+
+
+def quadrant_members(points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+    """points: grp, x, y, n, named, v; queries: grp, qx, qy -> grp, qx, qy,
+    count, lowest: the total n and, of the ``named`` points, the smallest v
+    (a number or text; null when none)."""
+    out = quadrant_counts(points, queries)
+    named = points[points["named"].astype(bool)]
+    values, codes = np.unique(named["v"].to_numpy(), return_inverse=True)
+    lowest = quadrant_min(named.assign(v=codes), queries)["vmin"]
+    out["lowest"] = pd.Series([None if pd.isna(i) else values[i] for i in lowest], index=out.index, dtype=object)
+    return out
