@@ -9,9 +9,9 @@ import pytest
 from tests.compare import diff
 from worksite.plans import (cases, changes, integrity, machines, reference_sql,
                             reference_sql_names, reports, schedule, staff)
-from worksite.streaming import feeds
+from worksite.streaming import alerts, feeds
 
-MODULES = [machines, staff, schedule, reports, integrity, changes, cases, feeds]
+MODULES = [machines, staff, schedule, reports, integrity, changes, cases, feeds, alerts]
 
 
 def _job(name):
@@ -30,7 +30,7 @@ ODD = ["free_machines", "replacement_machines", "substitute_candidates", "check_
        "check_primary_keys", "check_foreign_keys", "normalize_dates", "absence_feed_upsert",
        "employee_free_gaps", "daily_profession_demand", "record_absences", "record_outages",
        "dependency_repair", "employee_booked_days", "average_absence",
-       "hiring_needs", "leave_as_known_on", "free_machines_per_requirement"]
+       "outage_alerts", "hiring_needs", "leave_as_known_on", "free_machines_per_requirement"]
 
 
 @pytest.mark.parametrize("name", ODD)

@@ -1,16 +1,18 @@
 """Feed jobs give the batch answer in any order and batching, and resume
 after a stop without losing or double counting reports."""
 
+import shutil
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.compare import normalized
+from tests.compare import diff, normalized
 from worksite.operators.feeds import current_absences, current_outages
+from worksite.plans import machines, reference_sql
 from worksite.sources.tables import read_table
-from worksite.streaming import feeds
+from worksite.streaming import alerts, feeds
 
 
 def _write_file(df, path):
@@ -91,3 +93,19 @@ def test_feeds_stored_as_folders_and_without_rows(spark, small_dir):
         read_table(spark, small_dir, "machine_outages")).count()
     assert feeds.absence_feed_upsert(spark, folder, compact=True).count() == 0
     assert feeds.absence_report_lag(spark, folder).columns == ["month", "n_reports", "n_backdated", "max_lag_days"]
+
+
+def test_alerts_resume_and_ignore_order(spark, small_dir):
+    folder, names = _split_feed(spark, small_dir, "machine_outages", 3)
+    late = tempfile.mkdtemp(prefix="worksite-feed-")
+    state = tempfile.mkdtemp(prefix="worksite-state-")
+    for name in (names[2], names[0]):
+        shutil.copy(name, late)
+    alerts.outage_alerts(spark, small_dir, state_dir=state, files_per_batch=1, feed_dir=late)
+    shutil.copy(names[1], late)
+    shutil.copy(names[0], f"{late}/machine_outages-resent.parquet")
+    got = alerts.outage_alerts(spark, small_dir, state_dir=state, files_per_batch=1, feed_dir=late)
+    assert diff(got, small_dir, reference_sql("outage_alerts")) == ""
+    assert {r.status for r in got.select("status").distinct().collect()} == {"open", "withdrawn"}
+    hit = machines.outage_impact(spark, small_dir).select("item_id", "outage_start", "requirement_id")
+    assert normalized(got.filter("status = 'open'").select(hit.columns).collect()) == normalized(hit.collect())

@@ -113,17 +113,17 @@ def compact_update_log(updates: DataFrame, path: str, key: list[str], base_path:
     return int(upto)
 
 
-def _bad_dates() -> Column:
+def invalid_dates() -> Column:
     return (F.col("start_date").isNull() | is_invalid_date("start_date")
             | is_invalid_date("end_date"))
 
 
-def _run(queries) -> None:
+def finish(queries) -> None:
     for q in queries:
         q.awaitTermination()
 
 
-def _state_dir(spark: SparkSession, job: str, state_dir: str | None) -> str:
+def job_dir(spark: SparkSession, job: str, state_dir: str | None) -> str:
     return state_dir or new_run_dir(spark, job)
 
 
@@ -137,13 +137,13 @@ def absence_feed_upsert(spark: SparkSession, data_dir: str, state_dir: str | Non
     ``state_dir`` to resume from the last committed batch; ``compact``
     folds the update log into a new base afterwards.
     """
-    root = _state_dir(spark, "absence_feed_upsert", state_dir)
+    root = job_dir(spark, "absence_feed_upsert", state_dir)
     src = feed_stream(spark, data_dir, "absences", files_per_batch)
-    quarantine = (src.filter(_bad_dates()).withColumn("reason", F.lit("date"))
+    quarantine = (src.filter(invalid_dates()).withColumn("reason", F.lit("date"))
                   .writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{root}/_checkpoints/quarantine")
                   .trigger(availableNow=True).start(f"{root}/quarantine"))
-    good = (src.filter(~_bad_dates()).dropDuplicates(ABSENCE_COLS)
+    good = (src.filter(~invalid_dates()).dropDuplicates(ABSENCE_COLS)
             .withColumn("start", parse_date("start_date"))
             .withColumn("end", parse_date("end_date")))
     order = F.struct(F.col("recorded_at").alias("o0"), open_end("end").alias("o1"),
@@ -160,7 +160,7 @@ def absence_feed_upsert(spark: SparkSession, data_dir: str, state_dir: str | Non
               .foreachBatch(UpdateLog(f"{root}/current_log"))
               .option("checkpointLocation", f"{root}/_checkpoints/current")
               .trigger(availableNow=True).start())
-    _run([quarantine, upsert])
+    finish([quarantine, upsert])
     key = ["employee_id", "start_date"]
     if compact:
         compact_update_log(current, f"{root}/current_log", key, f"{root}/current_base")
@@ -172,13 +172,13 @@ def outage_feed_upsert(spark: SparkSession, data_dir: str, state_dir: str | None
                        files_per_batch: int | None = None, compact: bool = False) -> DataFrame:
     """Current outage per (item_id, start date) from the report feed; the
     latest recorded_at wins, ties keep the later end (null latest)."""
-    root = _state_dir(spark, "outage_feed_upsert", state_dir)
+    root = job_dir(spark, "outage_feed_upsert", state_dir)
     src = feed_stream(spark, data_dir, "machine_outages", files_per_batch)
-    quarantine = (src.filter(_bad_dates()).withColumn("reason", F.lit("date"))
+    quarantine = (src.filter(invalid_dates()).withColumn("reason", F.lit("date"))
                   .writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{root}/_checkpoints/quarantine")
                   .trigger(availableNow=True).start(f"{root}/quarantine"))
-    good = (src.filter(~_bad_dates()).dropDuplicates(OUTAGE_COLS)
+    good = (src.filter(~invalid_dates()).dropDuplicates(OUTAGE_COLS)
             .withColumn("start", parse_date("start_date"))
             .withColumn("end", parse_date("end_date")))
     order = F.struct(F.col("recorded_at").alias("o0"), open_end("end").alias("o1"),
@@ -192,7 +192,7 @@ def outage_feed_upsert(spark: SparkSession, data_dir: str, state_dir: str | None
               .foreachBatch(UpdateLog(f"{root}/current_log"))
               .option("checkpointLocation", f"{root}/_checkpoints/current")
               .trigger(availableNow=True).start())
-    _run([quarantine, upsert])
+    finish([quarantine, upsert])
     key = ["item_id", "start_date"]
     if compact:
         compact_update_log(current, f"{root}/current_log", key, f"{root}/current_base")
@@ -204,7 +204,7 @@ def absence_report_lag(spark: SparkSession, data_dir: str, state_dir: str | None
                        files_per_batch: int | None = None) -> DataFrame:
     """Per month of recorded_at (UTC): distinct reports, those recorded
     after the leave began, and the largest such lag in days."""
-    root = _state_dir(spark, "absence_report_lag", state_dir)
+    root = job_dir(spark, "absence_report_lag", state_dir)
     src = feed_stream(spark, data_dir, "absences", files_per_batch).dropDuplicates(ABSENCE_COLS)
     rec_day = utc_date("recorded_at")
     start = parse_date("start_date")
@@ -217,7 +217,7 @@ def absence_report_lag(spark: SparkSession, data_dir: str, state_dir: str | None
     q = (agg.writeStream.outputMode("update").foreachBatch(UpdateLog(f"{root}/log"))
          .option("checkpointLocation", f"{root}/_checkpoints/lag")
          .trigger(availableNow=True).start())
-    _run([q])
+    finish([q])
     return read_update_log(agg, f"{root}/log", ["month"]).select(
         "month", "n_reports", "n_backdated", "max_lag_days")
 
@@ -226,7 +226,7 @@ def outage_reports_daily(spark: SparkSession, data_dir: str, state_dir: str | No
                          files_per_batch: int | None = None) -> DataFrame:
     """Per UTC day of recorded_at: distinct reports opening an outage (no
     end) and closing one, and distinct items reported."""
-    root = _state_dir(spark, "outage_reports_daily", state_dir)
+    root = job_dir(spark, "outage_reports_daily", state_dir)
     src = feed_stream(spark, data_dir, "machine_outages",
                       files_per_batch).dropDuplicates(OUTAGE_COLS)
     agg = (src.groupBy(utc_date("recorded_at").alias("day"))
@@ -236,6 +236,6 @@ def outage_reports_daily(spark: SparkSession, data_dir: str, state_dir: str | No
     q = (agg.writeStream.outputMode("update").foreachBatch(UpdateLog(f"{root}/log"))
          .option("checkpointLocation", f"{root}/_checkpoints/daily")
          .trigger(availableNow=True).start())
-    _run([q])
+    finish([q])
     return read_update_log(agg, f"{root}/log", ["day"]).select(
         "day", "n_open", "n_closed", "n_items")
