@@ -138,7 +138,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     found = secret_spans(docs.select("doc_id", "text")).select("doc_id", "secrets")
     base = F.filter("secrets", lambda s: s["kind"] < len(KINDS))
-    counts = [F.size(F.filter("secrets", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind.name}")
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind.name}")
               for i, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(described(base), 256).alias("base_sha256"),
                         described(F.col("secrets")).alias("spans"))
