@@ -1,7 +1,8 @@
 """Linking near-equal embeddings through small-world graphs.
 
 Equal vectors stand as one.  The others are dealt into shards, each with a
-graph of its own.  Blocks of vectors then search every shard; each search
+graph of its own.  Blocks of vectors then search every shard, many blocks for
+each copy of a graph that is sent; each search
 audits itself on some of its queries and on turned copies of the shard's own
 vectors, and widens its beam until it finds what a comparison with the whole
 shard finds.  Only counts and a spanning forest of
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from worksite.sources.store import Scratch
 SHARD_VECTORS = 100_000
 LEAST_SHARDS = 8
 BLOCK_VECTORS = 4096
+#: Blocks that share one copy of a shard's graph, and the least number of copies.
+BLOCKS_TOGETHER = 16
+LEAST_COPIES = 4
 SEARCHED_TOGETHER = 256
 AUDITED = 64
 LEAST_RECALL = 0.98
@@ -31,8 +36,8 @@ FIRST_BEAM = 16
 
 
 def _unit_rows(group: pa.Table) -> np.ndarray:
-    rows = np.array(group["vector"].to_pylist(), np.float64)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)  # keeps the squares finite
+    rows = pc.list_flatten(group["vector"]).to_numpy().reshape(len(group), -1)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # keeps the squares finite
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -74,17 +79,6 @@ def _beam(world: SmallWorld, queries: np.ndarray, ids: np.ndarray, others: np.nd
     return beam
 
 
-def _found(world: SmallWorld, queries: np.ndarray, ids: np.ndarray, others: np.ndarray,
-           least: float) -> tuple[np.ndarray, np.ndarray]:
-    """All (query, vector) links, with the beam that the audit asks for."""
-    beam = _beam(world, queries, ids, others, least)
-    parts = []
-    for lo in range(0, len(queries), SEARCHED_TOGETHER):
-        at, node = world.within(queries[lo:lo + SEARCHED_TOGETHER], least, beam)
-        parts.append((at + lo, node))
-    return tuple(np.concatenate(x) for x in zip(*parts))
-
-
 def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """At most one edge for each node, connecting what edges (a, b) connect."""
     nodes, ends = np.unique(np.r_[a, b], return_inverse=True)
@@ -103,6 +97,23 @@ def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[tied], nodes[label[tied]]
 
 
+def _links(world: SmallWorld, queries: np.ndarray, ids: np.ndarray, others: np.ndarray, copies: np.ndarray,
+           least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many vectors each query links to, and a forest of the links, with
+    the beam that the audit asks for.  Links are held for a few queries at a time."""
+    beam = _beam(world, queries, ids, others, least)
+    counts = np.zeros(len(ids), np.int64)
+    a = b = np.zeros(0, np.int64)
+    for lo in range(0, len(queries), SEARCHED_TOGETHER):
+        at, node = world.within(queries[lo:lo + SEARCHED_TOGETHER], least, beam)
+        other = ids[at + lo] != others[node]
+        at, node = at[other] + lo, node[other]
+        np.add.at(counts, at, copies[node])
+        if len(at):
+            a, b = _forest(np.r_[a, ids[at]], np.r_[b, others[node]])
+    return counts, a, b
+
+
 def _search(batches, least: float):
     for batch in batches:
         for row in batch.to_pylist():
@@ -110,16 +121,23 @@ def _search(batches, least: float):
             ids, others = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["shard_ids"], np.int64)
             copies = np.frombuffer(row["shard_copies"], np.int64)
             queries = np.frombuffer(row["data"], np.float64).reshape(len(ids), -1)
-            at, node = _found(world, queries, ids, others, least)
-            other = ids[at] != others[node]
-            at, node = at[other], node[other]
-            counts = np.bincount(at, copies[node], len(ids)).astype(np.int64)
-            a, b = _forest(ids[at], others[node])
+            counts, a, b = _links(world, queries, ids, others, copies, least)
             some = np.flatnonzero(counts)
             yield pa.record_batch({"a": pa.array(np.r_[ids[some], a]), "b": pa.array(np.r_[ids[some], b]),
                                    "links": pa.array(np.r_[counts[some], np.zeros(len(a), np.int64)])})
 
 
+def _search_shard(blocks: pa.Table, shard: pa.Table, least: float) -> pa.Table:
+    """Search one shard, if it has vectors, with one block after another."""
+    def rows():
+        for at in range(len(blocks) if len(shard) else 0):
+            row = blocks.slice(at, 1)
+            for name in ("shard_ids", "shard_copies", "world"):
+                row = row.append_column(name, shard[name])
+            yield row
+    return pa.Table.from_batches(_search(rows(), least), pa.schema([(c, pa.int64()) for c in ("a", "b", "links")]))
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.9, scratch: Scratch | None = None) -> DataFrame:
     """Groups of ``vectors(id long, vector array)`` that a cosine of ``least``
     or more connects, in double precision.
@@ -155,11 +173,16 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, scratch: Scratch | None
         queries = own.withColumn("block", F.pmod(place, F.lit(blocks)).cast("int")).groupBy("block").applyInArrow(
             lambda g: _packed(g, "block", _unit_rows(g).tobytes()),
             "block int, ids binary, copies binary, data binary")
-        every = queries.select("block", "ids", "data", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-        pairs = (every.join(index.select("shard", F.col("ids").alias("shard_ids"), F.col("copies").alias("shard_copies"),
-                                         F.col("data").alias("world")), "shard")
-                 .repartition(shards * blocks, "shard", "block").select("ids", "data", "shard_ids", "shard_copies", "world"))
-        results.append(scratch.keep(pairs.mapInArrow(lambda b: _search(b, least), "a long, b long, links long")))
+        copies = max(LEAST_COPIES, -(-blocks // BLOCKS_TOGETHER))
+
+        def every(number: int):
+            return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+        asking = queries.select("ids", "data", F.pmod("block", F.lit(copies)).alias("copy"), every(shards).alias("shard"))
+        worlds = index.select("shard", F.col("ids").alias("shard_ids"), F.col("copies").alias("shard_copies"),
+                              F.col("data").alias("world"), every(copies).alias("copy"))
+        found = asking.groupBy("shard", "copy").cogroup(worlds.groupBy("shard", "copy")).applyInArrow(
+            lambda blocks, shard: _search_shard(blocks, shard, least), "a long, b long, links long")
+        results.append(scratch.keep(found))
     found = spark.createDataFrame([], "a long, b long, links long") if not results else results[0]
     for more in results[1:]:
         found = found.unionByName(more)

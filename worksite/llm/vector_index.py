@@ -15,6 +15,8 @@ import numpy as np
 LINKS = 16
 BUILD_BEAM = 48
 BATCH = 512
+#: Pairs of queries and vectors that are compared at once.
+COMPARED = 65_536
 
 
 class SmallWorld:
@@ -140,8 +142,12 @@ class SmallWorld:
         seen = np.zeros((len(queries), len(self.vectors) + 1), bool)
         seen[:, -1] = True
         seen[at, node] = True
-        pairs = []
-        while len(at):
+        pairs, waiting = [], [(at, node)] if len(at) else []
+        while waiting:
+            at, node = waiting.pop()
+            if len(at) > COMPARED:
+                waiting.append((at[COMPARED:], node[COMPARED:]))
+                at, node = at[:COMPARED], node[:COMPARED]
             cosine = np.einsum("nd,nd->n", queries[at], self.exact[node])
             close = cosine >= least
             pairs.append((at[close], node[close]))
@@ -153,6 +159,8 @@ class SmallWorld:
             once = np.unique(at * seen.shape[1] + np.where(node < 0, 0, node))
             at, node = once // seen.shape[1], once % seen.shape[1]
             seen[at, node] = True
+            if len(at):
+                waiting.append((at, node))
         if not pairs:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         return tuple(np.concatenate(x) for x in zip(*pairs))
