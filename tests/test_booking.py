@@ -1,8 +1,11 @@
 """Laws of the booking case runs, maximality included."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from worksite.operators import booking
 from worksite.operators import machines as M
 from worksite.operators import staff as S
 from worksite.operators.feeds import current_absences, current_outages
@@ -108,3 +111,24 @@ def test_staffing_round_laws(spark, data_root, folder):
             blocked |= any(_ov((min(iv), max(iv)), (min(dates[s]), max(dates[s])))
                            for iv in mine.get(e, []))
             assert blocked, (s, p, e)
+
+
+def test_probes_stay_on_the_executors(spark, monkeypatch, capsys):
+    plans, cut = [], booking._cut
+
+    def explained(df):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return cut(df)
+
+    monkeypatch.setattr(booking, "_cut", explained)
+    day = date(2024, 1, 1)
+    requests = spark.createDataFrame([(i, "a", day, day, 1) for i in range(4)],
+                                     "rid long, grp string, lo date, hi date, need long")
+    members = spark.createDataFrame([("a", i) for i in range(9)], "grp string, member long")
+    busy = spark.createDataFrame([(0, day, None)], "member long, start date, end date")
+    got = booking.greedy_booking(requests, members, busy, ["rid"], requests.selectExpr("rid", "rid + 1 as member")).collect()
+    assert len(got) == len({r.member for r in got} - {0}) == 4 and all(r.member != r.rid + 1 for r in got)
+    probing = [p for p in plans if "explode(" in p]
+    assert probing and not any("Broadcast" in p for p in probing)

@@ -8,6 +8,10 @@ order, skipping any that overlaps an earlier proposal to it, so its new
 bookings never overlap.  Rounds repeat until every request has what it needs
 or has no free member left: the result is maximal, and no request gets more
 than it needs.
+
+The joins of a round are sort-merge joins.  Probes are many more than the
+requests they come from, so the planner, which sizes them by the requests,
+would send them all to the driver and from there to every executor.
 """
 
 from __future__ import annotations
@@ -29,6 +33,11 @@ def _index_members(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _cut(indexed), _cut(sizes)
 
 
+def _merged(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
+    """``left`` joined with ``right`` by shuffling and sorting both."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def greedy_booking(requests: DataFrame, members: DataFrame, busy: DataFrame,
                    key: list[str], exclude: DataFrame | None = None,
                    first_width: int = 4, growth: int = 4) -> DataFrame:
@@ -54,13 +63,14 @@ def greedy_booking(requests: DataFrame, members: DataFrame, busy: DataFrame,
     base_busy = _cut(busy.select("member", "start", "end").filter(F.col("start").isNotNull()))
     servable = free_members(req.select(*key, "grp", "lo", "hi"), indexed.select("grp", "member"),
                             base_busy, key, with_first=False).filter(F.col("n_free") > 0)
-    left = _cut(req.join(servable.select(*key), key, "left_semi")
+    left = _cut(_merged(req, servable.select(*key), key, "left_semi")
                 .withColumn("width", F.least(F.greatest(F.col("need") * 2,
                                                         F.lit(first_width)), "n_members")))
     excl = None
     if exclude is not None:
-        excl = _cut(exclude.join(req.select(*key, "grp"), key)
-                    .join(indexed, ["grp", "member"]).select(*key, "member").distinct())
+        excl = _cut(_merged(_merged(exclude, req.select(*key, "grp"), key), indexed, ["grp", "member"])
+                    .select(*key, "member").distinct())
+    taken = base_busy.withColumnRenamed("member", "b_member")
     booked = None
     lo_r = F.least("lo", F.coalesce("hi", "lo"))
     hi_r = F.greatest("lo", F.coalesce("hi", "lo"))
@@ -71,26 +81,22 @@ def greedy_booking(requests: DataFrame, members: DataFrame, busy: DataFrame,
         probes = (left.select(*key, "grp", "lo", "hi", "need", "n_members", "width",
                               F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("j"))
                   .withColumn("idx", (1 + F.pmod(offset + F.col("j"), F.col("n_members")))
-                              .cast("bigint"))
-                  .join(indexed, ["grp", "idx"]))
+                              .cast("bigint")))
+        probes = _merged(probes, indexed, ["grp", "idx"]).select(*key, "member", "lo", "hi", "need", "j")
         if excl is not None:
-            probes = probes.join(excl, [*key, "member"], "left_anti")
+            probes = _merged(probes, excl, [*key, "member"], "left_anti")
+        probes = _cut(probes)
         # existing busy intervals block as written; new bookings block by
         # their date range, as in the acceptance step
-        hit = (probes.select(*key, "member", "lo", "hi").join(base_busy, "member")
-               .filter((F.col("hi").isNull() | (F.col("start") <= F.col("hi")))
-                       & (F.col("end").isNull() | (F.col("end") >= F.col("lo"))))
-               .select(*key, "member"))
+        hit = _merged(probes, taken, (F.col("member") == F.col("b_member"))
+                      & (F.col("hi").isNull() | (F.col("start") <= F.col("hi")))
+                      & (F.col("end").isNull() | (F.col("end") >= F.col("lo"))), "left_semi").select(*key, "member")
         if booked is not None:
-            mine = booked.select("member", F.least("lo", F.coalesce("hi", "lo")).alias("b_lo"),
-                                 F.greatest("lo", F.coalesce("hi", "lo")).alias("b_hi"))
-            hit = hit.unionByName(
-                probes.select(*key, "member", lo_r.alias("p_lo"), hi_r.alias("p_hi"))
-                .join(mine, "member")
-                .filter((F.col("b_lo") <= F.col("p_hi")) & (F.col("b_hi") >= F.col("p_lo")))
-                .select(*key, "member"))
-        hit = hit.distinct()
-        free = probes.join(hit, [*key, "member"], "left_anti")
+            mine = booked.select(F.col("member").alias("b_member"), lo_r.alias("b_lo"), hi_r.alias("b_hi"))
+            hit = hit.unionByName(_merged(
+                probes, mine, (F.col("member") == F.col("b_member")) & (F.col("b_lo") <= hi_r)
+                & (F.col("b_hi") >= lo_r), "left_semi").select(*key, "member"))
+        free = _merged(probes, hit, [*key, "member"], "left_anti")
         pick = Window.partitionBy(*key).orderBy("j")
         proposals = _cut(free.withColumn("_k", F.row_number().over(pick))
                          .filter(F.col("_k") <= F.col("need"))
@@ -103,7 +109,7 @@ def greedy_booking(requests: DataFrame, members: DataFrame, busy: DataFrame,
         booked = accepted if booked is None else _cut(booked.unionByName(accepted))
         got = accepted.groupBy(*key).agg(F.count(F.lit(1)).alias("got"))
         found = proposals.select(*key).distinct().withColumn("_found", F.lit(True))
-        nxt = (left.join(got, key, "left").join(found, key, "left")
+        nxt = (_merged(_merged(left, got, key, "left"), found, key, "left")
                .withColumn("need", F.col("need") - F.coalesce("got", F.lit(0)))
                # a full probe of the group that found nobody free: done
                .filter(F.col("_found").isNotNull() | (F.col("width") < F.col("n_members")))
