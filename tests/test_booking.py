@@ -113,7 +113,8 @@ def test_staffing_round_laws(spark, data_root, folder):
             assert blocked, (s, p, e)
 
 
-def test_probes_stay_on_the_executors(spark, monkeypatch, capsys):
+@pytest.mark.parametrize("key", [["rid"], ["rid", "post"]])
+def test_probes_stay_on_the_executors(spark, monkeypatch, capsys, key):
     plans, cut = [], booking._cut
 
     def explained(df):
@@ -125,10 +126,10 @@ def test_probes_stay_on_the_executors(spark, monkeypatch, capsys):
     monkeypatch.setattr(booking, "_cut", explained)
     day = date(2024, 1, 1)
     requests = spark.createDataFrame([(i, "a", day, day, 1) for i in range(4)],
-                                     "rid long, grp string, lo date, hi date, need long")
+                                     "rid long, grp string, lo date, hi date, need long").withColumn("post", F.col("grp"))
     members = spark.createDataFrame([("a", i) for i in range(9)], "grp string, member long")
     busy = spark.createDataFrame([(0, day, None)], "member long, start date, end date")
-    got = booking.greedy_booking(requests, members, busy, ["rid"], requests.selectExpr("rid", "rid + 1 as member")).collect()
+    got = booking.greedy_booking(requests, members, busy, key, requests.selectExpr(*key, "rid + 1 as member")).collect()
     assert len(got) == len({r.member for r in got} - {0}) == 4 and all(r.member != r.rid + 1 for r in got)
     probing = [p for p in plans if "explode(" in p]
     assert probing and not any("Broadcast" in p for p in probing)
