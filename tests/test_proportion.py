@@ -1,5 +1,7 @@
 """Steps whose work must stay in proportion to the tables, on made-up rows."""
 
+from pyspark.sql import functions as F
+
 from worksite.operators import graph
 
 
@@ -21,3 +23,14 @@ def test_closure_leaves_out_what_is_done(spark, monkeypatch):
     assert closure.count() == 12 * 13 // 2 + 50
     edges = [d.count() for d in stored if d.columns == ["via", "ancestor_id"]]
     assert edges[0] == 62 and edges[-1] < 12
+
+
+def test_late_rounds_of_a_schedule_leave_out_settled_nodes(spark, monkeypatch):
+    edges = _long_chain_among_pairs(spark)
+    nodes = edges.select(F.explode(F.array("prerequisite_id", "dependant_id")).alias("subproject_id")).distinct().select(
+        "subproject_id", F.lit(0).alias("least"), F.lit(2).alias("length"))
+    stored = _stored(monkeypatch)
+    found = {r.subproject_id: r.value for r in graph.latest_after(nodes, edges).collect()}
+    assert len(found) == 113 and found[12] == 24 and found[1001] == 2
+    left = [d.count() for d in stored if set(d.columns) == {"prerequisite_id", "dependant_id"}]
+    assert left[0] == 62 and left[-1] < 12
