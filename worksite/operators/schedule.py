@@ -6,6 +6,8 @@ Entries naming unknown subprojects are ignored; repeats count once.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -208,7 +210,8 @@ def critical_path(projects: DataFrame, subprojects: DataFrame, schedule: DataFra
     :func:`forward_schedule`, which lie on no cycle.  Ids must be unique.
     Round k holds, for each subproject, the longest chain of k subprojects
     that ends with it, so a round reads only the one before and the last
-    chain to end sets the number of rounds.
+    chain to end sets the number of rounds.  Where no chain of k ends, no longer
+    one does, so dependencies on such subprojects are left out of later rounds.
     """
     known = projects.select("project_id").distinct()
     work = G._cut(sub_dates(subprojects).join(schedule.select("subproject_id"), "subproject_id", "left_semi")
@@ -221,7 +224,12 @@ def critical_path(projects: DataFrame, subprojects: DataFrame, schedule: DataFra
     chains = G._cut(work.select("project_id", "subproject_id", F.struct(
         F.col("days").alias("total_days"), F.array("subproject_id").alias("subproject_ids")).alias("chain")))
     rounds = chains
-    while not chains.isEmpty():
+    for step in itertools.count(1):
+        if chains.isEmpty():
+            break
+        if G._thins_out(step):
+            ends = chains.select("project_id", F.col("subproject_id").alias("prerequisite_id"))
+            steps = G._cut(steps.join(ends, ["project_id", "prerequisite_id"], "left_semi"))
         longer = F.struct((F.col("chain.total_days") + F.col("days")).alias("total_days"),
                           F.concat("chain.subproject_ids", F.array("dependant_id")).alias("subproject_ids"))
         chains = G._cut(chains.withColumnRenamed("subproject_id", "prerequisite_id")
