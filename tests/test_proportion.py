@@ -1,8 +1,11 @@
 """Steps whose work must stay in proportion to the tables, on made-up rows."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from worksite.operators import graph
+from worksite.operators import staff
 
 
 def _stored(monkeypatch):
@@ -34,3 +37,21 @@ def test_late_rounds_of_a_schedule_leave_out_settled_nodes(spark, monkeypatch):
     assert len(found) == 113 and found[12] == 24 and found[1001] == 2
     left = [d.count() for d in stored if set(d.columns) == {"prerequisite_id", "dependant_id"}]
     assert left[0] == 62 and left[-1] < 12
+
+
+def _unreadable_bookings(spark):
+    """Bookings that fail as soon as a job reads them."""
+    return spark.range(3).select(F.col("id").alias("subproject_id"), F.lit("p").alias("profession"),
+                                 F.raise_error(F.concat(F.lit("read "), "id")).cast("string").alias("employee_id"))
+
+
+def test_bookings_are_not_read_to_find_the_latest_start(spark):
+    subprojects = spark.createDataFrame([(i, 1, "2024-01-01", "2024-02-01") for i in range(3)],
+                                        "subproject_id long, project_id long, start_date string, end_date string")
+    absences = spark.createDataFrame([("a", "b", dt.date(2024, 1, 5), None)],
+                                     "employee_id string, substitute_id string, start_date date, end_date date")
+    bookings = _unreadable_bookings(spark)
+    staff.employee_double_bookings(bookings, subprojects)
+    staff.absence_impact(absences, bookings, subprojects)
+    staff.substitute_conflicts(absences, staff.busy_periods(bookings, subprojects, absences),
+                               staff.latest_start(subprojects, absences))
