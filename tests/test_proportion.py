@@ -4,10 +4,15 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from worksite.functions.intervals import merge_intervals
 from worksite.operators import graph
 from worksite.operators import staff
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _stored(monkeypatch):
     """Frames that graph steps store, in order."""
     stored, cut = [], graph._cut
@@ -39,6 +44,11 @@ def test_late_rounds_of_a_schedule_leave_out_settled_nodes(spark, monkeypatch):
     assert left[0] == 62 and left[-1] < 12
 
 
+def test_merging_sorts_without_gathering_periods(spark):
+    rows = spark.createDataFrame([("a", dt.date(2024, 1, 1), None)], "k string, start_date date, end_date date")
+    assert "Aggregate" not in _plan(merge_intervals(rows, ["k"]))
+
+
 def _unreadable_bookings(spark):
     """Bookings that fail as soon as a job reads them."""
     return spark.range(3).select(F.col("id").alias("subproject_id"), F.lit("p").alias("profession"),

@@ -31,26 +31,24 @@ def overlap_days(a_start, a_end, b_start, b_end) -> Column:
 
 def _merge_pass(df: DataFrame, part: list[str], start: str, end: str) -> DataFrame:
     """One gaps-and-islands pass: merge overlapping or touching intervals
-    within each ``part`` group.  Ends must already be non-null."""
-    w = Window.partitionBy(*part).orderBy(start, end).rowsBetween(
-        Window.unboundedPreceding, -1)
-    prev_end = F.max(end).over(w)
-    island_start = F.when(prev_end.isNull() | (F.col(start) > F.date_add(prev_end, 1)), 1
-                          ).otherwise(0)
-    islands = (df.withColumn("_new", island_start)
-               .withColumn("_island", F.sum("_new").over(
-                   Window.partitionBy(*part).orderBy(start, end)
-                   .rowsBetween(Window.unboundedPreceding, 0))))
-    return (islands.groupBy(*part, "_island")
-            .agg(F.min(start).alias(start), F.max(end).alias(end))
-            .drop("_island"))
+    within each ``part`` group.  Ends must already be non-null.
+
+    A period ends with the latest end seen before the next period starts, so
+    the rows are sorted once and never gathered by period."""
+    in_order = Window.partitionBy(*part).orderBy(start, end)
+    before = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    last = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    first_rows = (df.select(*part, start, end, before.alias("_before"), last.alias("_last"))
+                  .filter(F.col("_before").isNull() | (F.col(start) > F.date_add("_before", 1))))
+    return first_rows.select(*part, start, F.coalesce(F.lead("_before").over(in_order), "_last").alias(end))
 
 
 def merge_intervals(df: DataFrame, keys: list[str], start: str = "start_date",
                     end: str = "end_date", salt_buckets: int = 16) -> DataFrame:
     """Merge each key's intervals into maximal periods that neither overlap
     nor touch.  An ongoing interval absorbs every later one and its period
-    stays ongoing (null end).
+    stays ongoing (null end).  No interval may end before it starts; copies
+    change nothing.
 
     Skew: one key may hold a large share of all rows.  The first pass merges
     within (key, salt) groups, so a hot key is spread over ``salt_buckets``
