@@ -1,12 +1,14 @@
 """Steps whose work must stay in proportion to the tables, on made-up rows."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from worksite.functions.intervals import merge_intervals
 from worksite.operators import graph
 from worksite.operators import staff
+from worksite.operators.availability import free_members
 
 
 def _plan(df):
@@ -49,6 +51,16 @@ def test_merging_sorts_without_gathering_periods(spark):
     assert "Aggregate" not in _plan(merge_intervals(rows, ["k"]))
 
 
+def test_windows_are_counted_by_stretch_of_the_calendar(spark):
+    day = dt.date(2024, 1, 1)
+    requests = spark.createDataFrame([(1, "g", day, day)], "rid int, grp string, lo date, hi date")
+    members = spark.createDataFrame([("g", 1), ("g", 2)], "grp string, member long")
+    busy = spark.createDataFrame([(1, day, day)], "member long, start date, end date")
+    free = free_members(requests, members, busy, ["rid"])
+    assert re.search(r"FlatMapCoGroupsInPandas \[grp#\d+, part#\d+\]", _plan(free))
+    assert [tuple(r) for r in free.collect()] == [(1, 1, 2)]
+
+
 def _unreadable_bookings(spark):
     """Bookings that fail as soon as a job reads them."""
     return spark.range(3).select(F.col("id").alias("subproject_id"), F.lit("p").alias("profession"),
