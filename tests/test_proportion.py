@@ -9,6 +9,7 @@ from worksite.functions.intervals import merge_intervals
 from worksite.operators import graph
 from worksite.operators import staff
 from worksite.operators.availability import free_members
+from worksite.plans import staff as staff_plans
 
 
 def _plan(df):
@@ -77,3 +78,8 @@ def test_bookings_are_not_read_to_find_the_latest_start(spark):
     staff.absence_impact(absences, bookings, subprojects)
     staff.substitute_conflicts(absences, staff.busy_periods(bookings, subprojects, absences),
                                staff.latest_start(subprojects, absences))
+
+
+def test_people_are_dealt_by_project_before_they_are_counted(spark, small_dir):
+    plan = _plan(staff_plans.approx_staff_per_project(spark, small_dir))
+    assert re.search(r"hashpartitioning\(project_id#\d+L?, \d+\), REPARTITION_BY_COL", plan)
