@@ -13,6 +13,7 @@ from worksite.functions.dates import parse_date
 from worksite.operators import changes as C
 from worksite.operators import staff as S
 from worksite.operators.feeds import current_absences, parsed_absences
+from worksite.operators.graph import _cut
 from worksite.operators.integrity import qualifications_of, row_reason
 from worksite.plans.integrity import PARENTS
 from worksite.sources.schemas import PRIMARY_KEYS
@@ -239,8 +240,8 @@ def substitute_choices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     old calendar."""
     t = RawTables(spark, data_dir)
     absences = current_absences(t.absences).cache()
-    busy = S.busy_intervals(t.employee_reservations, t.subprojects, absences)
-    impact = S.absence_impact(absences, t.employee_reservations, t.subprojects)
+    busy = S.busy_periods(t.employee_reservations, t.subprojects, absences)
+    impact = _cut(S.absence_impact(absences, t.employee_reservations, t.subprojects))
     cands = S.substitute_candidates(impact, t.employees, busy)
     return absences, C.choose_substitutes(absences, cands)
 
