@@ -347,8 +347,8 @@ def daily_model_demand(requirements: DataFrame, reservations: DataFrame) -> Data
         (F.col("end") >= F.col("start")) & (F.col("required_amount") > 0))
     asked = _segments(_interval_events(req, ["model"], F.col("required_amount")),
                       ["model"], "demand")
-    res = (reservations.select("item_id", "requirement_id").dropDuplicates()
-           .join(req.select("requirement_id", "model", "start", "end"), "requirement_id"))
+    res = reservations.select("item_id", "requirement_id").join(
+        req.select("requirement_id", "model", "start", "end"), "requirement_id")
     merged = merge_intervals(res.select("model", "item_id", "start", "end"),
                              ["model", "item_id"], "start", "end")
     held = _segments(_interval_events(merged, ["model"], F.lit(1)), ["model"], "reserved")
