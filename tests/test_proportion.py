@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from worksite.functions.intervals import merge_intervals
 from worksite.operators import graph
+from worksite.operators import integrity
 from worksite.operators import staff
 from worksite.operators.availability import free_members
 from worksite.plans import staff as staff_plans
+from worksite.sources.schemas import RAW_SCHEMAS
 
 
 def _plan(df):
@@ -83,3 +85,16 @@ def test_bookings_are_not_read_to_find_the_latest_start(spark):
 def test_people_are_dealt_by_project_before_they_are_counted(spark, small_dir):
     plan = _plan(staff_plans.approx_staff_per_project(spark, small_dir))
     assert re.search(r"hashpartitioning\(project_id#\d+L?, \d+\), REPARTITION_BY_COL", plan)
+
+
+def test_keys_are_checked_in_sorted_rows(spark):
+    """No step groups whole rows, which would hold all rows of a task's input."""
+    tables = {n: spark.createDataFrame([], schema) for n, schema in RAW_SCHEMAS.items()}
+    morning, noon = dt.datetime(2024, 1, 1, 8), dt.datetime(2024, 1, 1, 12)
+    tables["machine_items"] = spark.createDataFrame([(1, "A"), (1, "A"), (1, "B"), (1, "C"), (2, "A")], RAW_SCHEMAS["machine_items"])
+    tables["machine_outages"] = spark.createDataFrame(
+        [(1, "2024-01-01", None, morning), (1, "2024-1-1", None, noon), (2, "2024-01-01", None, noon),
+         (2, "2024-1-1", None, noon), (3, "soon", None, noon), (3, "later", None, noon)], RAW_SCHEMAS["machine_outages"])
+    found = integrity.check_primary_keys(tables)
+    assert not re.search(r"keys=\[\w", _plan(found))
+    assert {tuple(r) for r in found.collect() if r[1] or r[2]} == {("machine_items", 1, 1), ("machine_outages", 1, 0)}

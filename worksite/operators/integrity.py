@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worksite.functions.dates import is_invalid_date, is_padded_date, parse_date
@@ -83,40 +83,42 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(out)
 
 
-def _conflicting_keys(name: str, df: DataFrame) -> DataFrame:
-    keyed = df.filter(_key_valid(name))
-    key = _key_exprs(name)
-    if name in FEEDS:
-        cur = latest_distinct_reports(keyed.withColumn("_k", parse_date("start_date")),
-                                      [c for c in PRIMARY_KEYS[name] if c != "start_date"] + ["_k"])
-        n = cur.filter(F.col("n_latest") > 1).select(
-            *[c for c in PRIMARY_KEYS[name] if c != "start_date"], "_k").distinct()
-    else:
-        n = (keyed.dropDuplicates().groupBy(*key).agg(F.count(F.lit(1)).alias("c"))
-             .filter(F.col("c") > 1))
-    return n.agg(F.count(F.lit(1)).cast("bigint").alias("conflicting_keys"))
+def _in_key_order(name: str, df: DataFrame) -> DataFrame:
+    """All rows of a table, each with
+
+    * ``_first``: whether it is the first of its copies,
+    * ``_keyed``: whether all parts of its key are there and valid,
+    * ``_current``: false for reports that a later one about the same key
+      replaces, and for those that don't say when they were recorded,
+    * ``_nth``: its number among the differing rows of its key, current ones first.
+
+    Rows are dealt out once, by the first column of their key, and sorted by key
+    and value, so that copies and rows with the same key are neighbours.  No task
+    has to keep all rows of its input at hand to find them, and a join on that
+    first column needs no further shuffle.
+    """
+    key = PRIMARY_KEYS[name]
+    dealt = df.repartition(key[0]).withColumn("_keyed", _key_valid(name))
+    if "start_date" in key:
+        dealt = dealt.withColumn("_day", parse_date("start_date"))
+    in_order = Window.partitionBy(_key_columns(name)).orderBy(*[F.desc("recorded_at")] * (name in FEEDS), *df.columns)
+    replaced = ~F.col("recorded_at").eqNullSafe(F.first("recorded_at").over(in_order)) | F.col("recorded_at").isNull()
+    return dealt.withColumns({
+        "_first": F.row_number().over(in_order) == F.rank().over(in_order),
+        "_nth": F.dense_rank().over(in_order),
+        "_current": ~F.col("_keyed") | ~replaced if name in FEEDS else F.lit(True)})
+
+
+def _key_columns(name: str) -> list[str]:
+    return ["_day" if k == "start_date" else k for k in PRIMARY_KEYS[name]]
 
 
 def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    out = []
-    for name in PRIMARY_KEYS:
-        df = tables[name]
-        raw = df.agg(F.count(F.lit(1)).alias("n_raw"))
-        distinct = df.dropDuplicates().agg(F.count(F.lit(1)).alias("n_distinct"))
-        parts = (_conflicting_keys(name, df).select(F.lit("conflicting_keys").alias("m"),
-                                                    F.col("conflicting_keys").alias("v"))
-                 .unionByName(raw.select(F.lit("n_raw").alias("m"), F.col("n_raw").alias("v")))
-                 .unionByName(distinct.select(F.lit("n_distinct").alias("m"),
-                                              F.col("n_distinct").alias("v"))))
-        out.append(parts.withColumn("table_name", F.lit(name)))
-    allp = _union(out)
-
-    def metric(m: str) -> Column:
-        return F.sum(F.when(F.col("m") == m, F.col("v")))
-
-    return allp.groupBy("table_name").agg(
-        metric("conflicting_keys").cast("bigint").alias("conflicting_keys"),
-        (metric("n_raw") - metric("n_distinct")).cast("bigint").alias("surplus_copies"))
+    return _union([_in_key_order(name, tables[name]).agg(
+        # a key is in conflict once, however many rows differ
+        F.count_if(F.expr("_first and _keyed and _current and _nth = 2")).alias("conflicting_keys"),
+        F.count_if(~F.col("_first")).alias("surplus_copies"))
+        .select(F.lit(name).alias("table_name"), "conflicting_keys", "surplus_copies") for name in PRIMARY_KEYS])
 
 
 def _ids(df: DataFrame, col: str, alias: str) -> DataFrame:
