@@ -98,3 +98,12 @@ def test_keys_are_checked_in_sorted_rows(spark):
     found = integrity.check_primary_keys(tables)
     assert not re.search(r"keys=\[\w", _plan(found))
     assert {tuple(r) for r in found.collect() if r[1] or r[2]} == {("machine_items", 1, 1), ("machine_outages", 1, 0)}
+
+
+def test_rows_are_validated_after_one_shuffle(spark):
+    rows = spark.createDataFrame([(1, "mason", 2), (1, "mason", 2), (2, "mason", 1), (2, "mason", 3), (3, "mason", 0), (None, "mason", 1)],
+                                 RAW_SCHEMAS["profession_requirements"])
+    checked = integrity.validate_table("profession_requirements", rows)
+    assert _plan(checked).count("Exchange") == 1
+    assert sorted((r.subproject_id or 0, r.reason or "") for r in checked.collect()) == [
+        (0, "null"), (1, ""), (2, "key"), (2, "key"), (3, "rule")]

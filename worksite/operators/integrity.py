@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worksite.functions.dates import is_invalid_date, is_padded_date, parse_date
-from worksite.operators.feeds import latest_distinct_reports
 from worksite.sources.schemas import DATE_COLUMNS, FEEDS, PRIMARY_KEYS, REQUIRED_COLUMNS
 
 
@@ -22,12 +21,6 @@ def _union(dfs: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def _key_exprs(name: str) -> list[Column]:
-    """Key columns; date parts of the feed keys compare as parsed dates."""
-    return [parse_date(k).alias(k) if k == "start_date" else F.col(k)
-            for k in PRIMARY_KEYS[name]]
-
-
 def _key_valid(name: str) -> Column:
     cond = F.lit(True)
     for k in PRIMARY_KEYS[name]:
@@ -113,6 +106,14 @@ def _key_columns(name: str) -> list[str]:
     return ["_day" if k == "start_date" else k for k in PRIMARY_KEYS[name]]
 
 
+def _current_rows(name: str, df: DataFrame) -> DataFrame:
+    """Distinct rows, for feeds without replaced reports, with ``_keyed`` and
+    ``_sharing``: how many of them have the row's key."""
+    rows = _in_key_order(name, df).filter("_first and _current")
+    sharing = F.count(F.lit(1)).over(Window.partitionBy(_key_columns(name)))
+    return rows.withColumn("_sharing", sharing).select(*df.columns, "_keyed", "_sharing")
+
+
 def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([_in_key_order(name, tables[name]).agg(
         # a key is in conflict once, however many rows differ
@@ -187,16 +188,6 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(out).select("reference", F.col("violations").cast("bigint"))
 
 
-def _current_rows(name: str, df: DataFrame) -> DataFrame:
-    """Distinct rows; for feeds only the single current report per key."""
-    if name not in FEEDS:
-        return df.dropDuplicates()
-    id_col = "employee_id" if name == "absences" else "item_id"
-    keyed = df.filter(_key_valid(name)).withColumn("_k", parse_date("start_date"))
-    cur = latest_distinct_reports(keyed, [id_col, "_k"])
-    return cur.filter(F.col("n_latest") == 1).drop("_k", "n_latest")
-
-
 def _end_before_start() -> Column:
     s, e = parse_date("start_date"), parse_date("end_date")
     return s.isNotNull() & e.isNotNull() & (e < s)
@@ -219,6 +210,8 @@ def check_rules(tables: dict[str, DataFrame]) -> DataFrame:
     out = []
     for name, rule, breach in RULES:
         rows = _current_rows(name, tables[name])
+        if name in FEEDS:
+            rows = rows.filter("_keyed and _sharing = 1")
         out.append(rows.agg(F.count_if(F.coalesce(breach(), F.lit(False))).cast("bigint")
                             .alias("violations"))
                    .select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
@@ -243,29 +236,10 @@ def row_reason(name: str) -> Column:
 
 def validate_table(name: str, df: DataFrame) -> DataFrame:
     """Distinct rows with ``reason``: the first single-row defect, or
-    'key' when differing rows share the key; null when the row is valid."""
-    rows = _current_rows_keep_invalid(name, df)
-    key_cols = PRIMARY_KEYS[name]
-    keyed = rows.filter(_key_valid(name)).select(*_key_exprs(name)).groupBy(*key_cols).agg(
-        F.count(F.lit(1)).alias("_n"))
-    conflict = keyed.filter(F.col("_n") > 1).select(*key_cols).withColumn("_conflict", F.lit(True))
-    with_key = rows.withColumn("_kd", parse_date("start_date")) if "start_date" in key_cols \
-        else rows
-    join_cols = [("_kd" if k == "start_date" else k) for k in key_cols]
-    conflict = conflict.withColumnRenamed("start_date", "_kd") if "start_date" in key_cols \
-        else conflict
-    j = with_key.join(conflict, join_cols, "left")
-    reason = F.coalesce(row_reason(name), F.when(F.col("_conflict"), F.lit("key")))
-    return j.withColumn("reason", reason).drop("_conflict", "_kd")
-
-
-def _current_rows_keep_invalid(name: str, df: DataFrame) -> DataFrame:
-    """Distinct rows; feeds keep, per valid key, every distinct report at
-    the latest recorded_at (ties are key conflicts), and keep reports
-    whose start date is invalid as they are."""
-    if name not in FEEDS:
-        return df.dropDuplicates()
-    id_col = "employee_id" if name == "absences" else "item_id"
-    valid = df.filter(_key_valid(name)).withColumn("_k", parse_date("start_date"))
-    cur = latest_distinct_reports(valid, [id_col, "_k"]).drop("_k", "n_latest")
-    return cur.unionByName(df.filter(~_key_valid(name)).dropDuplicates())
+    'key' when differing rows share the key; null when the row is valid.
+
+    Feeds keep, per valid key, every distinct report at the latest recorded_at
+    (ties are key conflicts), and keep reports whose start date is invalid.
+    """
+    shared = F.when(F.col("_keyed") & (F.col("_sharing") > 1), F.lit("key"))
+    return _current_rows(name, df).select(*df.columns, F.coalesce(row_reason(name), shared).alias("reason"))
