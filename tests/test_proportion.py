@@ -10,8 +10,10 @@ from worksite.operators import graph
 from worksite.operators import integrity
 from worksite.operators import staff
 from worksite.operators.availability import free_members
+from worksite.plans import integrity as loading
 from worksite.plans import staff as staff_plans
 from worksite.sources.schemas import RAW_SCHEMAS
+from worksite.sources.store import JobOutputs
 
 
 def _plan(df):
@@ -107,3 +109,26 @@ def test_rows_are_validated_after_one_shuffle(spark):
     assert _plan(checked).count("Exchange") == 1
     assert sorted((r.subproject_id or 0, r.reason or "") for r in checked.collect()) == [
         (0, "null"), (1, ""), (2, "key"), (2, "key"), (3, "rule")]
+
+
+def test_missing_substitutes_spread_over_tasks(spark):
+    """Absences without a substitute are not looked up under one and the same key."""
+    people = [(f"P{i}", "somebody", None) for i in range(40)]
+    absences = [(p[0], None, "2024-01-01", None, dt.datetime(2024, 1, 1)) for p in people] + [
+        ("P1", "nobody", "2024-02-01", None, dt.datetime(2024, 2, 1))]
+    plans = {}
+
+    class Planned(JobOutputs):
+        def write(self, name, df, layout=None):
+            plans[name] = _plan(df)
+            return super().write(name, df, layout)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        out = Planned(spark, "test_missing_substitutes")
+        accepted = {"employees": spark.createDataFrame(people, RAW_SCHEMAS["employees"])}
+        rows = loading.accept_table(out, "absences", spark.createDataFrame(absences, RAW_SCHEMAS["absences"]), accepted)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [(r.employee_id, r.reason) for r in rows.filter("reason is not null").collect()] == [("P1", "parent")]
+    assert accepted["absences"].count() == 40
+    assert "hashpartitioning(coalesce(substitute_id" in plans["decided/absences"]

@@ -104,9 +104,11 @@ def accept_table(out: JobOutputs, name: str, raw: DataFrame, accepted: dict[str,
     ``reason`` of those rejected."""
     v = I.validate_table(name, raw)
     for col, parent, pcol in PARENTS.get(name, []):
-        ok = accepted[parent].select(F.col(pcol).alias(col)).distinct().withColumn("_ok", F.lit(True))
-        v = v.join(ok, col, "left").withColumn("reason", F.coalesce(
-            "reason", F.when(F.col(col).isNotNull() & F.col("_ok").isNull(), "parent"))).drop("_ok")
+        # accepted keys are unique.  Most absences name no substitute: looked up by the absentee, they spread over all tasks
+        sought = F.coalesce(col, "employee_id") if col == "substitute_id" else F.col(col)
+        ok = accepted[parent].select(F.col(pcol).alias("_parent"))
+        v = v.join(ok, sought == F.col("_parent"), "left").withColumn("reason", F.coalesce(
+            "reason", F.when(F.col(col).isNotNull() & F.col("_parent").isNull(), "parent"))).drop("_parent")
     if name == "employee_reservations":
         q = I.qualifications_of(accepted["employees"]).withColumn("_ok", F.lit(True))
         v = v.join(q, ["employee_id", "profession"], "left").withColumn(
