@@ -12,6 +12,7 @@ from worksite.llm.exact_copies import drop_copies
 from worksite.llm.near_duplicates import near_duplicates
 from worksite.llm.near_vectors import near_vectors
 from worksite.llm.repeats import without_repeats
+from worksite.sources.store import Scratch
 
 
 def groups(ids, links):
@@ -120,3 +121,20 @@ def test_crowded_bands(spark):
     assert 100 < len(set(want.values())) < 480
     found = near_duplicates(spark.createDataFrame(rows, "id long, text string").repartition(3), 3, 85).collect()
     assert {r.id: r.group for r in found} == want
+
+
+def test_bands_are_dealt_out_once(spark, texts, monkeypatch):
+    """Texts that meet are found in one shuffle of the bands."""
+    plans, keep = [], Scratch.keep
+
+    def planned(self, df):
+        if "hub" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(self, df)
+    monkeypatch.setattr(Scratch, "keep", planned)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        near_duplicates(texts)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [p.count("Exchange hashpartitioning(band#") for p in plans] == [1]

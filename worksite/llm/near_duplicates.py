@@ -117,26 +117,22 @@ def _profiles(batches, size: int, per_band: int):
             total = np.add.reduceat(mix(shingles ^ np.uint64(BASE)), begin) if len(some) else shingles
             keys = band_keys(rows, per_band)
             width = keys.shape[1]
+            digests = np.zeros(len(counts), np.uint64)
+            digests[some] = total
             yield pa.record_batch({
                 "id": part["id"], "n": pa.array(counts, pa.int64()),
-                "digest": pa.array(_spread(total, some, len(counts)).view(np.int64), mask=counts == 0),
-                "registers": pa.array(_spread([r.tobytes() for r in rows], some, len(counts)), pa.binary()),
+                "digest": pa.array(digests.view(np.int64), mask=counts == 0),
                 "bands": _lists(keys.ravel(), np.r_[0, np.cumsum((counts > 0) * width)])})
 
 
-def _spread(values, at: np.ndarray, n: int) -> np.ndarray:
-    out = np.zeros(n, np.uint64) if isinstance(values, np.ndarray) else np.full(n, None, object)
-    if len(at):
-        out[at] = values
-    return out
-
-
 def _sets(batches, size: int):
     for batch in batches:
         for lo in range(0, batch.num_rows, 2048):
             part = batch.slice(lo, 2048)
             shingles, offsets = shingle_sets(part["text"], size)
-            yield pa.record_batch({"id": part["id"], "shingles": _lists(shingles, offsets)})
+            rows = [r.tobytes() for r in registers(shingles, offsets)]
+            yield pa.record_batch({"id": part["id"], "registers": pa.array(rows, pa.binary()),
+                                   "shingles": _lists(shingles, offsets)})
 
 
 def _may_be_similar(similarity: float):
@@ -159,13 +155,14 @@ def _rarest_shingles(texts: DataFrame, percent: int) -> DataFrame:
     ``before`` the shingles that stand before it and ``size`` its texts.
     Passages that many texts hold thus bring no texts together.
     """
-    each = texts.select("id", "n", F.explode("shingles").alias("band"))
-    held = each.join(each.groupBy("band").agg(F.count(F.lit(1)).alias("held")).filter("held > 1"), "band")
-    text = Window.partitionBy("id")
+    text, band = Window.partitionBy("id"), Window.partitionBy("band")
+    # counted in windows, so that each shingle is dealt out once and not again for a join
+    held = texts.select("id", "n", F.explode("shingles").alias("band")).withColumn(
+        "held", F.count(F.lit(1)).over(band)).filter("held > 1")
     # shingles that no other text holds come first and are not listed
     before = F.col("n") - F.count(F.lit(1)).over(text) + F.row_number().over(text.orderBy("held", "band")) - 1
     keys = held.withColumn("before", before).filter(100 * F.col("before") <= (100 - percent) * F.col("n")).drop("held")
-    return keys.join(keys.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"), "band")
+    return keys.withColumn("size", F.count(F.lit(1)).over(band)).filter("size > 1")
 
 
 def near_duplicates(texts: DataFrame, size: int = 5, percent: int = 80,
@@ -187,7 +184,7 @@ def near_duplicates(texts: DataFrame, size: int = 5, percent: int = 80,
     texts = texts.select("id", "text")
     profiles = scratch.keep(texts.mapInArrow(
         lambda b: _profiles(b, size, per_band),
-        "id long, n long, digest long, registers binary, bands array<long>"))
+        "id long, n long, digest long, bands array<long>"))
 
     # equal sets stand as one from here on
     some = profiles.filter(F.col("n") > 0)
@@ -195,21 +192,22 @@ def near_duplicates(texts: DataFrame, size: int = 5, percent: int = 80,
                                                            F.count(F.lit(1)).alias("rows")))
     firsts = some.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
     entries = firsts.select("id", "n", F.explode("bands").alias("band"))
-    shared = (entries.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("hub"))
-              .filter(F.col("size") > 1))
-    members = scratch.keep(entries.join(shared, "band"))
+    band = Window.partitionBy("band")
+    members = scratch.keep(entries.select("*", F.count(F.lit(1)).over(band).alias("size"),
+                                          F.min(F.struct("id", "n")).over(band).alias("hub")).filter("size > 1"))
     met = members.select("id").distinct()
-    sketches = some.select("id", "registers")
-    sets = scratch.keep(texts.join(met, "id", "left_semi").mapInArrow(
-        lambda b: _sets(b, size), "id long, shingles array<long>"))
+    # in buckets, as every comparison looks texts up by id
+    sets = scratch.keep_bucketed(texts.join(met, "id", "left_semi").mapInArrow(
+        lambda b: _sets(b, size), "id long, registers binary, shingles array<long>"),
+        "id", int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     judge = _may_be_similar(similarity)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b, n_a, n_b) that are links."""
         fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-        pairs = pairs.filter(fits).distinct()
+        pairs = scratch.keep(pairs.filter(fits).distinct())  # so that few pairs are sent to the sets, not sets to them
         for side in "ab":
-            pairs = pairs.join(sketches.select(F.col("id").alias(side), F.col("registers").alias("r_" + side)), side)
+            pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("registers").alias("r_" + side)), side)
         pairs = pairs.filter(judge("r_a", "r_b")).drop("r_a", "r_b")
         for side in "ab":
             pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias("s_" + side)), side)
@@ -218,9 +216,8 @@ def near_duplicates(texts: DataFrame, size: int = 5, percent: int = 80,
         return pairs.filter(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))
                             ).select("a", "b")
 
-    first_hubs = members.filter(F.col("id") == F.col("hub")).select("band", F.col("n").alias("n_a"))
-    links = confirmed(members.filter(F.col("id") != F.col("hub")).join(first_hubs, "band").select(
-        F.col("hub").alias("a"), F.col("id").alias("b"), "n_a", F.col("n").alias("n_b")))
+    links = confirmed(members.filter(F.col("id") != F.col("hub.id")).select(
+        F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b")))
     groups = scratch.keep(smallest_reachable(links, scratch))
 
     def undecided(members: DataFrame) -> DataFrame:
@@ -231,7 +228,7 @@ def near_duplicates(texts: DataFrame, size: int = 5, percent: int = 80,
                  .filter("x != y").select("band"))
         return scratch.keep(grouped.join(mixed, "band", "left_semi"))
 
-    crowded = undecided(members)
+    crowded = undecided(members.drop("hub"))
     if not crowded.isEmpty():
         members = scratch.keep(_rarest_shingles(crowded.select("id", "n").distinct().join(sets, "id"), percent))
     share = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53)) * F.col("size")
