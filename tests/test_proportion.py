@@ -89,6 +89,17 @@ def test_people_are_dealt_by_project_before_they_are_counted(spark, small_dir):
     assert re.search(r"hashpartitioning\(project_id#\d+L?, \d+\), REPARTITION_BY_COL", plan)
 
 
+def test_requirements_are_dealt_by_subproject_before_they_are_grouped(spark):
+    """No task that reads requirements holds their keys."""
+    asked = spark.createDataFrame([(1, "mason", 2), (1, "mason", 3), (1, "smith", 0), (2, "mason", 4), (9, "mason", 1)],
+                                  RAW_SCHEMAS["profession_requirements"])
+    subprojects = spark.createDataFrame([(1, 1, "2024-01-01", "2024-02-01"), (2, 1, "2024-1-1", "2024-01-01")],
+                                        "subproject_id long, project_id long, start_date string, end_date string")
+    crews = staff.required_crews(asked, subprojects)
+    assert re.search(r"hashpartitioning\(subproject_id#\d+L?, \d+\), REPARTITION_BY_NUM", _plan(crews))
+    assert {(r.subproject_id, r.profession, r.amount) for r in crews.collect()} == {(1, "mason", 3), (2, "mason", 4)}
+
+
 def test_keys_are_checked_in_sorted_rows(spark):
     """No step groups whole rows, which would hold all rows of a task's input."""
     tables = {n: spark.createDataFrame([], schema) for n, schema in RAW_SCHEMAS.items()}
